@@ -1,40 +1,31 @@
-"""Each job equals its DuckDB statement on the small and the odd table sets."""
+"""Each job equals its DuckDB statement on the small, the odd and the sf0.01 tables.
+
+A job ``name`` in a plans module is compared with the constant ``NAME_SQL``
+beside it, which states the same result over the raw tables.
+"""
 
 from __future__ import annotations
 
 import pytest
 
-from trendlines.plans import hashtags, posts, users
+from trendlines.plans import graphs, hashtags, history, posts, updates, users
 
 from oracle import assert_same, duck
 
+MODULES = (hashtags, posts, users, graphs, updates, history)
+
 CASES = [
-    (hashtags.trending_hashtags, hashtags.TRENDING_HASHTAGS_SQL),
-    (hashtags.trending_hashtags_by_arrival, hashtags.TRENDING_HASHTAGS_BY_ARRIVAL_SQL),
-    (hashtags.hashtag_slot_counts, hashtags.HASHTAG_SLOT_COUNTS_SQL),
-    (hashtags.rolling_hashtag_counts, hashtags.ROLLING_HASHTAG_COUNTS_SQL),
-    (hashtags.rolling_hashtag_counts_with_expiry, hashtags.ROLLING_HASHTAG_COUNTS_WITH_EXPIRY_SQL),
-    (hashtags.hashtag_counts_all_horizons, hashtags.HASHTAG_COUNTS_ALL_HORIZONS_SQL),
-    (posts.tokenize_posts, posts.TOKENIZE_POSTS_SQL),
-    (posts.extract_hashtags, posts.EXTRACT_HASHTAGS_SQL),
-    (posts.extract_mentions, posts.EXTRACT_MENTIONS_SQL),
-    (posts.extract_links, posts.EXTRACT_LINKS_SQL),
-    (posts.extract_authors, posts.EXTRACT_AUTHORS_SQL),
-    (posts.land_post_entities, posts.LAND_POST_ENTITIES_SQL),
-    (posts.late_posts_beyond_lateness, posts.LATE_POSTS_BEYOND_LATENESS_SQL),
-    (users.most_active_users, users.MOST_ACTIVE_USERS_SQL),
-    (users.most_active_users_by_arrival, users.MOST_ACTIVE_USERS_BY_ARRIVAL_SQL),
-    (users.most_mentioned_users, users.MOST_MENTIONED_USERS_SQL),
-    (users.rolling_author_counts, users.ROLLING_AUTHOR_COUNTS_SQL),
-    (users.rolling_mention_counts, users.ROLLING_MENTION_COUNTS_SQL),
-    (users.user_ranking_report, users.USER_RANKING_REPORT_SQL),
-    (users.mention_ranking_report, users.MENTION_RANKING_REPORT_SQL),
-    (users.user_rankings_every_2s, users.USER_RANKINGS_EVERY_2S_SQL),
+    (module, name)
+    for module in MODULES
+    for name in sorted(vars(module))
+    if not name.startswith("_") and callable(getattr(module, name))
+    and hasattr(module, name.upper() + "_SQL")
 ]
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd", "sf0.01"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_sql(spark, data_root, tables, job, sql):
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_job_matches_sql(spark, data_root, tables, module, name):
     folder = f"{data_root}/{tables}"
-    assert_same(job(spark, folder), duck(folder), sql)
+    job = getattr(module, name)
+    assert_same(job(spark, folder), duck(folder), getattr(module, name.upper() + "_SQL"))
