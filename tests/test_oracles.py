@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from trendlines.plans import graphs, hashtags, history, posts, updates, users
+from trendlines.plans import feed, graphs, hashtags, history, posts, updates, users
 
 from oracle import assert_same, duck
 
-MODULES = (hashtags, posts, users, graphs, updates, history)
+MODULES = (hashtags, posts, users, graphs, updates, history, feed)
 
 CASES = [
     (module, name)

@@ -13,10 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlines.operators import counts, entities, rankings
+from trendlines.functions.timefmt import clock_time
+from trendlines.operators import counts, coverage, entities, rankings
 from trendlines.plans.duck_sql import HASHTAG_KEY
 from trendlines.session import use_utc
-from trendlines.sources.tables import read_posts
+from trendlines.sources import csvfiles
+from trendlines.sources.tables import read_emit_ticks, read_posts
 
 # Trending horizons: 5, 10 and 20 minutes, sliding every minute, top 5 each.
 TREND_WINDOWS_S = (300, 600, 1200)
@@ -78,6 +80,154 @@ def hashtag_counts_all_horizons(spark: SparkSession, folder: str) -> DataFrame:
     return counts.rolling_counts_by_horizon(tags, "hashtag", "ts", TREND_WINDOWS_S, 60)
 
 
+# One ranking CSV output per window length, named as the original writers did.
+CSV_FILE_NAMES = {5: "hashtags.csv", 10: "hashtags-10.csv", 20: "hashtags-20.csv"}
+REPORT_EMIT_S = 2
+HISTORY_MINUTES = 20
+PEAK_KEYS = 10
+COUNTING_STARTED_AT = "2024-03-09 22:30:00"
+BACKFILL_FROM = "2024-03-09 23:30:00"
+BACKFILL_TO = "2024-03-10 00:30:00"
+
+
+def csv_file_name(minutes: str = "window_minutes") -> F.Column:
+    name = F.lit(None).cast("string")
+    for m, file_name in sorted(CSV_FILE_NAMES.items(), reverse=True):
+        name = F.when(F.col(minutes) == m, F.lit(file_name)).otherwise(name)
+    return name
+
+
+def ranking_csv_lines(ranked: DataFrame) -> DataFrame:
+    """Trending rankings as CSV lines: file_name, window_end, rank, line."""
+    line = csvfiles.csv_line(clock_time("window_end"), F.col("hashtag"), F.col("count"),
+                             F.col("window_minutes"))
+    return ranked.select(csv_file_name().alias("file_name"), "window_end", "rank",
+                         line.alias("line"))
+
+
+def write_trending_csv(ranked: DataFrame, folder: str) -> None:
+    """Write one CSV folder per window length, lines ordered by window_end then rank."""
+    for minutes, file_name in CSV_FILE_NAMES.items():
+        rows = (ranked.where(F.col("window_minutes") == minutes)
+                .orderBy("window_end", "rank")
+                .select(clock_time("window_end").alias("Timestamp"),
+                        F.col("hashtag").alias("Object"), F.col("count").alias("Count"),
+                        F.col("window_minutes").alias("Window Length")))
+        csvfiles.write_ranking_csv(rows, f"{folder.rstrip('/')}/{file_name}")
+
+
+def trending_history_every(ranked: DataFrame, minutes: int = HISTORY_MINUTES,
+                           emit_s: int = REPORT_EMIT_S) -> DataFrame:
+    """One horizon's rankings repeated at every report time until the next slide.
+
+    Columns: emitted_at, clock_time, rank, hashtag, count, window_minutes.
+    """
+    rows = ranked.where(F.col("window_minutes") == minutes)
+    return (rankings.resample_rankings(rows, TREND_SLIDE_S, emit_s)
+            .select("emitted_at", clock_time("emitted_at").alias("clock_time"), "rank",
+                    "hashtag", "count", "window_minutes"))
+
+
+def write_history_csv(history: DataFrame, path: str) -> None:
+    """Write a rebuilt ranking history as CSV, in report order."""
+    rows = (history.orderBy("emitted_at", "rank")
+            .select(F.col("clock_time").alias("Timestamp"), F.col("hashtag").alias("Object"),
+                    F.col("count").alias("Count"), F.col("window_minutes").alias("Window Length")))
+    csvfiles.write_ranking_csv(rows, path)
+
+
+def peak_series_of(ranked: DataFrame, minutes: int = HISTORY_MINUTES,
+                   n: int = PEAK_KEYS) -> DataFrame:
+    """History rows of the N hashtags whose ranked count peaked highest.
+
+    Columns: window_end, hashtag, count, rank. The N keys form a table of at
+    most N rows, so broadcasting it is bounded.
+    """
+    history = ranked.where(F.col("window_minutes") == minutes)
+    peaks = history.groupBy("hashtag").agg(F.max("count").alias("peak"))
+    top = peaks.orderBy(F.col("peak").desc(), F.col("hashtag").asc()).limit(n).select("hashtag")
+    return (history.join(F.broadcast(top), "hashtag", "left_semi")
+            .select("window_end", "hashtag", "count", "rank"))
+
+
+def backfill_range(posts: DataFrame, from_ts: str, to_ts: str) -> DataFrame:
+    """Trending rankings whose window ends in [from_ts, to_ts).
+
+    Only posts that can fall in those windows are read: the filter on the
+    creation time reaches the parquet scan.
+    """
+    longest = max(TREND_WINDOWS_S)
+    lo, hi = F.to_timestamp(F.lit(from_ts)), F.to_timestamp(F.lit(to_ts))
+    needed = posts.where((F.col("created_at") >= lo - F.make_dt_interval(secs=F.lit(longest)))
+                         & (F.col("created_at") < hi))
+    ranked = rank_trending_hashtags(needed)
+    return ranked.where((F.col("window_end") >= lo) & (F.col("window_end") < hi))
+
+
+def store_backfill(spark: SparkSession, ranked_range: DataFrame, table_path: str,
+                   from_ts: str, to_ts: str, staging_path: str) -> None:
+    """Replace the range [from_ts, to_ts) of a stored ranking table.
+
+    The table is partitioned by the day of window_end. The touched days are
+    rebuilt from the rows outside the range plus the new rows, staged in
+    ``staging_path`` and written back with dynamic partition overwrite, so other
+    days are never rewritten. Running it again gives the same table.
+    """
+    lo, hi = F.to_timestamp(F.lit(from_ts)), F.to_timestamp(F.lit(to_ts))
+    day = F.to_date("window_end")
+    new = ranked_range.withColumn("day", day)
+    try:
+        stored = spark.read.parquet(table_path)
+    except Exception:
+        stored = None
+    if stored is not None:
+        touched = new.select("day").distinct()
+        kept = (stored.join(touched, "day", "left_semi")
+                .where((F.col("window_end") < lo) | (F.col("window_end") >= hi)))
+        new = kept.unionByName(new)
+    new.write.mode("overwrite").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table_path))
+
+
+def hashtag_ranking_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The trending rankings as CSV lines, one output per window length."""
+    use_utc(spark)
+    return ranking_csv_lines(rank_trending_hashtags(read_posts(spark, folder)))
+
+
+def hashtag_history_every_2s(spark: SparkSession, folder: str) -> DataFrame:
+    """A 20-minute ranking history rebuilt from posts at the 2-second cadence."""
+    use_utc(spark)
+    return trending_history_every(rank_trending_hashtags(read_posts(spark, folder)))
+
+
+def peak_series_from_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20-minute series of the ten hashtags whose ranked count peaked highest."""
+    use_utc(spark)
+    return peak_series_of(rank_trending_hashtags(read_posts(spark, folder)))
+
+
+def window_coverage_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds each 5-minute hashtag window covers since counting started."""
+    use_utc(spark)
+    tags = entities.extract_hashtags(read_posts(spark, folder))
+    ends = counts.rolling_counts(tags, "hashtag", "ts", 300, 60)
+    return coverage.grid_coverage(ends, 300, COUNTING_STARTED_AT)
+
+
+def window_coverage_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds each recorded counter emit really covered."""
+    return coverage.tick_coverage(read_emit_ticks(spark, folder))
+
+
+def backfill_trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Trending hashtags recomputed for window ends in a chosen range."""
+    use_utc(spark)
+    return backfill_range(read_posts(spark, folder), BACKFILL_FROM, BACKFILL_TO)
+
+
 # Hashtag occurrences: tokens of the stripped text, '#' first, upper-cased.
 _HASHTAGS_SQL = rf"""
 WITH tokens AS (
@@ -140,3 +290,68 @@ SELECT h.m::INTEGER AS window_minutes,
 FROM hashtags, (VALUES (5), (10), (20)) h(m), generate_series(1, 20) r(i)
 WHERE r.i <= h.m GROUP BY ALL
 """
+
+_TRENDING_RANKED_SQL = TRENDING_HASHTAGS_SQL.replace(
+    "SELECT window_minutes::INTEGER AS window_minutes", ", trending AS (\nSELECT window_minutes::INTEGER AS window_minutes", 1
+) + ")"
+
+HASHTAG_RANKING_CSV_SQL = _TRENDING_RANKED_SQL + """
+SELECT CASE window_minutes WHEN 5 THEN 'hashtags.csv' WHEN 10 THEN 'hashtags-10.csv'
+            ELSE 'hashtags-20.csv' END AS file_name,
+       window_end, rank,
+       strftime(window_end, '%H:%M:%S') || ','
+       || CASE WHEN hashtag = '' OR regexp_matches(hashtag, '[,"\r\n]')
+               THEN '"' || replace(hashtag, '"', '""') || '"' ELSE hashtag END
+       || ',' || count::VARCHAR || ',' || window_minutes::VARCHAR AS line
+FROM trending
+"""
+
+HASHTAG_HISTORY_EVERY_2S_SQL = _TRENDING_RANKED_SQL + """
+SELECT to_timestamp(t) AS emitted_at, strftime(to_timestamp(t), '%H:%M:%S') AS clock_time,
+       rank, hashtag, count, window_minutes
+FROM trending, LATERAL (SELECT epoch(window_end)::BIGINT + k AS t FROM generate_series(0, 59) g(k))
+WHERE window_minutes = 20 AND t % 2 = 0
+"""
+
+PEAK_SERIES_FROM_POSTS_SQL = _TRENDING_RANKED_SQL + """
+, peaks AS (
+  SELECT hashtag, max(count) AS peak FROM trending WHERE window_minutes = 20 GROUP BY hashtag
+), top AS (SELECT hashtag FROM peaks ORDER BY peak DESC, hashtag ASC LIMIT 10)
+SELECT window_end, hashtag, count, rank FROM trending
+WHERE window_minutes = 20 AND hashtag IN (SELECT hashtag FROM top)
+"""
+
+WINDOW_COVERAGE_GRID_SQL = _HASHTAGS_SQL + """
+, ends AS (
+  SELECT DISTINCT (epoch_us(created_at) // 60000000 + r.i) * 60 AS end_s
+  FROM hashtags, generate_series(1, 5) r(i)
+)
+SELECT to_timestamp(end_s) AS window_end,
+       least(300, end_s - epoch(TIMESTAMPTZ '2024-03-09 22:30:00+00')::BIGINT)::INTEGER
+         AS actual_window_s,
+       least(300, end_s - epoch(TIMESTAMPTZ '2024-03-09 22:30:00+00')::BIGINT) <> 300 AS short
+FROM ends
+"""
+
+WINDOW_COVERAGE_TICKS_SQL = """
+WITH emits AS (
+  SELECT DISTINCT component, task, window_s, slide_s, started_at, emitted_at FROM emit_ticks
+), numbered AS (
+  SELECT *, window_s // slide_s AS n,
+         row_number() OVER (PARTITION BY component, task ORDER BY emitted_at) AS k
+  FROM emits
+), referenced AS (
+  SELECT a.*, CASE WHEN a.k <= a.n THEN a.started_at ELSE b.emitted_at END AS ref
+  FROM numbered a LEFT JOIN numbered b
+    ON b.component = a.component AND b.task = a.task AND b.k = a.k - a.n
+)
+SELECT component, task, emitted_at,
+       trunc(((epoch_us(emitted_at) // 1000) - (epoch_us(ref) // 1000)) / 1000)::INTEGER AS actual_window_s,
+       trunc(((epoch_us(emitted_at) // 1000) - (epoch_us(ref) // 1000)) / 1000)::INTEGER <> window_s AS short
+FROM referenced
+"""
+
+BACKFILL_TRENDING_HASHTAGS_SQL = TRENDING_HASHTAGS_SQL + """
+  AND end_s >= epoch(TIMESTAMPTZ '2024-03-09 23:30:00+00')
+  AND end_s < epoch(TIMESTAMPTZ '2024-03-10 00:30:00+00')
+"""
