@@ -84,10 +84,11 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    # Done when every vertex points to one root and no root points anywhere.
-    many = e.groupBy("u").count().where(F.col("count") > 1)
-    chained = e.join(e.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
-    return many.isEmpty() and chained.isEmpty()
+    # Done when every vertex points to one root and no root points anywhere:
+    # no vertex has two outgoing edges and no edge ends at a vertex that has one.
+    many = e.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("u")
+    chained = e.join(e.select(F.col("u").alias("v")), "v", "left_semi").select("u")
+    return many.unionByName(chained).isEmpty()
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:

@@ -133,7 +133,7 @@ _CLOCK_OK = r"regexp_full_match(clock_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5]
 PARSE_CLOCK_TIME_SQL = f"""
 SELECT line_id, clock_time,
        CASE WHEN {_CLOCK_OK}
-            THEN (DATE '2024-03-09' + clock_time::TIME)::TIMESTAMPTZ END AS time
+            THEN timezone('UTC', DATE '2024-03-09' + clock_time::TIME) END AS time
 FROM rank_history
 """
 
@@ -148,7 +148,7 @@ WITH rows AS (
          row_number() OVER (PARTITION BY run_id ORDER BY peak DESC, obj ASC) AS rank
   FROM peaks
 )
-SELECT r.line_id, r.run_id, (DATE '2024-03-09' + r.clock_time::TIME)::TIMESTAMPTZ AS time,
+SELECT r.line_id, r.run_id, timezone('UTC', DATE '2024-03-09' + r.clock_time::TIME) AS time,
        r.obj, r.count
 FROM rows r JOIN top t ON t.run_id = r.run_id AND t.obj = r.obj AND t.rank <= 10
 WHERE r.count > 0

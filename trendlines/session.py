@@ -62,3 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a result feeds several later steps, so its inputs are read and
+    its work done once, and so lineage stays short when an executor is lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlines import schemas
 
@@ -85,7 +86,5 @@ def write_partitioned_ranking_csv(rows: DataFrame, path: str, by: list[str],
 
 def read_ranking_csv(spark: SparkSession, path: str, extra: list | None = None) -> DataFrame:
     """Read ranking CSV files with the declared schema (plus partition columns)."""
-    schema = schemas.RANKING_CSV
-    for field in extra or []:
-        schema = schema.add(field)
+    schema = T.StructType(list(schemas.RANKING_CSV.fields) + list(extra or []))
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
