@@ -144,3 +144,43 @@ def test_late_posts_equal_brute_force(spark):
         if earlier and c < max(earlier) - dt.timedelta(seconds=600):
             want.append((pid, int((max(earlier) - c).total_seconds())))
     assert got == sorted(want)
+
+
+def test_post_table_merge_is_idempotent(spark, scratch):
+    from trendlines.plans.posts import merge_into_post_table
+    schema = ("post_id long, username string, screen_name string, text string, "
+              "created_at timestamp, received_at timestamp, retweet_count long")
+    first = spark.createDataFrame([(1, "a", "h", "t", at(0), at(10), 1),
+                                   (2, "b", "h", "t", at(5), at(6), None)], schema)
+    later = spark.createDataFrame([(1, "a", "h", "t", at(0), at(20), 4),
+                                   (1, "a", "h", "t", at(0), at(5), 9),
+                                   (3, "c", "h", "t", at(7), at(8), 0)], schema)
+    table = f"{scratch}/posts"
+    merge_into_post_table(spark, table, first, f"{scratch}/stage1", buckets=4)
+    merge_into_post_table(spark, table, later, f"{scratch}/stage2", buckets=4)
+    once = sorted((r["post_id"], r["retweet_count"]) for r in spark.read.parquet(table).collect())
+    merge_into_post_table(spark, table, later, f"{scratch}/stage3", buckets=4)
+    merge_into_post_table(spark, table, first, f"{scratch}/stage4", buckets=4)
+    twice = sorted((r["post_id"], r["retweet_count"]) for r in spark.read.parquet(table).collect())
+    assert once == twice == [(1, 4), (2, None), (3, 0)]
+
+
+def test_backfill_replaces_only_its_range(spark, scratch, data_root):
+    from trendlines.sources.tables import read_posts
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    folder = f"{data_root}/sf0.001"
+    posts = read_posts(spark, folder)
+    table = f"{scratch}/rankings"
+    full = hashtags.rank_trending_hashtags(posts)
+    # Stored rankings made up for the test: every count doubled, so replaced rows show.
+    stored = full.withColumn("count", F.col("count") * 2)
+    lo, hi = "2024-03-09 23:30:00", "2024-03-10 00:30:00"
+    hashtags.store_backfill(spark, stored, table, "2000-01-01 00:00:00", "2100-01-01 00:00:00",
+                            f"{scratch}/stage0")
+    for i in (1, 2):
+        hashtags.store_backfill(spark, hashtags.backfill_range(posts, lo, hi), table, lo, hi,
+                                f"{scratch}/stage{i}")
+    got = spark.read.parquet(table).drop("day")
+    inside = (F.col("window_end") >= F.to_timestamp(F.lit(lo))) & (F.col("window_end") < F.to_timestamp(F.lit(hi)))
+    want = full.where(inside).unionByName(stored.where(~inside))
+    assert sorted(map(tuple, got.select(*full.columns).collect())) == sorted(map(tuple, want.collect()))

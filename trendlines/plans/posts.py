@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlines.operators import deliveries, entities
@@ -46,6 +47,30 @@ def upsert_posts(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.latest_deliveries(read_posts(spark, folder))
 
 
+def merge_into_post_table(spark: SparkSession, table_path: str, batch: DataFrame,
+                          staging_path: str, buckets: int = 64) -> None:
+    """Merge a batch of deliveries into a post table keyed by post_id.
+
+    The table is partitioned into ``buckets`` by a hash of post_id. Only the
+    buckets the batch touches are rebuilt (stored rows plus the batch, reduced to
+    the winning delivery per post), staged, and written back with dynamic
+    partition overwrite. The reduction is idempotent, so re-running a batch, or
+    resuming one that stopped part-way, gives the same table.
+    """
+    bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int").alias("bucket")
+    new = batch.select(*deliveries.POST_COLUMNS).withColumn("bucket", bucket)
+    try:
+        stored = spark.read.parquet(table_path)
+        touched = new.select("bucket").distinct()
+        new = stored.join(touched, "bucket", "left_semi").unionByName(new)
+    except AnalysisException:
+        pass
+    merged = deliveries.latest_deliveries(new.drop("bucket")).withColumn("bucket", bucket)
+    merged.write.mode("overwrite").parquet(staging_path)
+    (spark.read.parquet(staging_path).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
+
+
 def late_posts_beyond_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Posts that a 10-minute lateness bound would drop from event-time windows."""
     use_utc(spark)
