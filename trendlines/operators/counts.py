@@ -126,3 +126,18 @@ def rolling_counts_by_horizon(events: DataFrame, key: str | Sequence[str], ts: s
     return (_rolling(events, keys, ts, horizons, slide_s, False)
             .withColumnRenamed("horizon", label)
             .withColumn(label, F.col(label).cast("int")))
+
+
+def window_ends(events: DataFrame, ts: str = "ts", window_s: int = 300,
+                slide_s: int = 60) -> DataFrame:
+    """The distinct ends of the windows that hold at least one event: window_end.
+
+    Only the distinct occupied slots are expanded, so the work is bounded by
+    the number of slots, not events or keys.
+    """
+    slots = window_slots(window_s, slide_s)
+    occupied = events.select(floor_to(ts, slide_s).alias("slot_us")).distinct()
+    spread = occupied.select("slot_us", F.explode(F.sequence(F.lit(1), F.lit(slots))).alias("i"))
+    ends = spread.select((F.col("slot_us") + F.col("i") * F.lit(slide_s * MICROS))
+                         .alias("end_us")).distinct()
+    return ends.select(from_micros(F.col("end_us")).alias("window_end"))

@@ -214,7 +214,7 @@ def window_coverage_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds each 5-minute hashtag window covers since counting started."""
     use_utc(spark)
     tags = entities.extract_hashtags(read_posts(spark, folder))
-    ends = counts.rolling_counts(tags, "hashtag", "ts", 300, 60)
+    ends = counts.window_ends(tags, "ts", 300, 60)
     return coverage.grid_coverage(ends, 300, COUNTING_STARTED_AT)
 
 
