@@ -159,3 +159,36 @@ def test_feed_ingest(spark, scratch, small):
     lines = read_table(spark, small, "feed_lines")
     assert ingest.quarantined_lines(spark, out).count() + ingest.ingested_posts(spark, out).count() \
         == lines.count()
+
+
+def test_bounded_lateness_drops_posts_behind_the_watermark(spark, scratch):
+    """Posts made up for the test: an on-time burst, a later post, then one very late post."""
+    import datetime as dt
+    from trendlines.streaming.jobs import BOUNDED_LATENESS_S
+    utc = dt.timezone.utc
+    t0 = dt.datetime(2024, 3, 9, 10, 0, tzinfo=utc)
+    files = [
+        [(1, "a", "a", "#on #time", t0, t0)],
+        [(2, "b", "b", "#moves", t0 + dt.timedelta(minutes=90), t0 + dt.timedelta(minutes=90))],
+        [(3, "c", "c", "#late", t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=91)),
+         (4, "d", "d", "#near", t0 + dt.timedelta(minutes=85), t0 + dt.timedelta(minutes=91))],
+    ]
+    landing = f"{scratch}/landing"
+    for i, rows in enumerate(files):
+        path = f"{scratch}/stage/{i}"
+        (spark.createDataFrame([(*r, None) for r in rows], schemas.POSTS)
+         .coalesce(1).write.parquet(path))
+        src = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        os.makedirs(landing, exist_ok=True)
+        shutil.copy(f"{path}/{src}", f"{landing}/posts-{i}.parquet")
+        os.utime(f"{landing}/posts-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def tags(lateness, name):
+        out = f"{scratch}/{name}"
+        run_leaderboard(stream(spark, landing, "posts"), HASHTAGS, out, f"{scratch}/ck-{name}",
+                        lateness)
+        return {r["hashtag"] for r in current_rankings(spark, out, "hashtag").collect()}
+
+    bounded = tags(BOUNDED_LATENESS_S, "bounded")
+    assert "LATE" not in bounded and {"ON", "TIME", "MOVES", "NEAR"} <= bounded
+    assert "LATE" in tags(LATENESS_S, "unbounded")

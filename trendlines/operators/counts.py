@@ -70,11 +70,14 @@ def _window_offsets(horizons: Sequence[tuple[int, int]], extra: int) -> Column:
     ])
 
 
-def _rolling(events: DataFrame, keys: list[str], ts: str,
-             horizons: Sequence[tuple[int, int]], slide_s: int,
-             with_expiry: bool) -> DataFrame:
+def windows_from_slots(slots: DataFrame, keys: list[str], horizons: Sequence[tuple[int, int]],
+                       slide_s: int, with_expiry: bool = False) -> DataFrame:
+    """Window totals from slot counts (slot_us, keys..., count).
+
+    ``horizons`` are (label, slots per window). Each slot count is copied to the
+    windows it belongs to and summed. Columns: horizon, window_end, keys..., count.
+    """
     slide_us = slide_s * MICROS
-    slots = _slot_counts_us(events, keys, ts, slide_s)
     spread = slots.select("slot_us", *keys, "count",
                           F.inline(_window_offsets(horizons, 1 if with_expiry else 0)))
     end_us = F.col("slot_us") + F.col("i") * F.lit(slide_us)
@@ -85,6 +88,13 @@ def _rolling(events: DataFrame, keys: list[str], ts: str,
             .select("horizon", from_micros(F.col("end_us")).alias("window_end"), *keys, "count"))
 
 
+def _rolling(events: DataFrame, keys: list[str], ts: str,
+             horizons: Sequence[tuple[int, int]], slide_s: int,
+             with_expiry: bool) -> DataFrame:
+    slots = _slot_counts_us(events, keys, ts, slide_s)
+    return windows_from_slots(slots, keys, horizons, slide_s, with_expiry)
+
+
 def rolling_counts(events: DataFrame, key: str | Sequence[str], ts: str = "ts",
                    window_s: int = 300, slide_s: int = 60) -> DataFrame:
     """Each key's count over the last window at every slide.

@@ -20,8 +20,8 @@ from trendlines.session import run_dir, use_utc
 from trendlines.streaming import graph as sgraph
 from trendlines.streaming import ingest, ranker
 from trendlines.streaming.leaderboards import (
-    Board, Horizon, csv_ledger, current_counts, current_rankings, expiry_rows, labelled,
-    report_ledger, run_leaderboard,
+    Board, Horizon, csv_ledger, current_counts, current_rankings, labelled, report_ledger,
+    run_leaderboard,
 )
 
 # Allowed lateness of the jobs that must count every row: one week.
@@ -84,8 +84,8 @@ def stream_trending_hashtags_watermarked(spark: SparkSession, folder: str) -> Da
 def stream_rolling_counts_with_expiry(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling 5-minute hashtag counts with one zero row when a tag leaves the window."""
     out = _board_run(spark, folder, HASHTAGS_5, "stream-rolling-counts-with-expiry")
-    counts = current_counts(spark, out, "hashtag")
-    return expiry_rows(counts, "hashtag", 60).select("window_end", "hashtag", "count")
+    counts = current_counts(spark, out, HASHTAGS_5, with_expiry=True)
+    return counts.select("window_end", "hashtag", "count")
 
 
 def stream_user_ranking_report(spark: SparkSession, folder: str) -> DataFrame:

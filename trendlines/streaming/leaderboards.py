@@ -1,24 +1,32 @@
 """Continuously maintained sliding-window counts and top-N leaderboards.
 
-The streaming query keeps each key's count per window as Spark state (update
-output mode, event-time watermark on the creation time). Every micro-batch the
-counts that changed are handed to a ``foreachBatch`` ranker, which
-
-1. appends them to a count-update table (one folder per micro-batch, replaced
-   on replay, partitioned by the hour of the window end),
-2. re-ranks every window the micro-batch touched from the newest count of each
-   key (reading only the hours touched) and appends the full ranking of those
-   windows to a ranking table, and
-3. records how far event time has progressed, and writes each window's final
-   ranking to the report and CSV sinks once the window can no longer change.
-
-The current leaderboard is the newest ranking of each window. All three outputs
-are idempotent per micro-batch, so restarting from the checkpoint at any point
-gives the same tables. State of windows older than the watermark is released.
+The streaming query keeps one count per (slot, key) as Spark state, where a
+slot is one slide of time (a tumbling window on the creation time), in update
+output mode with an event-time watermark. All window lengths of a board share
+the slide, so one state serves every horizon and each post is read and
+tokenized once. Every micro-batch, the slot counts that changed are handed to a
+``foreachBatch`` ranker, which
+
+1. records the newest event time seen; the watermark of a micro-batch is the
+   newest event time of the earlier ones minus the allowed lateness,
+2. drops updates of slots the watermark had closed (so a post that arrives too
+   late never counts, even where Spark would aggregate it again),
+3. appends the slot counts to a table partitioned by hour (one folder per
+   micro-batch, replaced on replay),
+4. re-ranks every window the micro-batch touched, summing the newest count of
+   each slot over the window from the hours it spans, and appends those
+   windows' full rankings to a ranking table, and
+5. writes each window's final ranking to the report and CSV sinks once the
+   watermark has passed its end.
+
+The current leaderboard is the newest ranking of each window. Every output is
+idempotent per micro-batch, so a restart from the checkpoint at any point gives
+the same tables; state of slots behind the watermark is released.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -26,13 +34,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlines.functions.timefmt import clock_time
-from trendlines.operators.counts import window_slots
-from trendlines.operators.rankings import latest_counts, prune_zero_counts, report_block, top_n
+from trendlines.functions.timefmt import MICROS, clock_time
+from trendlines.operators.counts import window_slots, windows_from_slots
+from trendlines.operators.rankings import latest_counts, report_block, top_n
 from trendlines.sources import csvfiles
 from trendlines.streaming.batches import BATCH, numbered, read_batches, write_batch
 
 BUCKET = "hour"
+HOUR_US = 3600 * MICROS
 
 
 @dataclass(frozen=True)
@@ -42,9 +51,13 @@ class Horizon:
     window_s: int
     slide_s: int
 
+    @property
+    def slots(self) -> int:
+        return window_slots(self.window_s, self.slide_s)
+
     @property
     def length_s(self) -> int:
-        return window_slots(self.window_s, self.slide_s) * self.slide_s
+        return self.slots * self.slide_s
 
 
 @dataclass(frozen=True)
@@ -52,9 +65,10 @@ class Board:
     """What a leaderboard counts and how it ranks.
 
     ``extract`` turns posts into rows of (ts, key); ``n`` is the ranking size.
-    ``horizon_col`` names the horizon label column in the output, or None when
-    there is a single horizon. ``csv_files`` maps horizon labels to CSV folder
-    names for the CSV sink; ``report`` enables the text report sink.
+    All horizons share one slide. ``horizon_col`` names the horizon label
+    column in the output, or None when there is a single horizon.
+    ``csv_files`` maps horizon labels to CSV folder names for the CSV sink;
+    ``report`` enables the text report sink.
     """
     key: str
     extract: Callable[[DataFrame], DataFrame]
@@ -64,10 +78,23 @@ class Board:
     report: bool = False
     csv_files: dict[int, str] = field(default_factory=dict)
 
+    @property
+    def slide_s(self) -> int:
+        slides = {h.slide_s for h in self.horizons}
+        if len(slides) != 1:
+            raise ValueError(f"the horizons of a board must share one slide, got {sorted(slides)}")
+        return slides.pop()
 
-def _count_schema(key: str) -> T.StructType:
-    return T.StructType([T.StructField("horizon", T.IntegerType()),
-                         T.StructField("window_end", T.TimestampType()),
+    @property
+    def longest_s(self) -> int:
+        return max(h.length_s for h in self.horizons)
+
+    def offsets(self) -> list[tuple[int, int]]:
+        return [(h.label, h.slots) for h in self.horizons]
+
+
+def _slot_schema(key: str) -> T.StructType:
+    return T.StructType([T.StructField("slot_us", T.LongType()),
                          T.StructField(key, T.StringType()),
                          T.StructField("count", T.LongType())])
 
@@ -80,33 +107,20 @@ def _ranking_schema(key: str) -> T.StructType:
                          T.StructField("count", T.LongType())])
 
 
-_PROGRESS_SCHEMA = T.StructType([T.StructField("horizon", T.IntegerType()),
-                                 T.StructField("closed_to", T.TimestampType())])
+_PROGRESS_SCHEMA = T.StructType([T.StructField("newest", T.TimestampType())])
 _BUCKET_FIELD = T.StructField(BUCKET, T.LongType())
 
 
-def windowed_counts(events: DataFrame, key: str, horizons: Sequence[Horizon],
-                    ts: str = "ts") -> DataFrame:
-    """Streaming counts per (horizon, window_end, key) for each horizon.
+def slot_updates(events: DataFrame, key: str, slide_s: int, ts: str = "ts") -> DataFrame:
+    """Streaming count and newest event time per (slot, key).
 
-    ``events`` must carry an event-time watermark on ``ts``. Windows are
-    ``[end - length, end)`` with ends on the slide grid.
+    ``events`` must carry an event-time watermark on ``ts``. Columns: slot_us
+    (slot start in epoch microseconds), key, count, newest.
     """
-    parts = []
-    for h in horizons:
-        w = F.window(F.col(ts), f"{h.length_s} seconds", f"{h.slide_s} seconds")
-        parts.append(events.groupBy(w.alias("window"), F.col(key))
-                     .agg(F.count(F.lit(1)).alias("count"))
-                     .select(F.lit(h.label).cast("int").alias("horizon"),
-                             F.col("window.end").alias("window_end"), key, "count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _hour(col: str = "window_end") -> F.Column:
-    return F.floor(F.unix_seconds(F.col(col)) / 3600).cast("bigint")
+    slot = F.window(F.col(ts), f"{slide_s} seconds")
+    return (events.groupBy(slot.alias("slot"), F.col(key))
+            .agg(F.count(F.lit(1)).alias("count"), F.max(ts).alias("newest"))
+            .select(F.unix_micros(F.col("slot.start")).alias("slot_us"), key, "count", "newest"))
 
 
 class LeaderboardSink:
@@ -115,12 +129,11 @@ class LeaderboardSink:
     def __init__(self, out: str, board: Board, lateness_s: int):
         self.out = out.rstrip("/")
         self.board = board
-        self.lateness_s = lateness_s
+        self.lateness_us = lateness_s * MICROS
 
-    # Tables under the output folder.
     @property
-    def counts(self) -> str:
-        return f"{self.out}/counts"
+    def slots(self) -> str:
+        return f"{self.out}/slots"
 
     @property
     def rankings(self) -> str:
@@ -130,67 +143,77 @@ class LeaderboardSink:
     def progress(self) -> str:
         return f"{self.out}/progress"
 
+    def _watermark(self, spark: SparkSession, upto: int | None) -> int | None:
+        # Newest event time of the micro-batches up to ``upto`` (exclusive),
+        # minus the lateness, in epoch microseconds. One value, read back.
+        progress = numbered(read_batches(spark, self.progress, _PROGRESS_SCHEMA))
+        if upto is not None:
+            progress = progress.where(F.col(BATCH) < upto)
+        newest = progress.agg(F.max(F.unix_micros("newest"))).first()[0]
+        return None if newest is None else newest - self.lateness_us
+
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        key = self.board.key
-        updates = updates.withColumn(BUCKET, _hour()).persist()
+        key, slide_us = self.board.key, self.board.slide_s * MICROS
+        write_batch(updates.agg(F.max("newest").alias("newest")), self.progress, batch_id)
+        before = self._watermark(spark, batch_id)
+        if before is not None:
+            updates = updates.where(F.col("slot_us") + F.lit(slide_us) > F.lit(before))
+        updates = (updates.select("slot_us", key, "count")
+                   .withColumn(BUCKET, F.floor(F.col("slot_us") / HOUR_US).cast("bigint"))
+                   .persist())
         try:
-            write_batch(updates, self.counts, batch_id, [BUCKET])
-            hours = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+            write_batch(updates, self.slots, batch_id, [BUCKET])
+            hours = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
             if hours:
-                touched = updates.select("horizon", "window_end").distinct()
-                history = (numbered(read_batches(spark, self.counts, _count_schema(key),
-                                                 [_BUCKET_FIELD]))
-                           .where(F.col(BUCKET).isin(hours) & (F.col(BATCH) <= batch_id))
-                           .join(F.broadcast(touched), ["horizon", "window_end"], "left_semi"))
-                newest = latest_counts(history, BATCH, ("horizon", "window_end"), key)
-                ranked = top_n(prune_zero_counts(newest), self.board.n,
-                               ("horizon", "window_end"), key=key)
-                write_batch(ranked.select("horizon", "window_end",
-                                          F.col("rank").cast("int").alias("rank"), key, "count"),
-                            self.rankings, batch_id)
-            self._emit_closed(spark, updates, batch_id)
+                self._rerank(spark, updates, hours, batch_id)
+            self._emit_final(spark, before, self._watermark(spark, batch_id + 1), batch_id)
         finally:
             updates.unpersist()
 
-    def _closed_to(self, updates: DataFrame) -> DataFrame:
-        # A window is final once its end is at or before the event time seen
-        # so far minus the lateness: later rows in it are dropped as too late.
-        # The newest window end of a horizon is at most one window length past
-        # the newest event, which bounds the event time from below.
-        lengths = F.create_map(*[x for h in self.board.horizons
-                                 for x in (F.lit(h.label), F.lit(h.length_s + self.lateness_s))])
-        back = F.make_dt_interval(secs=lengths[F.col("horizon")].cast("decimal(18,6)"))
-        return (updates.groupBy("horizon").agg(F.max("window_end").alias("newest"))
-                .select("horizon", (F.col("newest") - back).alias("closed_to")))
-
-    def _emit_closed(self, spark: SparkSession, updates: DataFrame, batch_id: int) -> None:
-        if not (self.board.report or self.board.csv_files):
+    def _rerank(self, spark: SparkSession, updates: DataFrame, hours: list[int],
+                batch_id: int) -> None:
+        key, slide = self.board.key, self.board.slide_s
+        reach = math.ceil(self.board.longest_s / 3600)
+        needed = sorted({h + d for h in hours for d in range(-reach, reach + 1)})
+        history = (numbered(read_batches(spark, self.slots, _slot_schema(key), [_BUCKET_FIELD]))
+                   .where(F.col(BUCKET).isin(needed) & (F.col(BATCH) <= batch_id)))
+        newest = latest_counts(history, BATCH, ("slot_us",), key).select("slot_us", key, "count")
+        touched_slots = updates.select("slot_us").distinct().withColumn("count", F.lit(1))
+        touched = (windows_from_slots(touched_slots.withColumn(key, F.lit("")), [key],
+                                      self.board.offsets(), slide)
+                   .select("horizon", "window_end").distinct())
+        windows = (windows_from_slots(newest, [key], self.board.offsets(), slide)
+                   .join(F.broadcast(touched), ["horizon", "window_end"], "left_semi")
+                   .where(F.col("count") > 0))
+        ranked = top_n(windows, self.board.n, ("horizon", "window_end"), key=key)
+        write_batch(ranked.select("horizon", "window_end", F.col("rank").cast("int").alias("rank"),
+                                  key, "count"), self.rankings, batch_id)
+
+    def _emit_final(self, spark: SparkSession, lo: int | None, hi: int | None, batch_id) -> None:
+        # Windows with lo < window_end <= hi are final in this micro-batch.
+        if not (self.board.report or self.board.csv_files) or hi is None:
             return
-        write_batch(self._closed_to(updates), self.progress, batch_id)
-        progress = numbered(read_batches(spark, self.progress, _PROGRESS_SCHEMA))
-        before = (progress.where(F.col(BATCH) < batch_id).groupBy("horizon")
-                  .agg(F.max("closed_to").alias("lo")))
-        upto = (progress.where(F.col(BATCH) <= batch_id).groupBy("horizon")
-                .agg(F.max("closed_to").alias("hi")))
-        bounds = upto.join(before, "horizon", "left")
-        self._write_final(spark, bounds, batch_id)
+        if lo is not None and hi <= lo:
+            return
+        rows = current_rankings(spark, self.out, self.board.key)
+        end = F.unix_micros("window_end")
+        inside = end <= F.lit(hi)
+        if lo is not None:
+            inside = inside & (end > F.lit(lo))
+        self._write_final(rows.where(inside), batch_id)
 
     def close(self, spark: SparkSession) -> None:
         """At the end of input, write the final rankings of the windows still open."""
         if not (self.board.report or self.board.csv_files):
             return
-        progress = numbered(read_batches(spark, self.progress, _PROGRESS_SCHEMA))
-        bounds = (progress.groupBy("horizon").agg(F.max("closed_to").alias("lo"))
-                  .withColumn("hi", F.lit(None).cast("timestamp")))
-        self._write_final(spark, bounds, "closing")
-
-    def _write_final(self, spark: SparkSession, bounds: DataFrame, batch_id) -> None:
-        # Windows with lo < window_end <= hi (either bound may be open).
+        lo = self._watermark(spark, None)
         rows = current_rankings(spark, self.out, self.board.key)
-        inside = ((F.col("lo").isNull() | (F.col("window_end") > F.col("lo")))
-                  & (F.col("hi").isNull() | (F.col("window_end") <= F.col("hi"))))
-        final = rows.join(F.broadcast(bounds), "horizon").where(inside).drop("lo", "hi")
+        if lo is not None:
+            rows = rows.where(F.unix_micros("window_end") > F.lit(lo))
+        self._write_final(rows, "closing")
+
+    def _write_final(self, final: DataFrame, batch_id) -> None:
         final = final.persist()
         try:
             if self.board.report:
@@ -244,12 +267,22 @@ def current_rankings(spark: SparkSession, out: str, key: str) -> DataFrame:
             .select("horizon", "window_end", "rank", key, "count"))
 
 
-def current_counts(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The newest count of every (horizon, window_end, key): horizon, window_end, key, count."""
-    c = numbered(read_batches(spark, f"{out.rstrip('/')}/counts", _count_schema(key),
+def current_slots(spark: SparkSession, out: str, key: str) -> DataFrame:
+    """The newest count of every (slot, key): slot_us, key, count."""
+    s = numbered(read_batches(spark, f"{out.rstrip('/')}/slots", _slot_schema(key),
                               [_BUCKET_FIELD]))
-    return (latest_counts(c, BATCH, ("horizon", "window_end"), key)
-            .select("horizon", "window_end", key, "count"))
+    return latest_counts(s, BATCH, ("slot_us",), key).select("slot_us", key, "count")
+
+
+def current_counts(spark: SparkSession, out: str, board: Board,
+                   with_expiry: bool = False) -> DataFrame:
+    """Window counts of every horizon from the newest slot counts.
+
+    Columns: horizon, window_end, key, count; with ``with_expiry`` a zero row
+    marks the first window a key has left.
+    """
+    slots = current_slots(spark, out, board.key)
+    return windows_from_slots(slots, [board.key], board.offsets(), board.slide_s, with_expiry)
 
 
 def run_leaderboard(posts: DataFrame, board: Board, out: str, checkpoint: str,
@@ -257,20 +290,23 @@ def run_leaderboard(posts: DataFrame, board: Board, out: str, checkpoint: str,
                     trigger: dict | None = None, close_at_end: bool = True):
     """Start the leaderboard stream over a streaming posts DataFrame.
 
-    With the default ``availableNow`` trigger the call returns when all input
-    present at start is processed; with ``close_at_end`` the windows still open
-    are then written to the report and CSV sinks.
+    The watermark is set on the posts before extraction, so posts without any
+    key still advance event time. With the default ``availableNow`` trigger the
+    call returns when all input present at start is processed; with
+    ``close_at_end`` the windows still open are then written to the report and
+    CSV sinks.
     """
     watermarked = posts.withWatermark(ts, f"{lateness_s} seconds")
     events = board.extract(watermarked)
-    counts = windowed_counts(events, board.key, board.horizons)
+    updates = slot_updates(events, board.key, board.slide_s)
     sink = LeaderboardSink(out, board, lateness_s)
-    query = (counts.writeStream.outputMode("update")
+    trig = trigger or {"availableNow": True}
+    query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(sink)
-             .trigger(**(trigger or {"availableNow": True}))
+             .trigger(**trig)
              .start())
-    if (trigger or {"availableNow": True}).get("availableNow"):
+    if trig.get("availableNow"):
         query.awaitTermination()
         if close_at_end:
             sink.close(posts.sparkSession)
@@ -284,16 +320,6 @@ def labelled(rankings: DataFrame, board: Board) -> DataFrame:
     return rankings.drop("horizon")
 
 
-def expiry_rows(counts: DataFrame, key: str, slide_s: int) -> DataFrame:
-    """Positive counts plus one zero row at the first window a key has left."""
-    slide = F.make_dt_interval(secs=F.lit(slide_s))
-    positive = counts.where(F.col("count") > 0)
-    nxt = positive.select("horizon", (F.col("window_end") + slide).alias("window_end"), key)
-    zeros = (nxt.join(positive, ["horizon", "window_end", key], "left_anti")
-             .withColumn("count", F.lit(0).cast("bigint")))
-    return positive.unionByName(zeros)
-
-
 def report_ledger(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType([T.StructField("window_end", T.TimestampType()),
                            T.StructField("report", T.StringType())])
