@@ -72,7 +72,37 @@ def _backfill(spark, tables, out):
                             hashtags.BACKFILL_TO, f"{out}/staging")
 
 
+def _reports(job):
+    def run(spark, tables, out):
+        write_reports(job(spark, tables), f"{out}/report")
+    return run
+
+
+def _feed_board(board):
+    def run(spark, tables, out):
+        from trendlines.sources import feed as feed_source
+        feed.ingest_feed_to_tables(spark, read_feed_lines(spark, tables), f"{out}/posts",
+                                   f"{out}/quarantine")
+        counted = feed_source.as_counting_posts(spark.read.parquet(f"{out}/posts"))
+        if board == "hashtags":
+            ranked = hashtags.rank_trending_hashtags(counted)
+            ranked.write.mode("overwrite").parquet(f"{out}/rankings")
+            hashtags.write_trending_csv(spark.read.parquet(f"{out}/rankings"), f"{out}/csv")
+        else:
+            from trendlines.operators.rankings import ranking_report
+            ranked = users.rank_authors(counted)
+            ranked.write.mode("overwrite").parquet(f"{out}/rankings")
+            write_reports(ranking_report(spark.read.parquet(f"{out}/rankings"), key="username"),
+                          f"{out}/report")
+    return run
+
+
 WRITERS = {
+    "hashtag_ranking_csv": _trending,
+    "user_ranking_report": _reports(users.user_ranking_report),
+    "mention_ranking_report": _reports(users.mention_ranking_report),
+    "feed_trending_hashtags": _feed_board("hashtags"),
+    "feed_most_active_users": _feed_board("users"),
     "trending_hashtags": _trending,
     "most_active_users": _report(users.most_active_users, "username"),
     "most_mentioned_users": _report(users.most_mentioned_users, "mention"),
