@@ -300,7 +300,7 @@ HASHTAG_RANKING_CSV_SQL = _TRENDING_RANKED_SQL + """
 SELECT CASE window_minutes WHEN 5 THEN 'hashtags.csv' WHEN 10 THEN 'hashtags-10.csv'
             ELSE 'hashtags-20.csv' END AS file_name,
        window_end, rank,
-       strftime(window_end, '%H:%M:%S') || ','
+       strftime(timezone('UTC', window_end), '%H:%M:%S') || ','
        || CASE WHEN hashtag = '' OR regexp_matches(hashtag, '[,"\r\n]')
                THEN '"' || replace(hashtag, '"', '""') || '"' ELSE hashtag END
        || ',' || count::VARCHAR || ',' || window_minutes::VARCHAR AS line
@@ -308,7 +308,7 @@ FROM trending
 """
 
 HASHTAG_HISTORY_EVERY_2S_SQL = _TRENDING_RANKED_SQL + """
-SELECT to_timestamp(t) AS emitted_at, strftime(to_timestamp(t), '%H:%M:%S') AS clock_time,
+SELECT to_timestamp(t) AS emitted_at, strftime(timezone('UTC', to_timestamp(t)), '%H:%M:%S') AS clock_time,
        rank, hashtag, count, window_minutes
 FROM trending, LATERAL (SELECT epoch(window_end)::BIGINT + k AS t FROM generate_series(0, 59) g(k))
 WHERE window_minutes = 20 AND t % 2 = 0

@@ -8,7 +8,7 @@ turn their history into a time series, and round-trip the files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,16 +84,24 @@ def write_history_csv(rows: DataFrame, path: str) -> None:
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read history CSV files back: run_id, file_name, line_no, clock_time, obj, count,
-    window_minutes. ``line_no`` is the 1-based line within its file."""
+    window_minutes. ``line_no`` is the 1-based line within its file.
+
+    Files are read whole by one task each (multi-line CSV is not split), and
+    monotonically increasing ids are consecutive within a task, so a line's
+    number is its id minus the smallest id of its file: one row per file is
+    aggregated and joined back, and no file is sorted or gathered again.
+    """
     parts = [T.StructField("run_id", T.LongType()), T.StructField("file_name", T.StringType())]
     raw = (csvfiles.read_ranking_csv(spark, path, parts)
            .withColumn("_file", F.input_file_name())
            .withColumn("_pos", F.monotonically_increasing_id()))
-    line = F.row_number().over(Window.partitionBy("run_id", "file_name").orderBy("_file", "_pos"))
-    return raw.select("run_id", "file_name", line.cast("bigint").alias("line_no"),
-                      F.col("Timestamp").alias("clock_time"), F.col("Object").alias("obj"),
-                      F.col("Count").alias("count"),
-                      F.col("Window Length").alias("window_minutes"))
+    first = raw.groupBy("_file").agg(F.min("_pos").alias("_first"))
+    return (raw.join(first, "_file")
+            .select("run_id", "file_name",
+                    (F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+                    F.col("Timestamp").alias("clock_time"), F.col("Object").alias("obj"),
+                    F.col("Count").alias("count"),
+                    F.col("Window Length").alias("window_minutes")))
 
 
 def ranking_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

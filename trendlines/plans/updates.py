@@ -191,7 +191,7 @@ FROM ranked, LATERAL (
 """
 TOTAL_RANKINGS_REPORT_SQL = _LATEST_SQL + """
 SELECT chain, window_s, window_end,
-       '----------- Rankings: ' || strftime(window_end, '%Y/%m/%d %H:%M:%S') || '-----------'
+       '----------- Rankings: ' || strftime(timezone('UTC', window_end), '%Y/%m/%d %H:%M:%S') || '-----------'
        || chr(10) || string_agg(obj || ' : ' || count::VARCHAR || chr(10), '' ORDER BY rank)
        || chr(10) AS report
 FROM ranked GROUP BY chain, window_s, window_end

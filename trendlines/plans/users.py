@@ -150,7 +150,7 @@ FROM ranked WHERE rank <= 10
 def _report_sql(key: str) -> str:
     return f"""
 SELECT to_timestamp(end_s) AS window_end,
-       '----------- Rankings: ' || strftime(to_timestamp(end_s), '%Y/%m/%d %H:%M:%S')
+       '----------- Rankings: ' || strftime(timezone('UTC', to_timestamp(end_s)), '%Y/%m/%d %H:%M:%S')
        || '-----------' || chr(10)
        || string_agg({key} || ' : ' || count::VARCHAR || chr(10), '' ORDER BY rank)
        || chr(10) AS report
