@@ -81,7 +81,7 @@ def hashtag_counts_all_horizons(spark: SparkSession, folder: str) -> DataFrame:
     return counts.rolling_counts_by_horizon(tags, "hashtag", "ts", TREND_WINDOWS_S, 60)
 
 
-# One ranking CSV output per window length, named as the original writers did.
+# One ranking CSV output per window length: 5, 10 and 20 minutes.
 CSV_FILE_NAMES = {5: "hashtags.csv", 10: "hashtags-10.csv", 20: "hashtags-20.csv"}
 REPORT_EMIT_S = 2
 HISTORY_MINUTES = 20
