@@ -64,4 +64,8 @@ def parse_feed_date(created_at: str | Column) -> Column:
     """Timestamp of a status's ``created_at`` text; null when it has another form."""
     c = _col(created_at)
     stamp = F.try_to_timestamp(F.substring(c, 5, 2147483647), F.lit(FEED_DATE_FORMAT))
-    return F.when(c.rlike(FEED_DATE_PATTERN), stamp)
+    # The weekday must be the one of the date in UTC; day 0 of the epoch was a Thursday.
+    names = F.array(*[F.lit(d) for d in ("Thu", "Fri", "Sat", "Sun", "Mon", "Tue", "Wed")])
+    day = F.pmod(F.floor(F.unix_seconds(stamp) / 86400), F.lit(7)).cast("int")
+    weekday = F.element_at(names, day + 1)
+    return F.when(c.rlike(FEED_DATE_PATTERN) & (weekday == F.substring(c, 1, 3)), stamp)

@@ -75,6 +75,8 @@ _FEED_POSTS_SQL = _TRIAGE_SQL + r"""
          line->>'$.text' AS text,
          CASE WHEN regexp_full_match(line->>'$.created_at',
                 '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}')
+               AND strftime(try_strptime(substr(line->>'$.created_at', 5), '%b %d %H:%M:%S +0000 %Y'),
+                            '%a') = substr(line->>'$.created_at', 1, 3)
               THEN timezone('UTC', try_strptime(substr(line->>'$.created_at', 5),
                                                 '%b %d %H:%M:%S +0000 %Y')) END AS ts,
          TRY_CAST(line->>'$.retweet_count' AS BIGINT) AS retweet_count
