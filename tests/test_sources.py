@@ -94,9 +94,10 @@ FEED = [
     '{"text":"no user"}',
     '{"created_at":"2024-01-01T23:00:00Z","text":"x \\u00e9","user":{"name":"B"}}',
     '{"a":1} trailing',
+    '{"created_at":"Tue Jan 01 23:00:05 +0000 2024","text":"wrong weekday","user":{"name":"C"}}',
 ]
 KINDS = ["status", "delete", "limit", "scrub_geo", "warning", "malformed", "malformed", "malformed",
-         "malformed", "malformed", "incomplete", "status", "malformed"]
+         "malformed", "malformed", "incomplete", "status", "malformed", "status"]
 
 
 def test_feed_triage_and_ingest(spark):
@@ -107,13 +108,14 @@ def test_feed_triage_and_ingest(spark):
     assert [kinds[i] for i in range(len(FEED))] == KINDS
     posts, quarantine = feed.split_feed(lines)
     got = {r["line_id"]: r for r in posts.collect()}
-    assert set(got) == {0, 11}
+    assert set(got) == {0, 11, 13}
     first = got[0]
     assert (first["username"], first["screen_name"], first["text"], first["retweet_count"]) == (
         "Ann Lee", "ann", "hi @bob #Go", 3)
     assert first["ts"] == dt.datetime(2024, 1, 1, 23, 0, 5, tzinfo=UTC).astimezone().replace(tzinfo=None)
     assert got[11]["ts"] is None and got[11]["text"] == "x é"
-    assert quarantine.count() == len(FEED) - 2
+    assert got[13]["ts"] is None
+    assert quarantine.count() == len(FEED) - 3
 
 
 def test_latest_delivery_wins_and_merge_is_idempotent(spark):
