@@ -186,3 +186,28 @@ def test_backfill_replaces_only_its_range(spark, scratch, data_root):
     inside = (F.col("window_end") >= F.to_timestamp(F.lit(lo))) & (F.col("window_end") < F.to_timestamp(F.lit(hi)))
     want = full.where(inside).unionByName(stored.where(~inside))
     assert sorted(map(tuple, got.select(*full.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_read_statuses_from_json_lines(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    path = f"{scratch}/feed"
+    os.makedirs(path)
+    with open(f"{path}/part-0.json", "w", encoding="utf-8") as f:
+        f.write("\n".join(FEED[:6]) + "\n")
+    lines = feed.read_statuses(spark, path)
+    assert lines.count() == 6
+    posts = feed.project_posts(feed.keep_statuses(feed.classify_lines(lines))).collect()
+    assert [(p["username"], p["text"], p["retweet_count"]) for p in posts] == [("Ann Lee", "hi @bob #Go", 3)]
+    by_handle = feed.project_posts(feed.keep_statuses(feed.classify_lines(lines)), author="screen_name")
+    assert by_handle.first()["username"] == "ann"
+
+
+def test_assign_time_modes(spark):
+    from trendlines.streaming.clock import assign_time
+    df = spark.createDataFrame([(1, at(0))], "post_id long, created_at timestamp")
+    assert assign_time(df).first()["created_at"] == at(0).astimezone().replace(tzinfo=None)
+    arrived = assign_time(df, "arrival").first()["created_at"]
+    assert arrived.year >= 2024
+    import pytest
+    with pytest.raises(ValueError):
+        assign_time(df, "wall")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlines.functions.timefmt import MICROS
+from trendlines.operators.counts import window_slots
 
 
 def grid_coverage(window_ends: DataFrame, window_s: int, started_at: str,
@@ -51,3 +52,21 @@ def tick_coverage(ticks: DataFrame, by: tuple[str, ...] = ("component", "task"))
     return (joined.select(*by, "emitted_at", actual.alias("actual_window_s"), "window_s")
             .withColumn("short", F.col("actual_window_s") != F.col("window_s"))
             .drop("window_s"))
+
+
+def window_coverage(counts: DataFrame, window_s: int, slide_s: int, started_at: str | None = None,
+                    emitted_at: str | None = None) -> DataFrame:
+    """Seconds each window really covers.
+
+    Without ``emitted_at`` windows lie on the regular slide grid and are
+    measured from ``started_at`` (``grid_coverage``); with it, ``counts`` holds
+    recorded emits (component, task, slide_s, window_s, started_at and the
+    ``emitted_at`` column) and each is measured from the emit n slides earlier
+    (``tick_coverage``).
+    """
+    if emitted_at is None:
+        if started_at is None:
+            raise ValueError("grid coverage needs started_at")
+        window_slots(window_s, slide_s)
+        return grid_coverage(counts, window_s, started_at)
+    return tick_coverage(counts.withColumnRenamed(emitted_at, "emitted_at"))

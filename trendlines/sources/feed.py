@@ -66,14 +66,7 @@ def split_classified(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     posts: line_id, username, screen_name, text, ts, retweet_count.
     quarantine: line_id, received_at, kind, line, for every line that gives no post.
     """
-    d = F.col("doc")
-    posts = (parsed.where(F.col("kind") == STATUS)
-             .select("line_id",
-                     d["user"]["name"].alias("username"),
-                     d["user"]["screen_name"].alias("screen_name"),
-                     d["text"].alias("text"),
-                     parse_feed_date(d["created_at"]).alias("ts"),
-                     d["retweet_count"].alias("retweet_count")))
+    posts = project_posts(keep_statuses(parsed))
     quarantine = (parsed.where(F.col("kind") != STATUS)
                   .select("line_id", "received_at", "kind", "line"))
     return posts, quarantine
@@ -102,3 +95,40 @@ def as_counting_posts(posts: DataFrame) -> DataFrame:
     return (posts.where(F.col("ts").isNotNull())
             .select(F.col("line_id").alias("post_id"), "username", "screen_name", "text",
                     F.col("ts").alias("created_at")))
+
+
+def read_statuses(spark, path: str, streaming: bool = False) -> DataFrame:
+    """Landed JSON-lines files of the status feed as (line_id, received_at, line).
+
+    Each line is kept as text and parsed later with the declared schema, so
+    broken lines can be classified and quarantined instead of failing the read.
+    ``line_id`` is the file name and line position; ``received_at`` is when the
+    line was read. With ``streaming`` new files are picked up as they land.
+    """
+    reader = spark.readStream if streaming else spark.read
+    lines = reader.text(path)
+    position = F.monotonically_increasing_id()
+    return lines.select(
+        F.xxhash64(F.input_file_name(), position).alias("line_id"),
+        F.current_timestamp().alias("received_at"),
+        F.col("value").alias("line"))
+
+
+def keep_statuses(parsed: DataFrame) -> DataFrame:
+    """Classified lines that are usable statuses; notices and broken lines are left out."""
+    return parsed.where(F.col("kind") == STATUS)
+
+
+def project_posts(statuses: DataFrame, author: str = "name") -> DataFrame:
+    """Flatten statuses to posts: line_id, username, screen_name, text, ts, retweet_count.
+
+    ``author='screen_name'`` takes the handle as the author instead of the
+    display name, so one person is one key.
+    """
+    d = F.col("doc")
+    return statuses.select("line_id",
+                           d["user"][author].alias("username"),
+                           d["user"]["screen_name"].alias("screen_name"),
+                           d["text"].alias("text"),
+                           parse_feed_date(d["created_at"]).alias("ts"),
+                           d["retweet_count"].alias("retweet_count"))

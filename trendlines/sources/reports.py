@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlines.operators.rankings import ranking_report
+
 
 def write_reports(reports: DataFrame, path: str, order: tuple[str, ...] = ("window_end",)) -> None:
     """Write report blocks as UTF-8 text part files, blocks in ``order``.
@@ -15,3 +17,9 @@ def write_reports(reports: DataFrame, path: str, order: tuple[str, ...] = ("wind
     body = F.expr("substring(report, 1, length(report) - 1)")
     (reports.orderBy(*order).select(body.alias("value"))
      .write.mode("overwrite").option("encoding", "UTF-8").text(path))
+
+
+def write_ranking_report(rankings: DataFrame, path: str, key: str = "obj",
+                         by: tuple[str, ...] = ("window_end",)) -> None:
+    """Write a text block per non-empty ranking, blocks in window order."""
+    write_reports(ranking_report(rankings, by, key), path, by)

@@ -39,6 +39,7 @@ from trendlines.operators.counts import window_slots, windows_from_slots
 from trendlines.operators.rankings import latest_counts, report_block, top_n
 from trendlines.sources import csvfiles
 from trendlines.streaming.batches import BATCH, numbered, read_batches, write_batch
+from trendlines.streaming.clock import EVENT, assign_time
 
 BUCKET = "hour"
 HOUR_US = 3600 * MICROS
@@ -287,16 +288,18 @@ def current_counts(spark: SparkSession, out: str, board: Board,
 
 def run_leaderboard(posts: DataFrame, board: Board, out: str, checkpoint: str,
                     lateness_s: int, ts: str = "created_at",
-                    trigger: dict | None = None, close_at_end: bool = True):
+                    trigger: dict | None = None, close_at_end: bool = True,
+                    mode: str = EVENT):
     """Start the leaderboard stream over a streaming posts DataFrame.
 
     The watermark is set on the posts before extraction, so posts without any
-    key still advance event time. With the default ``availableNow`` trigger the
+    key still advance event time. ``mode='arrival'`` counts posts when they are
+    processed instead of at their creation time (see ``assign_time``). With the default ``availableNow`` trigger the
     call returns when all input present at start is processed; with
     ``close_at_end`` the windows still open are then written to the report and
     CSV sinks.
     """
-    watermarked = posts.withWatermark(ts, f"{lateness_s} seconds")
+    watermarked = assign_time(posts, mode, f"{lateness_s} seconds", ts)
     events = board.extract(watermarked)
     updates = slot_updates(events, board.key, board.slide_s)
     sink = LeaderboardSink(out, board, lateness_s)
