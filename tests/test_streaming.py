@@ -192,3 +192,19 @@ def test_bounded_lateness_drops_posts_behind_the_watermark(spark, scratch):
     bounded = tags(BOUNDED_LATENESS_S, "bounded")
     assert "LATE" not in bounded and {"ON", "TIME", "MOVES", "NEAR"} <= bounded
     assert "LATE" in tags(LATENESS_S, "unbounded")
+
+
+def test_report_blocks_are_written_once_across_a_close_and_restart(spark, scratch, small):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    out = f"{scratch}/tables"
+    pairs = land(spark, small, "posts", "received_at", scratch)
+    landing = f"{scratch}/landing"
+    publish(pairs, 2)
+    run_leaderboard(stream(spark, landing, "posts"), AUTHORS, out, f"{scratch}/checkpoint",
+                    LATENESS_S, close_at_end=True)
+    publish(pairs, PARTS, 2)
+    run_leaderboard(stream(spark, landing, "posts"), AUTHORS, out, f"{scratch}/checkpoint",
+                    LATENESS_S, close_at_end=True)
+    ledger = report_ledger(spark, out)
+    assert ledger.count() == ledger.select("window_end").distinct().count()
+    assert ledger.count() == users.user_ranking_report(spark, small).count()

@@ -215,13 +215,21 @@ class LeaderboardSink:
         self._write_final(rows, "closing")
 
     def _write_final(self, final: DataFrame, batch_id) -> None:
+        # A window already written by another micro-batch (or by an earlier
+        # close) is not written again; a replay rewrites its own folder.
+        spark = final.sparkSession
         final = final.persist()
         try:
             if self.board.report:
-                write_report_batch(final, f"{self.out}/report", batch_id, self.board.key)
+                done = (report_ledger(spark, self.out, keep_batch=True)
+                        .where(F.col(BATCH) != F.lit(str(batch_id))).select("window_end"))
+                write_report_batch(final.join(done, "window_end", "left_anti"),
+                                   f"{self.out}/report", batch_id, self.board.key)
             for label, name in self.board.csv_files.items():
-                write_csv_batch(final.where(F.col("horizon") == label),
-                                f"{self.out}/csv/{name}", batch_id, self.board.key)
+                done = (csv_ledger(spark, self.out, name, keep_batch=True)
+                        .where(F.col(BATCH) != F.lit(str(batch_id))).select("window_end"))
+                rows = final.where(F.col("horizon") == label).join(done, "window_end", "left_anti")
+                write_csv_batch(rows, f"{self.out}/csv/{name}", batch_id, self.board.key)
         finally:
             final.unpersist()
 
@@ -323,14 +331,18 @@ def labelled(rankings: DataFrame, board: Board) -> DataFrame:
     return rankings.drop("horizon")
 
 
-def report_ledger(spark: SparkSession, out: str) -> DataFrame:
+def report_ledger(spark: SparkSession, out: str, keep_batch: bool = False) -> DataFrame:
+    """The report blocks written so far: window_end, report."""
     schema = T.StructType([T.StructField("window_end", T.TimestampType()),
                            T.StructField("report", T.StringType())])
-    return read_batches(spark, f"{out.rstrip('/')}/report/ledger", schema).drop(BATCH)
+    rows = read_batches(spark, f"{out.rstrip('/')}/report/ledger", schema)
+    return rows if keep_batch else rows.drop(BATCH)
 
 
-def csv_ledger(spark: SparkSession, out: str, name: str) -> DataFrame:
+def csv_ledger(spark: SparkSession, out: str, name: str, keep_batch: bool = False) -> DataFrame:
+    """The CSV lines written so far to one output: window_end, rank, line."""
     schema = T.StructType([T.StructField("window_end", T.TimestampType()),
                            T.StructField("rank", T.IntegerType()),
                            T.StructField("line", T.StringType())])
-    return read_batches(spark, f"{out.rstrip('/')}/csv/{name}/ledger", schema).drop(BATCH)
+    rows = read_batches(spark, f"{out.rstrip('/')}/csv/{name}/ledger", schema)
+    return rows if keep_batch else rows.drop(BATCH)
