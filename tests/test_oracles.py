@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from trendlines.plans import feed, graphs, hashtags, history, posts, updates, users
+from trendlines.streaming import jobs as stream_jobs
 
 from oracle import assert_same, duck
 
@@ -29,3 +30,15 @@ def test_job_matches_sql(spark, data_root, tables, module, name):
     folder = f"{data_root}/{tables}"
     job = getattr(module, name)
     assert_same(job(spark, folder), duck(folder), getattr(module, name.upper() + "_SQL"))
+
+
+STREAM_CASES = sorted(
+    name for name in vars(stream_jobs)
+    if name.startswith("stream_") and hasattr(stream_jobs, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", STREAM_CASES)
+def test_stream_job_matches_sql(spark, data_root, name):
+    folder = f"{data_root}/sf0.001"
+    job = getattr(stream_jobs, name)
+    assert_same(job(spark, folder), duck(folder), getattr(stream_jobs, name.upper() + "_SQL"))

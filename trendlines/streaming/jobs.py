@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 from trendlines import schemas
 from trendlines.operators import entities
+from trendlines.plans import feed as feed_sql
+from trendlines.plans import graphs as graphs_sql
+from trendlines.plans import hashtags as hashtags_sql
+from trendlines.plans import updates as updates_sql
+from trendlines.plans import users as users_sql
 from trendlines.plans.hashtags import CSV_FILE_NAMES
 from trendlines.session import run_dir, use_utc
 from trendlines.streaming import graph as sgraph
@@ -137,3 +142,33 @@ def stream_total_rankings(spark: SparkSession, folder: str) -> DataFrame:
     ranker.run_total_ranker(stream_of(spark, folder, "rank_updates"), f"{base}/tables",
                             f"{base}/checkpoint")
     return ranker.current_total_rankings(spark, f"{base}/tables")
+
+
+# The streaming jobs end with the same tables as their batch counterparts, so
+# the same DuckDB statements state their results.
+STREAM_MOST_ACTIVE_USERS_SQL = users_sql.MOST_ACTIVE_USERS_SQL
+STREAM_MOST_MENTIONED_USERS_SQL = users_sql.MOST_MENTIONED_USERS_SQL
+STREAM_TRENDING_HASHTAGS_SQL = hashtags_sql.TRENDING_HASHTAGS_SQL
+STREAM_ROLLING_COUNTS_WITH_EXPIRY_SQL = hashtags_sql.ROLLING_HASHTAG_COUNTS_WITH_EXPIRY_SQL
+STREAM_USER_RANKING_REPORT_SQL = users_sql.USER_RANKING_REPORT_SQL
+STREAM_HASHTAG_CSV_SINK_SQL = hashtags_sql.HASHTAG_RANKING_CSV_SQL
+STREAM_INGEST_FEED_SQL = feed_sql.INGEST_FEED_SQL
+STREAM_COMMUNITY_GRAPH_SQL = graphs_sql.COMMUNITY_GRAPH_SQL
+STREAM_TOTAL_RANKINGS_SQL = updates_sql.TOTAL_RANKINGS_SQL
+
+# Each edge with the earliest arrival time of a post that gives it.
+STREAM_MENTION_EDGES_SQL = r"""
+WITH split AS (
+  SELECT username, received_at,
+         string_split_regex(regexp_replace(text, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
+                            '[ \t\n\x0B\f\r]+') AS toks
+  FROM posts WHERE text IS NOT NULL
+), tokens AS (SELECT username, received_at, unnest(toks) AS token FROM split),
+links AS (
+  SELECT username AS author, substr(token, 2) AS mention, received_at
+  FROM tokens WHERE starts_with(token, '@')
+)
+SELECT least(author, mention) AS src, greatest(author, mention) AS dst,
+       min(received_at) AS first_seen
+FROM links WHERE author <> mention GROUP BY 1, 2
+"""
