@@ -20,12 +20,16 @@ def latest_deliveries(posts: DataFrame, key: str = "post_id") -> DataFrame:
     """One row per post: the delivery with the latest arrival, then the highest
     retweet count (null lowest). All columns of the kept row are returned.
 
-    The reduction is associative and commutative, so merging the same rows
-    again, in any order or batch split, gives the same table.
+    Remaining ties are broken by the other columns, highest first, so the
+    choice is deterministic. The reduction is associative and commutative, so
+    merging the same rows again, in any order or batch split, gives the same
+    table.
     """
     cols = [c for c in posts.columns if c != key]
+    first = ["received_at", "retweet_count"]
+    order = first + [c for c in cols if c not in first]
     winner = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                      F.struct(F.col("received_at"), F.col("retweet_count")))
+                      F.struct(*[F.col(c) for c in order]))
     return (posts.groupBy(key).agg(winner.alias("_row"))
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]))
 

@@ -145,3 +145,13 @@ SELECT p.post_id, p.created_at, p.received_at,
 FROM posts p JOIN seen s USING (received_at)
 WHERE s.seen_max IS NOT NULL AND p.created_at < s.seen_max - INTERVAL 600 SECOND
 """
+
+# The latest delivery per post; ties broken by the other columns, highest first.
+UPSERT_POSTS_SQL = """
+SELECT DISTINCT ON (post_id)
+       post_id, username, screen_name, text, created_at, received_at, retweet_count
+FROM posts
+ORDER BY post_id, received_at DESC NULLS LAST, retweet_count DESC NULLS LAST,
+         username DESC NULLS LAST, screen_name DESC NULLS LAST, text DESC NULLS LAST,
+         created_at DESC NULLS LAST
+"""
