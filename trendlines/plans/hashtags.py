@@ -201,13 +201,15 @@ def hashtag_ranking_csv(spark: SparkSession, folder: str) -> DataFrame:
 def hashtag_history_every_2s(spark: SparkSession, folder: str) -> DataFrame:
     """A 20-minute ranking history rebuilt from posts at the 2-second cadence."""
     use_utc(spark)
-    return trending_history_every(rank_trending_hashtags(read_posts(spark, folder)))
+    ranked = rank_trending_hashtags(read_posts(spark, folder), windows_s=(HISTORY_MINUTES * 60,))
+    return trending_history_every(ranked)
 
 
 def peak_series_from_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The 20-minute series of the ten hashtags whose ranked count peaked highest."""
     use_utc(spark)
-    return peak_series_of(rank_trending_hashtags(read_posts(spark, folder)))
+    ranked = rank_trending_hashtags(read_posts(spark, folder), windows_s=(HISTORY_MINUTES * 60,))
+    return peak_series_of(ranked)
 
 
 def window_coverage_grid(spark: SparkSession, folder: str) -> DataFrame:
