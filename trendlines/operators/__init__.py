@@ -1,0 +1 @@
+"""DataFrame operators: entities, counts, rankings, histories, the mention graph, coverage, deliveries."""

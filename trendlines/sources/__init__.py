@@ -1,0 +1 @@
+"""Reading the landed tables and the raw feed; writing ranking CSV files and text reports."""
