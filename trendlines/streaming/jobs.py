@@ -43,10 +43,14 @@ HASHTAGS_5 = Board("hashtag", entities.extract_hashtags, (Horizon(5, 300, 60),),
 
 
 def stream_of(spark: SparkSession, folder: str, name: str,
-              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of a folder of landed tables, read as a stream."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter",
-                                                                   f"{name}.parquet")
+              max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
+    """Table ``name`` of a folder of landed files, read as a stream.
+
+    ``pattern`` selects the files of the table (default ``<name>.parquet``; for
+    a landing folder of many files, e.g. ``<name>-*.parquet``).
+    """
+    reader = spark.readStream.schema(schemas.TABLES[name]).option(
+        "pathGlobFilter", pattern or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
