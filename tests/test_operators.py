@@ -272,3 +272,24 @@ def test_peak_series_ignores_malformed_clocks(history_rows):
     from trendlines.plans.history import peak_series
     rows = peak_series(history_rows, n=1).collect()
     assert sorted(r["line_id"] for r in rows) == [2, 6]
+
+
+def test_window_coverage_dispatches_to_grid_and_ticks(spark, keyed):
+    ends = counts.rolling_counts(keyed, "obj", "ts", 300, 60)
+    grid = coverage.window_coverage(ends, 300, 60, started_at="1970-01-01 00:00:00")
+    assert grid.count() == 8
+    rows = [(i, "c", 0, 3, 9, at(0), at(s)) for i, s in enumerate((3, 6, 9, 14))]
+    ticks = spark.createDataFrame(rows, "tick_id long, component string, task int, slide_s int, "
+                                        "window_s int, started_at timestamp, emitted_at timestamp")
+    assert coverage.window_coverage(ticks, 9, 3, emitted_at="emitted_at").count() == 4
+    with pytest.raises(ValueError):
+        coverage.window_coverage(ends, 300, 300, started_at="1970-01-01 00:00:00")
+
+
+def test_text_report_files(spark, updates, scratch):
+    import glob
+    from trendlines.sources.reports import write_ranking_report
+    live = rankings.prune_zero_counts(rankings.latest_counts(updates, "seq", ("window_end",)))
+    write_ranking_report(rankings.top_n(live, 2), f"{scratch}/report")
+    text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{scratch}/report/part-*")))
+    assert text == "----------- Rankings: 1970/01/01 00:01:00-----------\nb : 3\nc : 3\n\n"
