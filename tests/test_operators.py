@@ -293,3 +293,32 @@ def test_text_report_files(spark, updates, scratch):
     write_ranking_report(rankings.top_n(live, 2), f"{scratch}/report")
     text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{scratch}/report/part-*")))
     assert text == "----------- Rankings: 1970/01/01 00:01:00-----------\nb : 3\nc : 3\n\n"
+
+
+def test_ranking_csv_from_a_ranking(spark, updates, scratch):
+    import glob
+    from trendlines.sources.csvfiles import write_ranking_csv
+    live = rankings.prune_zero_counts(rankings.latest_counts(updates, "seq", ("window_end",)))
+    write_ranking_csv(rankings.top_n(live, 2), f"{scratch}/csv", window_minutes=20)
+    text = "".join(open(f, encoding="utf-8").read() for f in glob.glob(f"{scratch}/csv/part-*.csv"))
+    assert text == "Timestamp,Object,Count,Window Length\n00:01:00,b,3,20\n00:01:00,c,3,20\n"
+
+
+def test_clock_times_on_a_date(spark, history_rows):
+    rows = {r["line_id"]: r["time"] for r in history.parse_clock_time(history_rows, "2024-03-09").collect()}
+    assert rows[7] is None and rows[8] is None
+    assert rows[1].strftime("%H:%M:%S") == "23:59:00" and rows[6].strftime("%d %H") == "09 00"
+
+
+def test_stream_rolling_counts_equal_batch(spark, scratch):
+    from trendlines.streaming.leaderboards import stream_rolling_counts
+    rows = [(f"k{i % 3}", at(i * 11)) for i in range(60)]
+    spark.createDataFrame(rows, "obj string, ts timestamp").write.parquet(f"{scratch}/in")
+    events = (spark.readStream.schema("obj string, ts timestamp").parquet(f"{scratch}/in")
+              .withWatermark("ts", "1 hour"))
+    q = (stream_rolling_counts(events, "obj", 60, 20).writeStream.outputMode("complete")
+         .format("memory").queryName("rolling_test").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT * FROM rolling_test")
+    want = counts.rolling_counts(spark.read.parquet(f"{scratch}/in"), "obj", "ts", 60, 20)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlines.functions.timefmt import parse_clock_time as clock_to_ts
 from trendlines.operators.rankings import top_n
 
 
@@ -38,3 +39,13 @@ def keep_keys(history: DataFrame, keys: DataFrame, on: Sequence[str] = ("run_id"
     """
     return (history.where(F.col(count) > 0)
             .join(keys.select(*on).distinct(), list(on), "left_semi"))
+
+
+def parse_clock_time(history: DataFrame, on_date: str, clock: str = "clock_time",
+                     time: str = "time") -> DataFrame:
+    """Add ``time``: ``on_date`` at the row's ``HH:mm:ss`` clock time (UTC session).
+
+    Malformed or out-of-range clock times give null; times after midnight keep
+    the same date.
+    """
+    return history.withColumn(time, clock_to_ts(clock, on_date))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlines import schemas
+from trendlines.functions.timefmt import clock_time
 
 HEADER = ("Timestamp", "Object", "Count", "Window Length")
 # Read marker for a null field. An empty unquoted field is null and a quoted
@@ -64,11 +65,22 @@ def to_csv_rows(df: DataFrame, clock: str = "clock_time", obj: str = "obj",
                      F.col(minutes).cast("int").alias("Window Length"))
 
 
-def write_ranking_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows with the CSV header's columns as a folder of CSV part files.
+def write_ranking_csv(rows: DataFrame, path: str, window_minutes: int | None = None,
+                      key: str = "obj", mode: str = "overwrite") -> None:
+    """Write a ranking CSV folder; each part file starts with the header.
 
-    The caller orders the rows; each part file starts with the header.
+    ``rows`` either already has the header's columns (written in the caller's
+    order) or is a ranking (window_end, rank, ``key``, count), written ordered
+    by window_end then rank with the clock time of window_end and
+    ``window_minutes`` as the last column. An empty ranking writes no lines.
     """
+    if "Timestamp" not in rows.columns:
+        if window_minutes is None:
+            raise ValueError("a ranking needs window_minutes for its last column")
+        rows = (rows.orderBy("window_end", "rank")
+                .select(clock_time("window_end").alias("Timestamp"), F.col(key).alias("Object"),
+                        F.col("count").cast("bigint").alias("Count"),
+                        F.lit(window_minutes).cast("int").alias("Window Length")))
     rows.select(*HEADER).write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 

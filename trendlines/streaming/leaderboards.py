@@ -124,6 +124,22 @@ def slot_updates(events: DataFrame, key: str, slide_s: int, ts: str = "ts") -> D
             .select(F.unix_micros(F.col("slot.start")).alias("slot_us"), key, "count", "newest"))
 
 
+def stream_rolling_counts(events: DataFrame, key: str, window_s: int = 300, slide_s: int = 60,
+                          ts: str = "ts") -> DataFrame:
+    """Each key's count per sliding window, kept up on a watermarked stream.
+
+    Columns: window_end, key, count. In update mode every micro-batch emits
+    the windows whose counts changed; state of windows behind the watermark is
+    released. For rankings over several horizons, ``run_leaderboard`` keeps one
+    slot-count state instead.
+    """
+    length = window_slots(window_s, slide_s) * slide_s
+    w = F.window(F.col(ts), f"{length} seconds", f"{slide_s} seconds")
+    return (events.groupBy(w.alias("window"), F.col(key))
+            .agg(F.count(F.lit(1)).alias("count"))
+            .select(F.col("window.end").alias("window_end"), key, "count"))
+
+
 class LeaderboardSink:
     """The ``foreachBatch`` ranker of a leaderboard stream writing under ``out``."""
 
