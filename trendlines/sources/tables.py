@@ -37,13 +37,18 @@ def read_emit_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or file) of parquet files of table ``name`` as a stream.
-
-    New files are picked up as they land; ``max_files_per_trigger`` bounds a
-    micro-batch so that a backlog delays input instead of overloading a batch.
+                 max_files_per_trigger: int | None = None,
+                 pattern: str | None = None) -> DataFrame:
+    """Read a folder of parquet files of table ``name`` as a stream.
+
+    New files are picked up as they land; ``pattern`` selects the table's files
+    in a shared folder (for example ``posts.parquet`` or ``posts-*.parquet``);
+    ``max_files_per_trigger`` bounds a micro-batch so that a backlog delays
+    input instead of overloading a batch.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

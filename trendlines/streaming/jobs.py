@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlines import schemas
 from trendlines.operators import entities
 from trendlines.plans import feed as feed_sql
 from trendlines.plans import graphs as graphs_sql
@@ -22,6 +21,7 @@ from trendlines.plans import updates as updates_sql
 from trendlines.plans import users as users_sql
 from trendlines.plans.hashtags import CSV_FILE_NAMES
 from trendlines.session import run_dir, use_utc
+from trendlines.sources.tables import stream_table
 from trendlines.streaming import graph as sgraph
 from trendlines.streaming import ingest, ranker
 from trendlines.streaming.leaderboards import (
@@ -49,11 +49,7 @@ def stream_of(spark: SparkSession, folder: str, name: str,
     ``pattern`` selects the files of the table (default ``<name>.parquet``; for
     a landing folder of many files, e.g. ``<name>-*.parquet``).
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option(
-        "pathGlobFilter", pattern or f"{name}.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return stream_table(spark, folder, name, max_files_per_trigger, pattern or f"{name}.parquet")
 
 
 def _board_run(spark: SparkSession, folder: str, board: Board, name: str,
