@@ -43,8 +43,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only when neither is set, as in a local test session, a
-    fresh folder is created and registered as the checkpoint folder.
+    checkpoint folder). Only when neither is set and the session runs in local
+    mode, as in tests, a fresh local folder is created and registered; on a
+    cluster an unset folder is an error, since executors cannot share a
+    machine-local folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
