@@ -18,7 +18,7 @@ from trendlines import schemas
 from trendlines.operators import graph
 from trendlines.plans import feed as feed_plans
 from trendlines.plans import hashtags, updates, users
-from trendlines.sources.tables import read_table
+from trendlines.sources.tables import read_table, stream_table
 from trendlines.streaming import graph as sgraph
 from trendlines.streaming import ingest, ranker
 from trendlines.streaming.jobs import AUTHORS, HASHTAGS, LATENESS_S
@@ -60,8 +60,7 @@ def forget_last_commit(checkpoint):
 
 
 def stream(spark, landing, name):
-    return (spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", f"{name}-*.parquet").parquet(landing))
+    return stream_table(spark, landing, name, max_files_per_trigger=1, pattern=f"{name}-*.parquet")
 
 
 @pytest.fixture(scope="module")
