@@ -52,7 +52,10 @@ def late_posts(posts: DataFrame, lateness_s: int = 600, partitions: int | None =
     a running maximum within itself.
     """
     spark = posts.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least as many ranges as input splits, so each range stays the size of
+    # a split and its sort fits in a task however large the table grows.
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          posts.rdd.getNumPartitions())
     ranged = (posts.select("post_id", "created_at", "received_at")
               .repartitionByRange(n, "received_at")
               .withColumn("_part", F.spark_partition_id()))
