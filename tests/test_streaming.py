@@ -207,3 +207,25 @@ def test_report_blocks_are_written_once_across_a_close_and_restart(spark, scratc
     ledger = report_ledger(spark, out)
     assert ledger.count() == ledger.select("window_end").distinct().count()
     assert ledger.count() == users.user_ranking_report(spark, small).count()
+
+
+def test_leaderboards_from_landed_entities(spark, scratch, small):
+    """Entities landed once (with a replayed batch) feed the leaderboards exactly once."""
+    from trendlines.streaming.entities import entity_stream, of_kind, run_entity_landing
+    from trendlines.streaming.leaderboards import Board
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    table = f"{scratch}/entities"
+
+    def start(posts, last):
+        run_entity_landing(posts, table, f"{scratch}/checkpoint")
+
+    run_twice(spark, scratch, small, "posts", "received_at", start)
+    landed = spark.read.parquet(table)
+    assert landed.where("kind = 'author'").count() == read_table(spark, small, "posts").count()
+    board = Board("hashtag", of_kind("hashtag", "hashtag"), HASHTAGS.horizons, 5,
+                  horizon_col="window_minutes")
+    out = f"{scratch}/board"
+    run_leaderboard(entity_stream(spark, table, max_files_per_trigger=2), board, out,
+                    f"{scratch}/board-checkpoint", LATENESS_S, ts="ts")
+    got = labelled(current_rankings(spark, out, "hashtag"), board)
+    assert spark_rows(got) == spark_rows(hashtags.trending_hashtags(spark, small))
