@@ -120,7 +120,8 @@ def all_jobs():
     for module in (feed, graphs, hashtags, history, posts, updates, users, stream_jobs):
         for name, value in vars(module).items():
             code = getattr(value, "__code__", None)
-            if code and code.co_varnames[:2] == ("spark", "folder") and code.co_argcount == 2:
+            if (code and code.co_varnames[:2] == ("spark", "folder") and code.co_argcount == 2
+                    and value.__module__ == module.__name__):
                 jobs[name] = value
     return jobs
 
