@@ -13,8 +13,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. AQE re-plans shuffles at run time (coalescing
 # small partitions and splitting skewed ones); the session time zone fixes how
-# timestamps are formatted in reports and CSV files.
+# timestamps are formatted in reports and CSV files; streaming state lives in
+# RocksDB, off the JVM heap, since the edge state grows with the graph.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
