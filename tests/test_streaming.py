@@ -229,3 +229,18 @@ def test_leaderboards_from_landed_entities(spark, scratch, small):
                     f"{scratch}/board-checkpoint", LATENESS_S, ts="ts")
     got = labelled(current_rankings(spark, out, "hashtag"), board)
     assert spark_rows(got) == spark_rows(hashtags.trending_hashtags(spark, small))
+
+
+def test_keep_touched_same_rows_broadcast_or_shuffled(spark, monkeypatch):
+    from trendlines.streaming import batches
+
+    rows = spark.createDataFrame(
+        [(5, 1, "a"), (5, 1, "a"), (5, 2, "b"), (10, 1, "c"), (None, 1, "d"), (10, 3, "e")],
+        "horizon int, window_end int, obj string")
+    touched = spark.createDataFrame([(5, 1), (5, 1), (10, 3), (None, 1)],
+                                    "horizon int, window_end int")
+    on = ("horizon", "window_end")
+    wide = sorted(batches.keep_touched(rows, touched, on).collect())
+    monkeypatch.setattr(batches, "BROADCAST_WINDOWS", 0)
+    narrow = sorted(batches.keep_touched(rows, touched, on).collect())
+    assert wide == narrow == sorted([(5, 1, "a"), (5, 1, "a"), (10, 3, "e")])

@@ -48,3 +48,21 @@ def numbered(df: DataFrame) -> DataFrame:
     """Numeric batch ids; the closing batch (``batch_id=closing``) sorts last."""
     return df.withColumn(BATCH, F.coalesce(F.col(BATCH).try_cast("bigint"),
                                            F.lit(2 ** 62).cast("bigint")))
+
+
+# Most windows a micro-batch may touch for its window list to be broadcast.
+# A live stream touches a handful of windows per trigger; a replay of a long
+# backlog in one micro-batch can touch millions, and then the list is joined
+# by shuffle like any other table.
+BROADCAST_WINDOWS = 200_000
+
+
+def keep_touched(df: DataFrame, touched: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns name a window in ``touched``.
+
+    ``touched`` is counted first: it is broadcast only when it holds at most
+    ``BROADCAST_WINDOWS`` rows, otherwise both sides are shuffled on ``on``.
+    """
+    touched = touched.select(*on).distinct()
+    small = touched.count() <= BROADCAST_WINDOWS
+    return df.join(F.broadcast(touched) if small else touched, list(on), "left_semi")

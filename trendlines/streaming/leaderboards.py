@@ -38,7 +38,8 @@ from trendlines.functions.timefmt import MICROS, clock_time
 from trendlines.operators.counts import window_slots, windows_from_slots
 from trendlines.operators.rankings import latest_counts, report_block, top_n
 from trendlines.sources import csvfiles
-from trendlines.streaming.batches import BATCH, numbered, read_batches, write_batch
+from trendlines.streaming.batches import (BATCH, keep_touched, numbered, read_batches,
+                                          write_batch)
 from trendlines.streaming.clock import EVENT, assign_time
 
 BUCKET = "hour"
@@ -201,8 +202,8 @@ class LeaderboardSink:
                                       self.board.offsets(), slide)
                    .select("horizon", "window_end").distinct())
         windows = (windows_from_slots(newest, [key], self.board.offsets(), slide)
-                   .join(F.broadcast(touched), ["horizon", "window_end"], "left_semi")
                    .where(F.col("count") > 0))
+        windows = keep_touched(windows, touched, ("horizon", "window_end"))
         ranked = top_n(windows, self.board.n, ("horizon", "window_end"), key=key)
         write_batch(ranked.select("horizon", "window_end", F.col("rank").cast("int").alias("rank"),
                                   key, "count"), self.rankings, batch_id)

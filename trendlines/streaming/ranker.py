@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from trendlines.operators import rankings
 from trendlines.plans.updates import MAX_TOP_N, WINDOW, chain_top_n, invalid_updates, valid_updates
-from trendlines.streaming.batches import BATCH, numbered, read_batches, write_batch
+from trendlines.streaming.batches import (BATCH, keep_touched, numbered, read_batches,
+                                          write_batch)
 
 BUCKET = "hour"
 
@@ -51,8 +52,8 @@ class TotalRankerSink:
                 touched = newest.select(*WINDOW).distinct()
                 history = (numbered(read_batches(spark, f"{self.out}/updates", _UPDATE_SCHEMA,
                                                  [T.StructField(BUCKET, T.LongType())]))
-                           .where(F.col(BUCKET).isin(hours) & (F.col(BATCH) <= batch_id))
-                           .join(F.broadcast(touched), list(WINDOW), "left_semi"))
+                           .where(F.col(BUCKET).isin(hours) & (F.col(BATCH) <= batch_id)))
+                history = keep_touched(history, touched, WINDOW)
                 latest = rankings.latest_counts(history, "seq", WINDOW, "obj")
                 ranked = rankings.top_n_varying(rankings.prune_zero_counts(latest),
                                                 chain_top_n(), MAX_TOP_N, WINDOW)
