@@ -58,8 +58,13 @@ def post_entities(posts: DataFrame, ts: str = "created_at") -> DataFrame:
     value, target (the mentioned handle for links, else null). The text is
     tokenized once per row and one generator emits every entity of the row.
     """
+    # The token array is projected before the generator, which reads it three
+    # times: inside one generator expression each use would split the text again.
     # A null text has no tokens; an empty array keeps the author row.
-    tokens = F.coalesce(tx.split_tokens("text"), F.array().cast("array<string>"))
+    split = posts.select(
+        "post_id", F.col(ts).alias("ts"), "username",
+        F.coalesce(tx.split_tokens("text"), F.array().cast("array<string>")).alias("_tokens"))
+    tokens = F.col("_tokens")
     hashtags = F.transform(
         F.filter(tokens, lambda t: t.startswith(tx.HASHTAG_MARK)),
         lambda t: F.struct(F.lit("hashtag").alias("kind"), tx.hashtag_key(t).alias("value"),
@@ -76,6 +81,6 @@ def post_entities(posts: DataFrame, ts: str = "created_at") -> DataFrame:
     author = F.array(F.struct(F.lit("author").alias("kind"), F.col("username").alias("value"),
                               F.lit(None).cast("string").alias("target")))
     everything = F.concat(author, hashtags, mentions, links)
-    return (posts
-            .select("post_id", F.col(ts).alias("ts"), F.inline(everything))
+    return (split
+            .select("post_id", "ts", F.inline(everything))
             .select("kind", "post_id", "ts", "value", "target"))
