@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trendlines.functions.timefmt import clock_time
 from trendlines.operators import counts, coverage, entities, rankings
 from trendlines.plans.duck_sql import HASHTAG_KEY
-from trendlines.session import use_utc
+from trendlines.session import materialize, use_utc
 from trendlines.sources import csvfiles
 from trendlines.sources.tables import read_emit_ticks, read_posts
 
@@ -141,10 +141,13 @@ def peak_series_of(ranked: DataFrame, minutes: int = HISTORY_MINUTES,
                    n: int = PEAK_KEYS) -> DataFrame:
     """History rows of the N hashtags whose ranked count peaked highest.
 
-    Columns: window_end, hashtag, count, rank. The N keys form a table of at
-    most N rows, so broadcasting it is bounded.
+    Columns: window_end, hashtag, count, rank. The history is read twice (for
+    the peaks and for the series), so it is written once to the shared folder:
+    it holds one short ranking per window end, so its size follows the time
+    span, not the number of posts. The N keys form a table of at most N rows,
+    so broadcasting it is bounded.
     """
-    history = ranked.where(F.col("window_minutes") == minutes)
+    history = materialize(ranked.where(F.col("window_minutes") == minutes))
     peaks = history.groupBy("hashtag").agg(F.max("count").alias("peak"))
     top = peaks.orderBy(F.col("peak").desc(), F.col("hashtag").asc()).limit(n).select("hashtag")
     return (history.join(F.broadcast(top), "hashtag", "left_semi")
