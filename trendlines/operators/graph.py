@@ -6,8 +6,9 @@ mention, case-sensitive) give no edge. Vertices are the distinct endpoints.
 
 Every step is a shuffle keyed by a vertex or an edge, with partial aggregation
 before it, so a hub vertex that holds a third of all edges never gathers its
-rows in one task. Pruning and components need no join of the edge table with
-per-vertex tables.
+rows in one task. Pruning needs no join of the edge table with per-vertex
+tables; the component rounds join edges with one row per vertex, where a hub
+is split by adaptive skew-join handling.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlines.session import write_table
+
 
 def mention_edges(links: DataFrame, author: str = "username", mention: str = "mention") -> DataFrame:
     """Canonical undirected edges from (author, mention) links: src, dst."""
@@ -97,13 +100,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     The component is named by its smallest vertex in binary string order. It is
     found with the alternating large-star / small-star rounds of Kiveris et al.
     ("Connected Components in MapReduce and Beyond", 2014), which need
-    O(log^2 n) rounds. Each round's edges are checkpointed to the session's
-    checkpoint folder so that lineage stays short and a lost executor costs at
-    most one round.
+    O(log^2 n) rounds. Each round's edges are written as a parquet table in
+    the session's checkpoint folder so that lineage stays short and a lost
+    executor costs at most one round.
     """
     e = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    for i in range(max_rounds):
+        e = write_table(_small_star(_large_star(e)), f"components-round-{i}")
         if _is_star_forest(e):
             break
     else:

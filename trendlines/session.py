@@ -79,3 +79,16 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def write_table(df, name: str):
+    """Write ``df`` as a parquet table in a new folder under the shared folder.
+
+    Returns a DataFrame reading the table. Like a reliable checkpoint it cuts
+    the lineage, so a lost executor costs a re-read, not a recomputation; the
+    table is columnar and compressed, and ``df`` is computed once (an eager
+    checkpoint of a plan that is not cached computes its last stage twice).
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
