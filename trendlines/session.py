@@ -77,8 +77,7 @@ def materialize(df):
     Used where a result feeds several later steps, so its inputs are read and
     its work done once, and so lineage stays short when an executor is lost.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_table(df, "materialized")
 
 
 def write_table(df, name: str):
