@@ -211,3 +211,17 @@ def test_assign_time_modes(spark):
     import pytest
     with pytest.raises(ValueError):
         assign_time(df, "wall")
+
+
+def test_intermediate_tables_round_trip_under_the_checkpoint_folder(spark):
+    from trendlines.session import materialize, shared_dir, write_table
+
+    rows = [("a", 1, dt.datetime(2024, 1, 1, 0, 0, 1)), ("a", 1, dt.datetime(2024, 1, 1, 0, 0, 1)),
+            (None, None, None), ("é #x", -5, dt.datetime(1999, 12, 31, 23, 59, 59))]
+    df = spark.createDataFrame(rows, "k string, n long, ts timestamp")
+    for stored in (write_table(df, "round-trip"), materialize(df)):
+        assert sorted(stored.collect(), key=repr) == sorted(df.collect(), key=repr)
+        files = stored.inputFiles()
+        assert files and all(shared_dir(spark).split(":", 1)[-1] in f for f in files)
+    empty = write_table(df.where(F.lit(False)), "empty")
+    assert empty.collect() == [] and empty.columns == df.columns
