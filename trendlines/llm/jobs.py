@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlines.llm import byte_bpe, token_counts
+from trendlines.llm import byte_bpe, packing, simhash, token_counts, toxicity
 from trendlines.llm.texts import read, tokenizer_file
 
 
@@ -30,3 +30,29 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """Bytes and tokens of every text, and whether it exceeds a window of 2,048 tokens."""
     return token_counts.count_tokens(read(spark, folder, "documents"),
                                      tokenizer_file("word_bpe_49k.json", tokenizers), limit=2048)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every text and the smallest doc_id among its near copies."""
+    groups = simhash.near_copy_groups(read(spark, folder, "documents"), words=3, distance=3)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Place of every document's pieces in sequences of 2,048 tokens."""
+    return packing.pack_documents(read(spark, folder, "documents"),
+                                  tokenizer_file("byte_bpe_50k.json", tokenizers), capacity=2048, end_id=0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each text is toxic, from a model fitted on four fifths of the labels.
+
+    The other fifth, by a checksum of the id, is held out to measure the scores.
+    """
+    docs = read(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit(docs, read(spark, folder, "labels").where(~held_out))
+    scored = docs.select("doc_id", toxicity.toxicity(model, F.col("text")).alias("t"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("t.score").alias("score"),
+                         (F.col("t.score") >= 0.5).cast("int").alias("predicted"),
+                         F.size("t.passages").alias("n_passages"))
