@@ -7,10 +7,10 @@ document, piece or match with compact columns, such as digests of spans or ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlines.llm import byte_bpe, packing, simhash, token_counts, toxicity
+from trendlines.llm import byte_bpe, identifiers, licenses, packing, simhash, token_counts, toxicity
 from trendlines.llm.texts import read, tokenizer_file
 
 
@@ -56,3 +56,23 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("t.score").alias("score"),
                          (F.col("t.score") >= 0.5).cast("int").alias("predicted"),
                          F.size("t.passages").alias("n_passages"))
+
+
+def _listed(kinds: dict[str, str]) -> Column:
+    """Spans of several kinds as kind:start:end, in the order of the kinds, joined by commas."""
+    def named(kind: str, spans: str) -> Column:
+        return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+    return F.array_join(F.concat(*[named(*x) for x in kinds.items()]), ",")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers in every text, by kind, and the words that give them away."""
+    found = identifiers.scan(read(spark, folder, "documents"))
+    kinds = {k: k for k in identifiers.KINDS}
+    return found.select("doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in kinds], F.size("terms").cast("long").alias("n_term"),
+                        F.sha2(_listed(kinds), 256).alias("base_sha256"), _listed(kinds | {"term": "terms"}).alias("spans"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that every text names or grants."""
+    return licenses.scan(read(spark, folder, "documents"))
