@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlines.llm import byte_bpe, identifiers, licenses, packing, simhash, token_counts, toxicity
+from trendlines.llm import (byte_bpe, credentials, identifiers, licenses, minhash, packing, simhash,
+                            token_counts, toxicity, vector_search)
 from trendlines.llm.texts import read, tokenizer_file
 
 
@@ -76,3 +77,30 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licenses that every text names or grants."""
     return licenses.scan(read(spark, folder, "documents"))
+
+
+def found_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every text: well-known forms and literals assigned to sensitive names."""
+    found = credentials.scan(read(spark, folder, "documents"))
+    forms = [kind for kind, *_ in credentials.FORMS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *[of(kind) for kind in [*forms, "literal"]],
+                        F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(forms))), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all others."""
+    return vector_search.top_products(read(spark, folder, "embeddings"), "vec_id % 100 = 0", k=10, scale=1024)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprint of every text and of its mix with the next document."""
+    return (minhash.compare_with_next(read(spark, folder, "documents"))
+            .withColumnRenamed("edited", "edited_sha256"))

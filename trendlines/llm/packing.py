@@ -245,12 +245,13 @@ def place_pieces(pieces: DataFrame, capacity: int, order: list[str]) -> DataFram
                 .withColumn("_number", F.col("_start") + F.col("_row"))
                 .select(*pieces.columns, "_number"))
 
+    names = [*pieces.columns, "sequence_id", "offset"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             length, number = (batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("length", "_number"))
             sequence, offset = places.find(length, number)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)],
-                                             names=[*pieces.columns, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)], names=names)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     return numbered.mapInArrow(run, f"{fields}, sequence_id bigint, offset bigint")
