@@ -11,6 +11,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,8 @@ from trendlines.plans import hashtags, updates, users
 from trendlines.sources.tables import read_table, stream_table
 from trendlines.streaming import graph as sgraph
 from trendlines.streaming import ingest, ranker
-from trendlines.streaming.jobs import AUTHORS, HASHTAGS, LATENESS_S
+from trendlines.streaming import jobs as stream_jobs
+from trendlines.streaming.jobs import AUTHORS, HASHTAGS
 from trendlines.streaming.leaderboards import (
     csv_ledger, current_rankings, labelled, report_ledger, run_leaderboard)
 
@@ -83,7 +85,7 @@ def test_author_leaderboard_and_report(spark, scratch, small):
     out = f"{scratch}/tables"
 
     def start(posts, last):
-        run_leaderboard(posts, AUTHORS, out, f"{scratch}/checkpoint", LATENESS_S, close_at_end=last)
+        run_leaderboard(posts, AUTHORS, out, f"{scratch}/checkpoint", None, close_at_end=last)
 
     run_twice(spark, scratch, small, "posts", "received_at", start)
     got = labelled(current_rankings(spark, out, "username"), AUTHORS)
@@ -100,7 +102,7 @@ def test_trending_csv_sink(spark, scratch, small):
     out = f"{scratch}/tables"
 
     def start(posts, last):
-        run_leaderboard(posts, HASHTAGS, out, f"{scratch}/checkpoint", LATENESS_S, close_at_end=last)
+        run_leaderboard(posts, HASHTAGS, out, f"{scratch}/checkpoint", None, close_at_end=last)
 
     run_twice(spark, scratch, small, "posts", "received_at", start)
     got = labelled(current_rankings(spark, out, "hashtag"), HASHTAGS)
@@ -190,7 +192,7 @@ def test_bounded_lateness_drops_posts_behind_the_watermark(spark, scratch):
 
     bounded = tags(BOUNDED_LATENESS_S, "bounded")
     assert "LATE" not in bounded and {"ON", "TIME", "MOVES", "NEAR"} <= bounded
-    assert "LATE" in tags(LATENESS_S, "unbounded")
+    assert "LATE" in tags(None, "unbounded")
 
 
 def test_report_blocks_are_written_once_across_a_close_and_restart(spark, scratch, small):
@@ -200,10 +202,10 @@ def test_report_blocks_are_written_once_across_a_close_and_restart(spark, scratc
     landing = f"{scratch}/landing"
     publish(pairs, 2)
     run_leaderboard(stream(spark, landing, "posts"), AUTHORS, out, f"{scratch}/checkpoint",
-                    LATENESS_S, close_at_end=True)
+                    None, close_at_end=True)
     publish(pairs, PARTS, 2)
     run_leaderboard(stream(spark, landing, "posts"), AUTHORS, out, f"{scratch}/checkpoint",
-                    LATENESS_S, close_at_end=True)
+                    None, close_at_end=True)
     ledger = report_ledger(spark, out)
     assert ledger.count() == ledger.select("window_end").distinct().count()
     assert ledger.count() == users.user_ranking_report(spark, small).count()
@@ -226,21 +228,66 @@ def test_leaderboards_from_landed_entities(spark, scratch, small):
                   horizon_col="window_minutes")
     out = f"{scratch}/board"
     run_leaderboard(entity_stream(spark, table, max_files_per_trigger=2), board, out,
-                    f"{scratch}/board-checkpoint", LATENESS_S, ts="ts")
+                    f"{scratch}/board-checkpoint", ts="ts")
     got = labelled(current_rankings(spark, out, "hashtag"), board)
     assert spark_rows(got) == spark_rows(hashtags.trending_hashtags(spark, small))
 
 
-def test_keep_touched_same_rows_broadcast_or_shuffled(spark, monkeypatch):
-    from trendlines.streaming import batches
+def land_posts(spark, scratch, files):
+    """Land made-up posts, each (id, text, created, arrived) in seconds after ten o'clock, as files in order."""
+    import datetime as dt
+    start = dt.datetime(2024, 3, 9, 10, 0, tzinfo=dt.timezone.utc)
+    at = lambda s: start + dt.timedelta(seconds=s)
+    landing = f"{scratch}/landing"
+    os.makedirs(landing, exist_ok=True)
+    first = len(os.listdir(landing))
+    for i, rows in enumerate(files, first):
+        path = f"{scratch}/stage/{i}"
+        (spark.createDataFrame([(n, f"user{n}", f"user{n}", text, at(made), at(came), None) for n, text, made, came in rows], schemas.POSTS)
+         .coalesce(1).write.parquet(path))
+        src = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+        shutil.copy(f"{path}/{src}", f"{landing}/posts-{i}.parquet")
+        os.utime(f"{landing}/posts-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    return stream(spark, landing, "posts")
 
-    rows = spark.createDataFrame(
-        [(5, 1, "a"), (5, 1, "a"), (5, 2, "b"), (10, 1, "c"), (None, 1, "d"), (10, 3, "e")],
-        "horizon int, window_end int, obj string")
-    touched = spark.createDataFrame([(5, 1), (5, 1), (10, 3), (None, 1)],
-                                    "horizon int, window_end int")
-    on = ("horizon", "window_end")
-    wide = sorted(batches.keep_touched(rows, touched, on).collect())
-    monkeypatch.setattr(batches, "BROADCAST_WINDOWS", 0)
-    narrow = sorted(batches.keep_touched(rows, touched, on).collect())
-    assert wide == narrow == sorted([(5, 1, "a"), (5, 1, "a"), (10, 3, "e")])
+
+def test_a_post_of_last_week_counts(spark, scratch):
+    posts = land_posts(spark, scratch, [[(1, "#now", 0, 0)], [(2, "#later", 9 * 86_400, 9 * 86_400)], [(3, "#old", 1, 9 * 86_400 + 5)]])
+    run_leaderboard(posts, HASHTAGS, f"{scratch}/tables", f"{scratch}/checkpoint")
+    rows = current_rankings(spark, f"{scratch}/tables", "hashtag")
+    assert rows.where("hashtag = 'OLD'").count() == 5 + 10 + 20
+
+
+def test_posts_without_a_key_advance_time(spark, scratch):
+    posts = land_posts(spark, scratch, [[(1, "#first", 0, 0)], [(2, "no tag", 5_400, 5_400)], [(3, "#late", 300, 5_401), (4, "#near", 5_000, 5_402)]])
+    run_leaderboard(posts, HASHTAGS, f"{scratch}/tables", f"{scratch}/checkpoint", 600)
+    tags = {r["hashtag"] for r in current_rankings(spark, f"{scratch}/tables", "hashtag").collect()}
+    assert tags == {"FIRST", "NEAR"}
+
+
+def test_published_blocks_stay_across_close_and_resume(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    out, first = f"{scratch}/tables", [[(1, "a", 0, 0), (1, "a", 2, 2)], [(2, "b", 60, 60)]]
+    later = [[(3, "c", 600, 600), (2, "b", 62, 601)], [(4, "d", 4_000, 4_000)], [(5, "e", 4_001, 4_001)]]
+    run_leaderboard(land_posts(spark, scratch, first), AUTHORS, out, f"{scratch}/checkpoint", 600)
+    before = {r["window_end"] for r in report_ledger(spark, out).collect()}
+    run_leaderboard(land_posts(spark, scratch, later), AUTHORS, out, f"{scratch}/checkpoint", 600, close_at_end=False)
+    assert before <= {r["window_end"] for r in report_ledger(spark, out).collect()}
+    run_leaderboard(land_posts(spark, scratch, []), AUTHORS, out, f"{scratch}/checkpoint", 600)
+    os.makedirs(f"{scratch}/all")
+    spark.read.parquet(f"{scratch}/landing").write.parquet(f"{scratch}/all/posts.parquet")
+    assert spark_rows(report_ledger(spark, out)) == spark_rows(users.user_ranking_report(spark, f"{scratch}/all"))
+    text = "".join(r[0] + "\n" for r in spark.read.text(f"{out}/report/text", wholetext=True).collect())
+    assert text.count("----------- Rankings: ") == report_ledger(spark, out).count()
+
+
+@pytest.mark.parametrize("name, job", [("posts", "stream_mention_edges"), ("feed_lines", "stream_ingest_feed"),
+                                       ("rank_updates", "stream_total_rankings"), ("posts", "stream_trending_hashtags")])
+def test_tables_of_part_files_and_missing_tables(spark, scratch, small, name, job):
+    run = getattr(stream_jobs, job)
+    read_table(spark, small, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    assert spark_rows(run(spark, scratch, f"{scratch}/out")) == spark_rows(run(spark, small))
+    # The same folder continues: nothing is left to read and nothing changes.
+    assert run(spark, scratch, f"{scratch}/out").count() == run(spark, small).count() > 0
+    with pytest.raises(AnalysisException):
+        run(spark, f"{scratch}/nothing")

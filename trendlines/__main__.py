@@ -120,7 +120,7 @@ def all_jobs():
     for module in (feed, graphs, hashtags, history, posts, updates, users, stream_jobs):
         for name, value in vars(module).items():
             code = getattr(value, "__code__", None)
-            if (code and code.co_varnames[:2] == ("spark", "folder") and code.co_argcount == 2
+            if (code and code.co_varnames[:2] == ("spark", "folder") and code.co_argcount in (2, 3)
                     and value.__module__ == module.__name__):
                 jobs[name] = value
     return jobs
@@ -138,6 +138,9 @@ def main() -> None:
     writer = WRITERS.get(args.job)
     if writer:
         writer(spark, args.tables, args.out)
+    elif args.job.startswith("stream_"):
+        # The tables and the checkpoint stay in the output folder, so the next call continues.
+        jobs[args.job](spark, args.tables, f"{args.out}/stream").write.mode("overwrite").parquet(f"{args.out}/result")
     else:
         jobs[args.job](spark, args.tables).write.mode("overwrite").parquet(f"{args.out}/result")
     spark.stop()

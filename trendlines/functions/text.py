@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a text: every code point up to U+0020.
-STRIP_PATTERN = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+STRIPPED = "".join(map(chr, range(0x21)))
 # Characters that separate tokens: space, tab, newline, vertical tab, form feed, CR.
 SPLIT_PATTERN = r"[ \t\n\x0B\f\r]+"
 
@@ -35,7 +35,7 @@ def _col(c: str | Column) -> Column:
 
 def strip_text(text: str | Column) -> Column:
     """The text without leading and trailing characters up to U+0020."""
-    return F.regexp_replace(_col(text), STRIP_PATTERN, "")
+    return F.btrim(_col(text), F.lit(STRIPPED))
 
 
 def split_tokens(text: str | Column) -> Column:

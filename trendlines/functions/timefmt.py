@@ -20,9 +20,9 @@ BANNER_FORMAT = "yyyy/MM/dd HH:mm:ss"
 # 'Sat Mar 09 22:30:01 +0000 2024' is read from 'Mar 09 22:30:01 +0000 2024'.
 FEED_DATE_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 # A well-formed clock time: two digits each, hours 00-23, minutes and seconds 00-59.
-CLOCK_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_PATTERN = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # A status creation time: weekday, month, day, time, '+0000', year.
-FEED_DATE_PATTERN = r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"
+FEED_DATE_PATTERN = r"\A[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -28,8 +28,7 @@ def latest_deliveries(posts: DataFrame, key: str = "post_id") -> DataFrame:
     cols = [c for c in posts.columns if c != key]
     first = ["received_at", "retweet_count"]
     order = first + [c for c in cols if c not in first]
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]),
-                      F.struct(*[F.col(c) for c in order]))
+    winner = F.max(F.struct(*order))
     return (posts.groupBy(key).agg(winner.alias("_row"))
             .select(key, *[F.col(f"_row.{c}").alias(c) for c in cols]))
 

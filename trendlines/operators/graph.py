@@ -94,7 +94,7 @@ def _is_star_forest(e: DataFrame) -> bool:
     return many.unionByName(chained).isEmpty()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected component of every vertex: id, component, size.
 
     The component is named by its smallest vertex in binary string order. It is
@@ -105,14 +105,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     executor costs at most one round.
     """
     e = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    for i in range(max_rounds):
-        e = write_table(_small_star(_large_star(e)), f"components-round-{i}")
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    vertices = incidences(edges).select("id").distinct()
-    labelled = (vertices.join(e, vertices["id"] == e["u"], "left")
-                .select("id", F.coalesce(F.col("v"), F.col("id")).alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labelled.join(sizes, "component").select("id", "component", "size")
+    done = False
+    while not done:
+        e = write_table(_small_star(_large_star(e)), "components-round")
+        done = _is_star_forest(e)
+    # Each vertex now points to its component's smallest one, which has no row of its own.
+    sizes = e.groupBy(F.col("v").alias("component")).agg((F.count(F.lit(1)) + 1).alias("size"))
+    members = e.select(F.col("u").alias("id"), F.col("v").alias("component")).join(sizes, "component")
+    roots = sizes.select(F.col("component").alias("id"), "component", "size")
+    return members.select("id", "component", "size").unionByName(roots)

@@ -85,15 +85,17 @@ def write_ranking_csv(rows: DataFrame, path: str, window_minutes: int | None = N
 
 
 def write_partitioned_ranking_csv(rows: DataFrame, path: str, by: list[str],
-                                  mode: str = "overwrite") -> None:
+                                  mode: str = "overwrite", only_touched: bool = False) -> None:
     """Write one CSV file per value of ``by`` (a folder per value), rows in given order.
 
     All rows of one value go to one task, so each folder holds a single file in
     the order of ``sortWithinPartitions``; rows must carry an ``_order`` column.
+    With ``only_touched`` the folders of other values stay as they are.
     """
     (rows.repartition(*by).sortWithinPartitions(*by, "_order")
      .select(*by, *HEADER)
-     .write.mode(mode).partitionBy(*by).options(**_WRITE_OPTIONS).csv(path))
+     .write.mode(mode).partitionBy(*by).options(**_WRITE_OPTIONS)
+     .option("partitionOverwriteMode", "dynamic" if only_touched else "static").csv(path))
 
 
 def read_ranking_csv(spark: SparkSession, path: str, extra: list | None = None) -> DataFrame:

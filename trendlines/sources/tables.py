@@ -39,14 +39,20 @@ def read_emit_ticks(spark: SparkSession, folder: str) -> DataFrame:
 def stream_table(spark: SparkSession, path: str, name: str,
                  max_files_per_trigger: int | None = None,
                  pattern: str | None = None) -> DataFrame:
-    """Read a folder of parquet files of table ``name`` as a stream.
+    """Read table ``name`` in a folder of tables as a stream.
 
-    New files are picked up as they land; ``pattern`` selects the table's files
-    in a shared folder (for example ``posts.parquet`` or ``posts-*.parquet``);
-    ``max_files_per_trigger`` bounds a micro-batch so that a backlog delays
-    input instead of overloading a batch.
+    The table is ``<name>.parquet``, a file or a folder of part files, and must
+    exist. With a ``pattern`` such as ``posts-*.parquet`` the folder itself is
+    where files of the table land, and new ones are picked up.
+    ``max_files_per_trigger`` bounds a micro-batch so that a backlog delays input
+    instead of overloading a batch.
     """
     reader = spark.readStream.schema(schemas.TABLES[name])
+    if not pattern:
+        path = table_path(path, name)
+        read_table(spark, path.rpartition("/")[0], name)  # an error if there is no such table
+        # Spark streams a single file only if its path is a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:

@@ -1,10 +1,10 @@
 """Idempotent micro-batch outputs.
 
-A ``foreachBatch`` sink writes micro-batch N into its own folder
-``<table>/batch_id=N`` in overwrite mode. A micro-batch that is replayed after a
-restart (same input, same state) rewrites the same folder with the same rows,
-so nothing is lost or doubled. Readers see the table as the union of the batch
-folders, with ``batch_id`` as a column.
+A ``foreachBatch`` sink writes micro-batch N into folders of its own in overwrite
+mode: ``<table>/batch_id=N``, or ``<table>/hour=H/batch_id=N`` where readers look
+for certain hours only. A micro-batch that is replayed after a restart (same
+input) rewrites the same folders with the same rows, so nothing is lost or
+doubled. Readers see the table as the union of the folders.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+HOUR = "hour"
 
 
 def batch_path(table: str, batch_id: int | str) -> str:
@@ -32,37 +33,48 @@ def write_batch(df: DataFrame, table: str, batch_id: int | str,
     writer.parquet(batch_path(table, batch_id))
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType,
-                 partition_cols: Sequence[T.StructField] = ()) -> DataFrame:
-    """All batch folders of a table with a ``batch_id`` column (empty if none yet)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.StringType())]
-                        + list(partition_cols))
-    try:
-        df = spark.read.schema(full).parquet(table)
-    except AnalysisException:
-        df = spark.createDataFrame([], full)
-    return df
+def write_hours(df: DataFrame, hour: Column, table: str, batch_id: int | None = None) -> None:
+    """Write rows into the folders of their hours, replacing only those.
 
+    With ``batch_id`` an hour holds one folder for each micro-batch, and only
+    this one's are replaced.
+    """
+    by = [HOUR]
+    df = df.withColumn(HOUR, hour)
+    if batch_id is not None:
+        by, df = [HOUR, BATCH], df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+    (df.hint("rebalance", HOUR).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(table))
 
-def numbered(df: DataFrame) -> DataFrame:
-    """Numeric batch ids; the closing batch (``batch_id=closing``) sorts last."""
-    return df.withColumn(BATCH, F.coalesce(F.col(BATCH).try_cast("bigint"),
-                                           F.lit(2 ** 62).cast("bigint")))
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType,
+                    base: str | None = None) -> DataFrame:
+    """A stored table, or an empty one if nothing was written there yet.
 
-# Most windows a micro-batch may touch for its window list to be broadcast.
-# A live stream touches a handful of windows per trigger; a replay of a long
-# backlog in one micro-batch can touch millions, and then the list is joined
-# by shuffle like any other table.
-BROADCAST_WINDOWS = 200_000
+    Any other error, such as a schema that does not fit, is raised.
+    """
+    reader = spark.read.schema(schema)
+    if base:
+        reader = reader.option("basePath", base)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def keep_touched(df: DataFrame, touched: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``on`` columns name a window in ``touched``.
+def read_hours(spark: SparkSession, table: str, hours: Sequence[int] | None,
+               schema: T.StructType) -> DataFrame:
+    """Rows of the given hours (of all, for None) with their ``batch_id``.
 
-    ``touched`` is counted first: it is broadcast only when it holds at most
-    ``BROADCAST_WINDOWS`` rows, otherwise both sides are shuffled on ``on``.
+    Only the folders of these hours are listed, however many others there are.
     """
-    touched = touched.select(*on).distinct()
-    small = touched.count() <= BROADCAST_WINDOWS
-    return df.join(F.broadcast(touched) if small else touched, list(on), "left_semi")
+    full = T.StructType([*schema.fields, T.StructField(HOUR, T.LongType()), T.StructField(BATCH, T.LongType())])
+    path = table if hours is None else f"{table}/{HOUR}={{{','.join(map(str, hours))}}}"
+    return read_if_present(spark, path, full, base=table if hours is not None else None).drop(HOUR)
+
+
+def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All batch folders of a table with a ``batch_id`` column (empty if none yet)."""
+    return read_if_present(spark, table, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))

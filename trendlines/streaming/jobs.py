@@ -2,10 +2,10 @@
 
 Each job reads its table as a stream (new files in the folder are picked up as
 they land), runs until the input present at start is processed, and returns the
-table it maintains. Outputs and checkpoints go to a new folder under the
-session's shared checkpoint folder. ``LATENESS_S`` bounds how late a post may
-arrive, in event time, and still count; it must be at least the largest delay
-in the input for every row to count.
+table it maintains. Outputs and checkpoints go to the folder ``out``; a job that is
+given the folder of an earlier run continues it. Without one a new folder under
+the session's shared checkpoint folder is used. Posts count however late they
+come, except where a job bounds the lateness.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from trendlines.streaming.leaderboards import (
     run_leaderboard,
 )
 
-# Allowed lateness of the jobs that must count every row: one week.
-LATENESS_S = 7 * 24 * 3600
 # Allowed lateness of the bounded job: posts more than ten minutes late are dropped.
 BOUNDED_LATENESS_S = 600
 
@@ -44,64 +42,60 @@ HASHTAGS_5 = Board("hashtag", entities.extract_hashtags, (Horizon(5, 300, 60),),
 
 def stream_of(spark: SparkSession, folder: str, name: str,
               max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
-    """Table ``name`` of a folder of landed files, read as a stream.
+    """Table ``name`` of a folder, read as a stream (see ``stream_table``)."""
+    return stream_table(spark, folder, name, max_files_per_trigger, pattern)
 
-    ``pattern`` selects the files of the table (default ``<name>.parquet``; for
-    a landing folder of many files, e.g. ``<name>-*.parquet``).
-    """
-    return stream_table(spark, folder, name, max_files_per_trigger, pattern or f"{name}.parquet")
 
-
-def _board_run(spark: SparkSession, folder: str, board: Board, name: str,
-               lateness_s: int = LATENESS_S) -> str:
+def _board_run(spark: SparkSession, folder: str, board: Board, name: str, out: str | None,
+               lateness_s: int | None = None) -> str:
     use_utc(spark)
-    base = run_dir(spark, name)
+    base = out or run_dir(spark, name)
     run_leaderboard(stream_of(spark, folder, "posts"), board, f"{base}/tables",
                     f"{base}/checkpoint", lateness_s)
     return f"{base}/tables"
 
 
-def stream_most_active_users(spark: SparkSession, folder: str) -> DataFrame:
+def stream_most_active_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Top 10 authors per 9-second window, maintained over a post stream."""
-    out = _board_run(spark, folder, AUTHORS, "stream-most-active-users")
+    out = _board_run(spark, folder, AUTHORS, "stream-most-active-users", out)
     return labelled(current_rankings(spark, out, "username"), AUTHORS)
 
 
-def stream_most_mentioned_users(spark: SparkSession, folder: str) -> DataFrame:
+def stream_most_mentioned_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Top 10 mentioned handles per 9-second window, maintained over a post stream."""
-    out = _board_run(spark, folder, MENTIONS, "stream-most-mentioned-users")
+    out = _board_run(spark, folder, MENTIONS, "stream-most-mentioned-users", out)
     return labelled(current_rankings(spark, out, "mention"), MENTIONS)
 
 
-def stream_trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trending_hashtags(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Top 5 hashtags at 5, 10 and 20 minutes, maintained over a post stream."""
-    out = _board_run(spark, folder, HASHTAGS, "stream-trending-hashtags")
+    out = _board_run(spark, folder, HASHTAGS, "stream-trending-hashtags", out)
     return labelled(current_rankings(spark, out, "hashtag"), HASHTAGS)
 
 
-def stream_trending_hashtags_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trending_hashtags_watermarked(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Trending hashtags where posts more than ten minutes late are not counted."""
-    out = _board_run(spark, folder, HASHTAGS, "stream-trending-hashtags-bounded",
+    out = _board_run(spark, folder, HASHTAGS, "stream-trending-hashtags-bounded", out,
                      BOUNDED_LATENESS_S)
     return labelled(current_rankings(spark, out, "hashtag"), HASHTAGS)
 
 
-def stream_rolling_counts_with_expiry(spark: SparkSession, folder: str) -> DataFrame:
+def stream_rolling_counts_with_expiry(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rolling 5-minute hashtag counts with one zero row when a tag leaves the window."""
-    out = _board_run(spark, folder, HASHTAGS_5, "stream-rolling-counts-with-expiry")
+    out = _board_run(spark, folder, HASHTAGS_5, "stream-rolling-counts-with-expiry", out)
     counts = current_counts(spark, out, HASHTAGS_5, with_expiry=True)
     return counts.select("window_end", "hashtag", "count")
 
 
-def stream_user_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_ranking_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The most-active-authors text report, each window's block written once."""
-    out = _board_run(spark, folder, AUTHORS, "stream-user-ranking-report")
+    out = _board_run(spark, folder, AUTHORS, "stream-user-ranking-report", out)
     return report_ledger(spark, out)
 
 
-def stream_hashtag_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hashtag_csv_sink(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The trending-hashtag CSV part files, each window's lines written once."""
-    out = _board_run(spark, folder, HASHTAGS, "stream-hashtag-csv-sink")
+    out = _board_run(spark, folder, HASHTAGS, "stream-hashtag-csv-sink", out)
     parts = [csv_ledger(spark, out, name).select(F.lit(name).alias("file_name"), "window_end",
                                                  "rank", "line")
              for name in CSV_FILE_NAMES.values()]
@@ -111,34 +105,34 @@ def stream_hashtag_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
-def stream_ingest_feed(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_feed(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Feed lines parsed continuously into the post table."""
     use_utc(spark)
-    base = run_dir(spark, "stream-ingest-feed")
+    base = out or run_dir(spark, "stream-ingest-feed")
     ingest.run_ingest(stream_of(spark, folder, "feed_lines"), f"{base}/tables",
                       f"{base}/checkpoint")
     return ingest.ingested_posts(spark, f"{base}/tables")
 
 
-def stream_mention_edges(spark: SparkSession, folder: str) -> DataFrame:
+def stream_mention_edges(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The mention graph grown from a post stream, each edge with its first arrival."""
-    base = run_dir(spark, "stream-mention-edges")
+    base = out or run_dir(spark, "stream-mention-edges")
     sgraph.run_edge_stream(stream_of(spark, folder, "posts"), f"{base}/tables",
                            f"{base}/checkpoint")
     return sgraph.stored_edges(spark, f"{base}/tables")
 
 
-def stream_community_graph(spark: SparkSession, folder: str) -> DataFrame:
+def stream_community_graph(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The pruned mention graph recomputed from the streamed edge table."""
-    base = run_dir(spark, "stream-community-graph")
+    base = out or run_dir(spark, "stream-community-graph")
     sgraph.run_edge_stream(stream_of(spark, folder, "posts"), f"{base}/tables",
                            f"{base}/checkpoint")
     return sgraph.community_view(spark, f"{base}/tables")
 
 
-def stream_total_rankings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_total_rankings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The total rankings maintained while counter updates stream in."""
-    base = run_dir(spark, "stream-total-rankings")
+    base = out or run_dir(spark, "stream-total-rankings")
     ranker.run_total_ranker(stream_of(spark, folder, "rank_updates"), f"{base}/tables",
                             f"{base}/checkpoint")
     return ranker.current_total_rankings(spark, f"{base}/tables")

@@ -1,27 +1,24 @@
 """Continuously maintained sliding-window counts and top-N leaderboards.
 
-The streaming query keeps one count per (slot, key) as Spark state, where a
-slot is one slide of time (a tumbling window on the creation time), in update
-output mode with an event-time watermark. All window lengths of a board share
-the slide, so one state serves every horizon and each post is read and
-tokenized once. Every micro-batch, the slot counts that changed are handed to a
-``foreachBatch`` ranker, which
-
-1. records the newest event time seen; the watermark of a micro-batch is the
-   newest event time of the earlier ones minus the allowed lateness,
-2. drops updates of slots the watermark had closed (so a post that arrives too
-   late never counts, even where Spark would aggregate it again),
-3. appends the slot counts to a table partitioned by hour (one folder per
-   micro-batch, replaced on replay),
-4. re-ranks every window the micro-batch touched, summing the newest count of
-   each slot over the window from the hours it spans, and appends those
-   windows' full rankings to a ranking table, and
-5. writes each window's final ranking to the report and CSV sinks once the
-   watermark has passed its end.
-
-The current leaderboard is the newest ranking of each window. Every output is
-idempotent per micro-batch, so a restart from the checkpoint at any point gives
-the same tables; state of slots behind the watermark is released.
+Every micro-batch is counted like a batch: its posts give one count per (slot,
+key), where a slot is one slide of time, and these partial counts are stored
+under the micro-batch's id. A window's total is the sum of the partial counts of
+its slots, so a post counts however late it arrives, a replayed micro-batch
+replaces its own counts, and nothing is held in memory between micro-batches. All
+window lengths of a board share the slide, so each post is read and split once.
+
+After storing its counts, a micro-batch ranks the windows it touched again and
+stores their rankings; the newest ranking of a window is the current one. The
+tables are partitioned by hour, and only the hours near the touched windows are
+read, so the work does not grow with the age of the stream.
+
+A board can bound the lateness instead: posts created earlier than the newest
+creation time of all earlier micro-batches less the bound are then left out.
+
+The report and CSV files hold each window once. They are published by the hour,
+when the bound has passed a window's end or when the stream is closed at the end
+of its input, and an hour is replaced as a whole, so its earlier windows stay and
+have their final counts.
 """
 
 from __future__ import annotations
@@ -30,19 +27,18 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlines.functions.timefmt import MICROS, clock_time
-from trendlines.operators.counts import window_slots, windows_from_slots
-from trendlines.operators.rankings import latest_counts, report_block, top_n
+from trendlines.operators.counts import slot_counts, window_slots, windows_from_slots
+from trendlines.operators.rankings import report_block, top_n
 from trendlines.sources import csvfiles
-from trendlines.streaming.batches import (BATCH, keep_touched, numbered, read_batches,
-                                          write_batch)
+from trendlines.streaming.batches import (BATCH, batch_path, read_hours, read_if_present, write_batch,
+                                          write_hours)
 from trendlines.streaming.clock import EVENT, assign_time
 
-BUCKET = "hour"
 HOUR_US = 3600 * MICROS
 
 
@@ -109,20 +105,16 @@ def _ranking_schema(key: str) -> T.StructType:
                          T.StructField("count", T.LongType())])
 
 
-_PROGRESS_SCHEMA = T.StructType([T.StructField("newest", T.TimestampType())])
-_BUCKET_FIELD = T.StructField(BUCKET, T.LongType())
+_TIME_SCHEMA = T.StructType([T.StructField("newest_us", T.LongType())])
+_REPORT_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType()),
+                               T.StructField("report", T.StringType())])
+_LINE_SCHEMA = T.StructType([T.StructField("window_end", T.TimestampType()),
+                             T.StructField("rank", T.IntegerType()),
+                             T.StructField("line", T.StringType())])
 
 
-def slot_updates(events: DataFrame, key: str, slide_s: int, ts: str = "ts") -> DataFrame:
-    """Streaming count and newest event time per (slot, key).
-
-    ``events`` must carry an event-time watermark on ``ts``. Columns: slot_us
-    (slot start in epoch microseconds), key, count, newest.
-    """
-    slot = F.window(F.col(ts), f"{slide_s} seconds")
-    return (events.groupBy(slot.alias("slot"), F.col(key))
-            .agg(F.count(F.lit(1)).alias("count"), F.max(ts).alias("newest"))
-            .select(F.unix_micros(F.col("slot.start")).alias("slot_us"), key, "count", "newest"))
+def hour_of(us: Column) -> Column:
+    return F.floor(us / HOUR_US).cast("bigint")
 
 
 def stream_rolling_counts(events: DataFrame, key: str, window_s: int = 300, slide_s: int = 60,
@@ -131,8 +123,8 @@ def stream_rolling_counts(events: DataFrame, key: str, window_s: int = 300, slid
 
     Columns: window_end, key, count. In update mode every micro-batch emits
     the windows whose counts changed; state of windows behind the watermark is
-    released. For rankings over several horizons, ``run_leaderboard`` keeps one
-    slot-count state instead.
+    released, and so are posts that come later than it. ``run_leaderboard``
+    counts every post and ranks several horizons.
     """
     length = window_slots(window_s, slide_s) * slide_s
     w = F.window(F.col(ts), f"{length} seconds", f"{slide_s} seconds")
@@ -142,194 +134,165 @@ def stream_rolling_counts(events: DataFrame, key: str, window_s: int = 300, slid
 
 
 class LeaderboardSink:
-    """The ``foreachBatch`` ranker of a leaderboard stream writing under ``out``."""
+    """The ``foreachBatch`` ranker of a leaderboard stream writing under ``out``.
 
-    def __init__(self, out: str, board: Board, lateness_s: int):
+    ``lateness_s`` bounds how late a post may come and still count; without it
+    every post counts.
+    """
+
+    def __init__(self, out: str, board: Board, lateness_s: int | None = None,
+                 ts: str = "created_at"):
         self.out = out.rstrip("/")
         self.board = board
-        self.lateness_us = lateness_s * MICROS
+        self.lateness_us = None if lateness_s is None else lateness_s * MICROS
+        self.ts = ts
 
     @property
-    def slots(self) -> str:
-        return f"{self.out}/slots"
-
-    @property
-    def rankings(self) -> str:
-        return f"{self.out}/rankings"
-
-    @property
-    def progress(self) -> str:
-        return f"{self.out}/progress"
-
-    def _watermark(self, spark: SparkSession, upto: int | None) -> int | None:
-        # Newest event time of the micro-batches up to ``upto`` (exclusive),
-        # minus the lateness, in epoch microseconds. One value, read back.
-        progress = numbered(read_batches(spark, self.progress, _PROGRESS_SCHEMA))
-        if upto is not None:
-            progress = progress.where(F.col(BATCH) < upto)
-        newest = progress.agg(F.max(F.unix_micros("newest"))).first()[0]
-        return None if newest is None else newest - self.lateness_us
-
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        key, slide_us = self.board.key, self.board.slide_s * MICROS
-        write_batch(updates.agg(F.max("newest").alias("newest")), self.progress, batch_id)
-        before = self._watermark(spark, batch_id)
-        if before is not None:
-            updates = updates.where(F.col("slot_us") + F.lit(slide_us) > F.lit(before))
-        updates = (updates.select("slot_us", key, "count")
-                   .withColumn(BUCKET, F.floor(F.col("slot_us") / HOUR_US).cast("bigint"))
+    def publishes(self) -> bool:
+        return bool(self.board.report or self.board.csv_files)
+
+    def __call__(self, posts: DataFrame, batch_id: int) -> None:
+        spark = posts.sparkSession
+        before = after = None
+        if self.lateness_us is not None:
+            before, after = self._advance(posts, batch_id)
+            if before is not None:
+                posts = posts.where(F.unix_micros(self.ts) >= before)
+        key = self.board.key
+        counted = (slot_counts(self.board.extract(posts), key, slot_s=self.board.slide_s)
+                   .select(F.unix_micros("slot_start").alias("slot_us"), key, "count")
                    .persist())
         try:
-            write_batch(updates, self.slots, batch_id, [BUCKET])
-            hours = sorted(r[0] for r in updates.select(BUCKET).distinct().collect())
+            hours = sorted(r[0] for r in counted.select(hour_of(F.col("slot_us"))).distinct().collect())
             if hours:
-                self._rerank(spark, updates, hours, batch_id)
-            self._emit_final(spark, before, self._watermark(spark, batch_id + 1), batch_id)
+                write_hours(counted, hour_of(F.col("slot_us")), f"{self.out}/slots", batch_id)
+                self._rerank(spark, counted.select("slot_us").distinct(), hours, batch_id)
         finally:
-            updates.unpersist()
-
-    def _rerank(self, spark: SparkSession, updates: DataFrame, hours: list[int],
+            counted.unpersist()
+        if self.publishes and after is not None and (before is None or after > before):
+            self._publish(spark, before, after)
+
+    def _advance(self, posts: DataFrame, batch_id: int) -> tuple[int | None, int | None]:
+        # The marks before and after this micro-batch. Each one stores the newest creation time
+        # so far, taken from all its posts, so only its predecessor is read.
+        spark = posts.sparkSession
+        table = f"{self.out}/progress"
+        earlier = read_if_present(spark, batch_path(table, batch_id - 1), _TIME_SCHEMA).first() if batch_id else None
+        own = posts.agg(F.max(F.unix_micros(self.ts))).first()[0]
+        marks = [earlier and earlier[0], own]
+        newest = max((m for m in marks if m is not None), default=None)
+        write_batch(spark.createDataFrame([(newest,)], _TIME_SCHEMA), table, batch_id)
+        return tuple(None if m is None else m - self.lateness_us for m in (marks[0], newest))
+
+    def _rerank(self, spark: SparkSession, touched_slots: DataFrame, hours: list[int],
                 batch_id: int) -> None:
         key, slide = self.board.key, self.board.slide_s
         reach = math.ceil(self.board.longest_s / 3600)
         needed = sorted({h + d for h in hours for d in range(-reach, reach + 1)})
-        history = (numbered(read_batches(spark, self.slots, _slot_schema(key), [_BUCKET_FIELD]))
-                   .where(F.col(BUCKET).isin(needed) & (F.col(BATCH) <= batch_id)))
-        newest = latest_counts(history, BATCH, ("slot_us",), key).select("slot_us", key, "count")
-        touched_slots = updates.select("slot_us").distinct().withColumn("count", F.lit(1))
-        touched = (windows_from_slots(touched_slots.withColumn(key, F.lit("")), [key],
-                                      self.board.offsets(), slide)
-                   .select("horizon", "window_end").distinct())
-        windows = (windows_from_slots(newest, [key], self.board.offsets(), slide)
-                   .where(F.col("count") > 0))
-        windows = keep_touched(windows, touched, ("horizon", "window_end"))
+        # Counts of later micro-batches are there when an earlier one is replayed.
+        history = read_hours(spark, f"{self.out}/slots", needed, _slot_schema(key)).where(F.col(BATCH) <= batch_id)
+        touched = (windows_from_slots(touched_slots.select("slot_us", F.lit("").alias(key), F.lit(1).alias("count")),
+                                      [key], self.board.offsets(), slide)
+                   .select("horizon", "window_end"))
+        windows = (windows_from_slots(history, [key], self.board.offsets(), slide)
+                   .join(touched, ["horizon", "window_end"], "left_semi"))
         ranked = top_n(windows, self.board.n, ("horizon", "window_end"), key=key)
-        write_batch(ranked.select("horizon", "window_end", F.col("rank").cast("int").alias("rank"),
-                                  key, "count"), self.rankings, batch_id)
-
-    def _emit_final(self, spark: SparkSession, lo: int | None, hi: int | None, batch_id) -> None:
-        # Windows with lo < window_end <= hi are final in this micro-batch.
-        if not (self.board.report or self.board.csv_files) or hi is None:
-            return
-        if lo is not None and hi <= lo:
-            return
-        rows = current_rankings(spark, self.out, self.board.key)
-        end = F.unix_micros("window_end")
-        inside = end <= F.lit(hi)
-        if lo is not None:
-            inside = inside & (end > F.lit(lo))
-        self._write_final(rows.where(inside), batch_id)
+        rows = ranked.select("horizon", "window_end", F.col("rank").cast("int").alias("rank"), key, "count")
+        write_hours(rows, hour_of(F.unix_micros("window_end")), f"{self.out}/rankings", batch_id)
 
     def close(self, spark: SparkSession) -> None:
-        """At the end of input, write the final rankings of the windows still open."""
-        if not (self.board.report or self.board.csv_files):
-            return
-        lo = self._watermark(spark, None)
-        rows = current_rankings(spark, self.out, self.board.key)
-        if lo is not None:
-            rows = rows.where(F.unix_micros("window_end") > F.lit(lo))
-        self._write_final(rows, "closing")
-
-    def _write_final(self, final: DataFrame, batch_id) -> None:
-        # A window already written by another micro-batch (or by an earlier
-        # close) is not written again; a replay rewrites its own folder.
-        spark = final.sparkSession
+        """At the end of input, publish every window; a later run may continue and close again."""
+        if self.publishes:
+            rows = current_rankings(spark, self.out, self.board.key)
+            newest = rows.agg(F.max(F.unix_micros("window_end"))).first()[0]
+            if newest is not None:
+                write_batch(spark.createDataFrame([(newest,)], _TIME_SCHEMA), f"{self.out}/closed", 0)
+                self._write(rows)
+
+    def _publish(self, spark: SparkSession, before: int | None, after: int) -> None:
+        # Windows that ended between the marks are final now. Their hours are written anew with all
+        # windows that are final or were published when the stream was closed earlier.
+        closed = read_if_present(spark, batch_path(f"{self.out}/closed", 0), _TIME_SCHEMA).first()
+        end = F.unix_micros("window_end")
+        rows = current_rankings(spark, self.out, self.board.key).where(end <= max(after, closed[0] if closed else after))
+        if before is not None:
+            rows = rows.where(hour_of(end) >= before // HOUR_US)
+        self._write(rows.where(hour_of(end) <= after // HOUR_US))
+
+    def _write(self, final: DataFrame) -> None:
         final = final.persist()
         try:
             if self.board.report:
-                done = (report_ledger(spark, self.out, keep_batch=True)
-                        .where(F.col(BATCH) != F.lit(str(batch_id))).select("window_end"))
-                write_report_batch(final.join(done, "window_end", "left_anti"),
-                                   f"{self.out}/report", batch_id, self.board.key)
+                write_report_hours(final, f"{self.out}/report", self.board.key)
             for label, name in self.board.csv_files.items():
-                done = (csv_ledger(spark, self.out, name, keep_batch=True)
-                        .where(F.col(BATCH) != F.lit(str(batch_id))).select("window_end"))
-                rows = final.where(F.col("horizon") == label).join(done, "window_end", "left_anti")
-                write_csv_batch(rows, f"{self.out}/csv/{name}", batch_id, self.board.key)
+                write_csv_hours(final.where(F.col("horizon") == label), f"{self.out}/csv/{name}", self.board.key)
         finally:
             final.unpersist()
 
 
-def write_report_batch(final: DataFrame, folder: str, batch_id, key: str) -> None:
-    """Text blocks of final rankings, plus a ledger of (window_end, report)."""
+def write_report_hours(final: DataFrame, folder: str, key: str) -> None:
+    """Text blocks of final rankings by hour, and a table of (window_end, report) beside them."""
     packed = final.groupBy("window_end").agg(
         F.array_sort(F.collect_list(F.struct("rank", key, "count"))).alias("_e"))
+    hour = hour_of(F.unix_micros("window_end"))
     blocks = packed.select("window_end", report_block(F.col("window_end"), F.col("_e"), key,
-                                                      "count").alias("report"))
-    blocks = blocks.persist()
+                                                      "count").alias("report")).persist()
     try:
-        write_batch(blocks, f"{folder}/ledger", batch_id)
+        write_hours(blocks, hour, f"{folder}/ledger")
         # Each block ends with a blank line; the writer adds the last newline.
         body = F.expr("substring(report, 1, length(report) - 1)")
-        (blocks.orderBy("window_end").select(body.alias("value"))
-         .write.mode("overwrite").text(f"{folder}/text/{BATCH}={batch_id}"))
+        (blocks.withColumn("hour", hour).repartition("hour").sortWithinPartitions("hour", "window_end")
+         .select(body.alias("value"), "hour").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("hour").text(f"{folder}/text"))
     finally:
         blocks.unpersist()
 
 
-def write_csv_batch(final: DataFrame, folder: str, batch_id, key: str) -> None:
-    """CSV lines of final rankings (header per part file), plus a ledger of lines."""
-    line = csvfiles.csv_line(clock_time("window_end"), F.col(key), F.col("count"),
-                             F.col("minutes"))
-    rows = final.withColumn("minutes", F.col("horizon")).persist()
-    try:
-        write_batch(rows.select("window_end", "rank", line.alias("line")),
-                    f"{folder}/ledger", batch_id)
-        csv_rows = (rows.orderBy("window_end", "rank")
-                    .select(clock_time("window_end").alias("Timestamp"),
-                            F.col(key).alias("Object"), F.col("count").alias("Count"),
-                            F.col("minutes").alias("Window Length")))
-        csvfiles.write_ranking_csv(csv_rows, f"{folder}/files/{BATCH}={batch_id}")
-    finally:
-        rows.unpersist()
+def write_csv_hours(final: DataFrame, folder: str, key: str) -> None:
+    """CSV files of final rankings by hour (each with a header), and a table of their lines."""
+    hour = hour_of(F.unix_micros("window_end"))
+    line = csvfiles.csv_line(clock_time("window_end"), F.col(key), F.col("count"), F.col("horizon"))
+    write_hours(final.select("window_end", "rank", line.alias("line")), hour, f"{folder}/ledger")
+    rows = final.select(hour.alias("hour"), F.struct("window_end", "rank").alias("_order"),
+                        clock_time("window_end").alias("Timestamp"), F.col(key).alias("Object"),
+                        F.col("count").alias("Count"), F.col("horizon").alias("Window Length"))
+    csvfiles.write_partitioned_ranking_csv(rows, f"{folder}/files", ["hour"], only_touched=True)
 
 
 def current_rankings(spark: SparkSession, out: str, key: str) -> DataFrame:
     """The newest ranking of every window: horizon, window_end, rank, key, count."""
-    r = numbered(read_batches(spark, f"{out.rstrip('/')}/rankings", _ranking_schema(key)))
+    r = read_hours(spark, f"{out.rstrip('/')}/rankings", None, _ranking_schema(key))
     newest = F.max(BATCH).over(Window.partitionBy("horizon", "window_end"))
     return (r.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest"))
             .select("horizon", "window_end", "rank", key, "count"))
 
 
-def current_slots(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The newest count of every (slot, key): slot_us, key, count."""
-    s = numbered(read_batches(spark, f"{out.rstrip('/')}/slots", _slot_schema(key),
-                              [_BUCKET_FIELD]))
-    return latest_counts(s, BATCH, ("slot_us",), key).select("slot_us", key, "count")
-
-
 def current_counts(spark: SparkSession, out: str, board: Board,
                    with_expiry: bool = False) -> DataFrame:
-    """Window counts of every horizon from the newest slot counts.
+    """Window counts of every horizon from all stored counts.
 
     Columns: horizon, window_end, key, count; with ``with_expiry`` a zero row
     marks the first window a key has left.
     """
-    slots = current_slots(spark, out, board.key)
+    slots = read_hours(spark, f"{out.rstrip('/')}/slots", None, _slot_schema(board.key))
     return windows_from_slots(slots, [board.key], board.offsets(), board.slide_s, with_expiry)
 
 
 def run_leaderboard(posts: DataFrame, board: Board, out: str, checkpoint: str,
-                    lateness_s: int, ts: str = "created_at",
+                    lateness_s: int | None = None, ts: str = "created_at",
                     trigger: dict | None = None, close_at_end: bool = True,
                     mode: str = EVENT):
     """Start the leaderboard stream over a streaming posts DataFrame.
 
-    The watermark is set on the posts before extraction, so posts without any
-    key still advance event time. ``mode='arrival'`` counts posts when they are
-    processed instead of at their creation time (see ``assign_time``). With the default ``availableNow`` trigger the
-    call returns when all input present at start is processed; with
-    ``close_at_end`` the windows still open are then written to the report and
-    CSV sinks.
+    With the same ``out`` and ``checkpoint`` a stopped stream continues where it
+    was. ``mode='arrival'`` counts posts when they are processed instead of at
+    their creation time (see ``assign_time``). With the default ``availableNow``
+    trigger the call returns when all input present at start is processed; with
+    ``close_at_end`` all windows are then published to the report and CSV files.
     """
-    watermarked = assign_time(posts, mode, f"{lateness_s} seconds", ts)
-    events = board.extract(watermarked)
-    updates = slot_updates(events, board.key, board.slide_s)
-    sink = LeaderboardSink(out, board, lateness_s)
+    sink = LeaderboardSink(out, board, lateness_s, ts)
     trig = trigger or {"availableNow": True}
-    query = (updates.writeStream.outputMode("update")
+    query = (assign_time(posts, mode, None, ts).writeStream
              .option("checkpointLocation", checkpoint)
              .foreachBatch(sink)
              .trigger(**trig)
@@ -348,18 +311,11 @@ def labelled(rankings: DataFrame, board: Board) -> DataFrame:
     return rankings.drop("horizon")
 
 
-def report_ledger(spark: SparkSession, out: str, keep_batch: bool = False) -> DataFrame:
-    """The report blocks written so far: window_end, report."""
-    schema = T.StructType([T.StructField("window_end", T.TimestampType()),
-                           T.StructField("report", T.StringType())])
-    rows = read_batches(spark, f"{out.rstrip('/')}/report/ledger", schema)
-    return rows if keep_batch else rows.drop(BATCH)
+def report_ledger(spark: SparkSession, out: str) -> DataFrame:
+    """The report blocks published so far: window_end, report."""
+    return read_if_present(spark, f"{out.rstrip('/')}/report/ledger", _REPORT_SCHEMA).select(*_REPORT_SCHEMA.names)
 
 
-def csv_ledger(spark: SparkSession, out: str, name: str, keep_batch: bool = False) -> DataFrame:
-    """The CSV lines written so far to one output: window_end, rank, line."""
-    schema = T.StructType([T.StructField("window_end", T.TimestampType()),
-                           T.StructField("rank", T.IntegerType()),
-                           T.StructField("line", T.StringType())])
-    rows = read_batches(spark, f"{out.rstrip('/')}/csv/{name}/ledger", schema)
-    return rows if keep_batch else rows.drop(BATCH)
+def csv_ledger(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """The CSV lines published so far to one output: window_end, rank, line."""
+    return read_if_present(spark, f"{out.rstrip('/')}/csv/{name}/ledger", _LINE_SCHEMA).select(*_LINE_SCHEMA.names)

@@ -16,10 +16,7 @@ from pyspark.sql import types as T
 
 from trendlines.operators import rankings
 from trendlines.plans.updates import MAX_TOP_N, WINDOW, chain_top_n, invalid_updates, valid_updates
-from trendlines.streaming.batches import (BATCH, keep_touched, numbered, read_batches,
-                                          write_batch)
-
-BUCKET = "hour"
+from trendlines.streaming.batches import BATCH, read_batches, read_hours, write_batch, write_hours
 
 _UPDATE_SCHEMA = T.StructType([
     T.StructField("chain", T.StringType()), T.StructField("window_s", T.IntegerType()),
@@ -42,30 +39,26 @@ class TotalRankerSink:
         batch = batch.persist()
         try:
             write_batch(invalid_updates(batch), f"{self.out}/quarantine", batch_id)
-            newest = (rankings.latest_counts(valid_updates(batch), "seq", WINDOW, "obj")
-                      .withColumn(BUCKET, F.floor(F.unix_seconds("window_end") / 3600)
-                                  .cast("bigint"))
-                      .persist())
-            write_batch(newest, f"{self.out}/updates", batch_id, [BUCKET])
-            hours = [r[0] for r in newest.select(BUCKET).distinct().collect()]
+            hour = F.floor(F.unix_seconds("window_end") / 3600).cast("bigint")
+            newest = rankings.latest_counts(valid_updates(batch), "seq", WINDOW, "obj").persist()
+            hours = [r[0] for r in newest.select(hour).distinct().collect()]
             if hours:
+                write_hours(newest, hour, f"{self.out}/updates", batch_id)
                 touched = newest.select(*WINDOW).distinct()
-                history = (numbered(read_batches(spark, f"{self.out}/updates", _UPDATE_SCHEMA,
-                                                 [T.StructField(BUCKET, T.LongType())]))
-                           .where(F.col(BUCKET).isin(hours) & (F.col(BATCH) <= batch_id)))
-                history = keep_touched(history, touched, WINDOW)
+                history = (read_hours(spark, f"{self.out}/updates", hours, _UPDATE_SCHEMA)
+                           .where(F.col(BATCH) <= batch_id).join(touched, list(WINDOW), "left_semi"))
                 latest = rankings.latest_counts(history, "seq", WINDOW, "obj")
                 ranked = rankings.top_n_varying(rankings.prune_zero_counts(latest),
                                                 chain_top_n(), MAX_TOP_N, WINDOW)
                 # A touched window whose keys all expired keeps an empty ranking:
                 # record it so the newest (empty) ranking replaces an older one.
-                write_batch(ranked.select(*WINDOW, F.col("rank").cast("int").alias("rank"),
+                write_hours(ranked.select(*WINDOW, F.col("rank").cast("int").alias("rank"),
                                           "obj", "count")
                             .unionByName(touched.select(
                                 *WINDOW, F.lit(None).cast("int").alias("rank"),
                                 F.lit(None).cast("string").alias("obj"),
                                 F.lit(None).cast("bigint").alias("count"))),
-                            f"{self.out}/rankings", batch_id)
+                            hour, f"{self.out}/rankings", batch_id)
             newest.unpersist()
         finally:
             batch.unpersist()
@@ -73,7 +66,7 @@ class TotalRankerSink:
 
 def current_total_rankings(spark: SparkSession, out: str) -> DataFrame:
     """The newest ranking of every (chain, window_s, window_end)."""
-    r = numbered(read_batches(spark, f"{out.rstrip('/')}/rankings", _RANKING_SCHEMA))
+    r = read_hours(spark, f"{out.rstrip('/')}/rankings", None, _RANKING_SCHEMA)
     newest = F.max(BATCH).over(Window.partitionBy(*WINDOW))
     return (r.withColumn("_newest", newest)
             .where((F.col(BATCH) == F.col("_newest")) & F.col("rank").isNotNull())
