@@ -101,20 +101,28 @@ def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def disclosures(docs: DataFrame, found: DataFrame, text_col: str = "text", threshold: float = GENERALISE) -> DataFrame:
     """Words that reveal an identifier beyond the threshold: entity, term, share (up to 1)."""
-    beside = (found.select("key_a", F.inline("contexts")).select("key_a", "entity", "context", F.explode("words.term").alias("term")))
-    pairs = write_table(beside.distinct().groupBy("entity", "term")
-                        .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key_a").alias("both"))
-                        .where(F.col("contexts") > 1).drop("contexts"), "term-pairs")
+    beside = (found.select("key_a", F.inline("contexts"))
+              .select("key_a", "entity", "context", F.explode("words.term").alias("term")).distinct())
+    with_entity = beside.groupBy("entity").agg(F.count_distinct("key_a").alias("with_entity"))
+    total = found.count()
+
+    def share(with_term: str) -> Column:
+        return 1 + F.log(F.least(F.col("both") / F.col(with_term), F.lit(1.0))) / F.log((total + 1) / F.col("with_entity"))
+
+    # A word is in at least as many documents as it stands beside identifiers in. Where this number
+    # alone keeps its share below the threshold, as for common words, it needs no counting.
+    near_any = beside.groupBy("term").agg(F.count_distinct("key_a").alias("near_any"))
+    pairs = (beside.groupBy("entity", "term")
+             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key_a").alias("both"))
+             .where(F.col("contexts") > 1).join(near_any, "term").join(with_entity, "entity"))
+    pairs = write_table(pairs.where(share("near_any") >= threshold).select("entity", "term", "both", "with_entity"), "term-pairs")
     bucket = F.pmod("term", F.lit(BUCKETS)).alias("bucket")
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0)))).alias("word"))
     with_term = (words.select(F.xxhash64("word").alias("term")).withColumn("bucket", bucket)
                  .join(F.broadcast(pairs.select(bucket).distinct()), "bucket", "left_semi")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    with_entity = (found.select("key_a", F.inline("contexts")).select("key_a", "entity").distinct()
-                   .groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity")))
-    share = 1 + F.log(F.least(F.col("both") / F.col("with_term"), F.lit(1.0))) / F.log((found.count() + 1) / F.col("with_entity"))
-    return (pairs.join(with_term, "term").join(with_entity, "entity")
-            .select("entity", "term", share.alias("share")).where(F.col("share") >= threshold))
+    return (pairs.join(with_term, "term").select("entity", "term", share("with_term").alias("share"))
+            .where(F.col("share") >= threshold))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
