@@ -225,3 +225,57 @@ def test_intermediate_tables_round_trip_under_the_checkpoint_folder(spark):
         assert files and all(shared_dir(spark).split(":", 1)[-1] in f for f in files)
     empty = write_table(df.where(F.lit(False)), "empty")
     assert empty.collect() == [] and empty.columns == df.columns
+
+
+def test_lines_are_classified_strictly(spark):
+    # Made-up lines, each with the kind it must get.
+    user = '"user":{"name":"x"}'
+    cases = [('{"text":1,%s}' % user, "incomplete"), ('{"text":{},%s}' % user, "incomplete"), ('{"delete":null}', "delete"),
+             ('{"text":"a","user":"x"}', "incomplete"), ('{"text":"a","user":["x"]}', "incomplete"),
+             ('{"text":"a","retweet_count":"3",%s}' % user, "status"), ('{"text":"a","retweet_count":1.5,%s}' % user, "status"),
+             ('{"text":"a",%s} {"b":1}' % user, "malformed"), ('{"text":"a",%s} x}' % user, "malformed"), ('{"a":1},{"b":2}', "malformed"),
+             ("{'text':'a'}", "malformed"), ("", "malformed"), ("\ufeff", "malformed"), ("[1]", "malformed"), ('{"text":', "malformed"),
+             (None, "malformed"), (' {"limit":{},"warning":1} ', "limit"), ('{"text":null,%s}' % user, "incomplete"), ("{}", "incomplete")]
+    lines = spark.createDataFrame([(i, at(0), c[0]) for i, c in enumerate(cases)], "line_id long, received_at timestamp, line string")
+    got = {r["line_id"]: r["kind"] for r in feed.triage(lines).collect()}
+    assert [got[i] for i in range(len(cases))] == [c[1] for c in cases]
+
+
+def test_landed_feed_is_ingested_stopped_and_resumed(spark, scratch):
+    from trendlines.streaming import ingest
+    os.makedirs(f"{scratch}/feed")
+    for n in range(2):
+        with open(f"{scratch}/feed/part-{n}.json", "w", encoding="utf-8") as f:
+            f.write("\n".join(FEED[:6]) + "\n")
+        ingest.run_ingest(feed.read_statuses(spark, f"{scratch}/feed", streaming=True), f"{scratch}/out", f"{scratch}/checkpoint")
+        posts = ingest.ingested_posts(spark, f"{scratch}/out")
+        assert posts.count() == posts.select("line_id").distinct().count() == n + 1
+
+
+def test_merge_keeps_rows_with_more_columns_and_after_a_stop(spark, scratch):
+    import shutil
+    from trendlines.plans.posts import merge_into_post_table
+    schema = ("post_id long, username string, screen_name string, text string, "
+              "created_at timestamp, received_at timestamp, retweet_count long")
+    rows = lambda ids: spark.createDataFrame([(i, "a", "h", "t", at(0), at(10), 1) for i in ids], schema)
+    table, staging = f"{scratch}/posts", f"{scratch}/staging"
+    bucket = F.pmod(F.xxhash64("post_id"), F.lit(4)).cast("int").alias("bucket")
+    rows(range(50)).withColumn("extra", F.lit("kept")).withColumn("bucket", bucket).write.partitionBy("bucket").parquet(table)
+    merge_into_post_table(spark, table, rows(range(40, 60)), staging, buckets=4)
+    assert spark.read.parquet(table).count() == 60
+    assert spark.read.parquet(table).where("extra = 'kept'").count() >= 40
+    # As if the run had stopped after removing a bucket and before noting that all are in place.
+    shutil.rmtree(f"{table}/bucket=1")
+    shutil.rmtree(f"{staging}/in-place")
+    merge_into_post_table(spark, table, rows([1]), staging, buckets=4)
+    assert spark.read.parquet(table).count() == 60
+
+
+def test_backfill_of_an_emptied_range(spark, scratch):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    rows = spark.createDataFrame([(5, at(0), 1, "A", 3), (5, at(90_000), 1, "B", 3)],
+                                 "window_minutes int, window_end timestamp, rank int, hashtag string, count long")
+    store = lambda df, n: hashtags.store_backfill(spark, df, f"{scratch}/table", "1960-01-01", "2100-01-01" if n == 0 else str(at(60))[:19], f"{scratch}/stage")
+    store(rows, 0)
+    store(rows.limit(0), 1)
+    assert [r["hashtag"] for r in spark.read.parquet(f"{scratch}/table").collect()] == ["B"]

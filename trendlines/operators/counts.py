@@ -151,3 +151,22 @@ def window_ends(events: DataFrame, ts: str = "ts", window_s: int = 300,
     ends = spread.select((F.col("slot_us") + F.col("i") * F.lit(slide_s * MICROS))
                          .alias("end_us")).distinct()
     return ends.select(from_micros(F.col("end_us")).alias("window_end"))
+
+
+def counts_with_previous(events: DataFrame, key: str, ts: str = "ts",
+                         windows_s: Sequence[int] = (300, 600, 1200), slide_s: int = 60) -> DataFrame:
+    """Each key's count in every window and in the window of the same length just before.
+
+    Columns: window_minutes, window_end, key, count, previous_count. One
+    aggregation of the slot counts gives both, so no table is joined with itself.
+    """
+    slots = _slot_counts_us(events, [key], ts, slide_s)
+    sizes = [(w // 60, window_slots(w, slide_s)) for w in windows_s]
+    offsets = F.array(*[F.struct(F.lit(label).alias("window_minutes"), F.lit(i).alias("i"), F.lit(i <= n).alias("current"))
+                        for label, n in sizes for i in range(1, 2 * n + 1)])
+    spread = slots.select("slot_us", key, "count", F.inline(offsets))
+    end_us = F.col("slot_us") + F.col("i").cast("bigint") * F.lit(slide_s * MICROS)
+    total = lambda which: F.sum(F.when(which, F.col("count")).otherwise(0)).cast("bigint")
+    return (spread.groupBy("window_minutes", end_us.alias("end_us"), key)
+            .agg(total(F.col("current")).alias("count"), total(~F.col("current")).alias("previous_count"))
+            .select("window_minutes", from_micros(F.col("end_us")).alias("window_end"), key, "count", "previous_count"))

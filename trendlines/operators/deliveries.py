@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlines.functions.timefmt import MICROS
+from trendlines.session import write_table
 
 POST_COLUMNS = ("post_id", "username", "screen_name", "text", "created_at",
                 "received_at", "retweet_count")
@@ -59,7 +60,7 @@ def late_posts(posts: DataFrame, lateness_s: int = 600, partitions: int | None =
               .repartitionByRange(n, "received_at")
               .withColumn("_part", F.spark_partition_id()))
     # The partition id is fixed once: later reads reuse the written rows.
-    ranged = ranged.checkpoint()
+    ranged = write_table(ranged, "posts-by-arrival")
     per_part = ranged.groupBy("_part").agg(F.max("created_at").alias("_part_max"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_part.select("_part", F.max("_part_max").over(before).alias("_prior_max"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlines.plans import hashtags, users
-from trendlines.session import use_utc
+from trendlines.session import use_utc, write_table
 from trendlines.sources import feed
 from trendlines.sources.tables import read_feed_lines
 
@@ -38,7 +38,7 @@ def feed_most_active_users(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_feed_to_tables(spark: SparkSession, lines: DataFrame, posts_path: str,
                           quarantine_path: str) -> None:
     """Parse the lines once, write the posts table and the quarantine of bad lines."""
-    parsed = feed.classify_lines(lines).checkpoint()
+    parsed = write_table(feed.classify_lines(lines), "feed-lines")
     posts, quarantine = feed.split_classified(parsed)
     posts.write.mode("overwrite").parquet(posts_path)
     quarantine.write.mode("overwrite").parquet(quarantine_path)

@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlines.functions.timefmt import clock_time
 from trendlines.operators import counts, coverage, entities, rankings
 from trendlines.plans.duck_sql import HASHTAG_KEY
-from trendlines.session import materialize, use_utc
+from trendlines.plans.posts import TOKENS_SQL
+from trendlines.session import materialize, use_utc, write_table
 from trendlines.sources import csvfiles
+from trendlines.sources import stored as stored_tables
 from trendlines.sources.tables import read_emit_ticks, read_posts
 
 # Trending horizons: 5, 10 and 20 minutes, sliding every minute, top 5 each.
@@ -47,6 +48,20 @@ def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return rank_trending_hashtags(read_posts(spark, folder))
 
 
+def trending_hashtags_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 5 hashtags by growth from one window to the next, for 5, 10 and 20 minutes.
+
+    Columns: window_minutes, window_end, rank, hashtag, count, previous_count, growth.
+    """
+    use_utc(spark)
+    tags = entities.extract_hashtags(read_posts(spark, folder))
+    grown = (counts.counts_with_previous(tags, "hashtag", "ts", TREND_WINDOWS_S, TREND_SLIDE_S)
+             .withColumn("growth", F.col("count") - F.col("previous_count")).where(F.col("growth") > 0))
+    order = Window.partitionBy("window_minutes", "window_end").orderBy(F.desc("growth"), "hashtag")
+    return (grown.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TREND_TOP_N)
+            .select("window_minutes", "window_end", "rank", "hashtag", "count", "previous_count", "growth"))
+
+
 def trending_hashtags_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """As ``trending_hashtags`` but each occurrence counts when its post arrived."""
     use_utc(spark)
@@ -172,27 +187,26 @@ def store_backfill(spark: SparkSession, ranked_range: DataFrame, table_path: str
                    from_ts: str, to_ts: str, staging_path: str) -> None:
     """Replace the range [from_ts, to_ts) of a stored ranking table.
 
-    The table is partitioned by the day of window_end. The touched days are
-    rebuilt from the rows outside the range plus the new rows, staged in
-    ``staging_path`` and written back with dynamic partition overwrite, so other
-    days are never rewritten. Running it again gives the same table.
+    The table is partitioned by the day of window_end. The days of the range
+    are rebuilt from the rows outside it plus the new rows, also where no new row
+    takes an old one's place; other days are never rewritten. Running it again
+    gives the same table, and with the same ``staging_path`` a run that stopped
+    part-way is finished first.
     """
     lo, hi = F.to_timestamp(F.lit(from_ts)), F.to_timestamp(F.lit(to_ts))
-    day = F.to_date("window_end")
-    new = ranked_range.withColumn("day", day)
-    try:
-        stored = spark.read.parquet(table_path)
-    except AnalysisException:
-        stored = None
+    stored_tables.finish_replacing(spark, table_path, staging_path, "day")
+    new = ranked_range.withColumn("day", F.to_date("window_end"))
+    stored = stored_tables.read_table_if_any(spark, table_path)
+    emptied = []
     if stored is not None:
-        touched = new.select("day").distinct()
-        kept = (stored.join(touched, "day", "left_semi")
-                .where((F.col("window_end") < lo) | (F.col("window_end") >= hi)))
-        new = kept.unionByName(new)
-    new.write.mode("overwrite").parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
+        inside = (F.col("window_end") >= lo) & (F.col("window_end") < hi)
+        old_days = stored.where(inside).select("day").distinct()
+        touched = old_days.union(new.select("day")).distinct()
+        new = write_table(stored.join(touched, "day", "left_semi").where(~inside).unionByName(new), "backfill")
+        emptied = [r["day"] for r in old_days.join(new, "day", "left_anti").collect()]
+    stored_tables.replace_partitions(new, table_path, staging_path, "day")
+    for day in emptied:  # a day without any row left has no partition among the new ones
+        new.drop("day").limit(0).write.mode("overwrite").parquet(f"{table_path}/day={day}")
 
 
 def hashtag_ranking_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,3 +375,25 @@ BACKFILL_TRENDING_HASHTAGS_SQL = TRENDING_HASHTAGS_SQL + """
   AND end_s >= epoch(TIMESTAMPTZ '2024-03-09 23:30:00+00')
   AND end_s < epoch(TIMESTAMPTZ '2024-03-10 00:30:00+00')
 """
+
+# Each minute's occurrences belong to the windows that end up to m minutes later, and to the
+# window before those that end m to 2m minutes later.
+TRENDING_HASHTAGS_GROWTH_SQL = TOKENS_SQL + f""", slots AS (
+  SELECT epoch_us(created_at) // 60000000 AS slot, {HASHTAG_KEY} AS hashtag, count(*) AS n
+  FROM tokens WHERE starts_with(token, '#') GROUP BY 1, 2
+), grown AS (
+  SELECT m AS window_minutes, slot + i AS ending, hashtag,
+         sum(CASE WHEN i <= m THEN n ELSE 0 END)::BIGINT AS count,
+         sum(CASE WHEN i > m THEN n ELSE 0 END)::BIGINT AS previous_count
+  FROM slots, (VALUES (5), (10), (20)) AS h(m), range(1, 41) AS r(i)
+  WHERE i <= 2 * m GROUP BY 1, 2, 3
+), ranked AS (
+  SELECT *, count - previous_count AS growth,
+         row_number() OVER (PARTITION BY window_minutes, ending
+                            ORDER BY count - previous_count DESC, hashtag) AS rank
+  FROM grown WHERE count > previous_count
+)
+SELECT window_minutes, make_timestamptz(ending * 60000000) AS window_end, rank::INTEGER AS rank,
+       hashtag, count, previous_count, growth
+FROM ranked WHERE rank <= 5
+"""

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlines.operators import deliveries, entities
 from trendlines.plans.duck_sql import HASHTAG_KEY
 from trendlines.session import use_utc
+from trendlines.sources import stored as stored_tables
 from trendlines.sources.tables import read_posts
 
 
@@ -52,23 +52,21 @@ def merge_into_post_table(spark: SparkSession, table_path: str, batch: DataFrame
     """Merge a batch of deliveries into a post table keyed by post_id.
 
     The table is partitioned into ``buckets`` by a hash of post_id. Only the
-    buckets the batch touches are rebuilt (stored rows plus the batch, reduced to
-    the winning delivery per post), staged, and written back with dynamic
-    partition overwrite. The reduction is idempotent, so re-running a batch, or
-    resuming one that stopped part-way, gives the same table.
+    buckets the batch touches are rebuilt: stored rows plus the batch, reduced to
+    the winning delivery per post. The reduction is idempotent, so re-running a
+    batch gives the same table, and with the same ``staging_path`` a merge that
+    stopped part-way is finished first. Columns that only the table has are
+    null in new rows.
     """
     bucket = F.pmod(F.xxhash64("post_id"), F.lit(buckets)).cast("int").alias("bucket")
+    stored_tables.finish_replacing(spark, table_path, staging_path, "bucket")
     new = batch.select(*deliveries.POST_COLUMNS).withColumn("bucket", bucket)
-    try:
-        stored = spark.read.parquet(table_path)
+    stored = stored_tables.read_table_if_any(spark, table_path)
+    if stored is not None:
         touched = new.select("bucket").distinct()
-        new = stored.join(touched, "bucket", "left_semi").unionByName(new)
-    except AnalysisException:
-        pass
+        new = stored.join(touched, "bucket", "left_semi").unionByName(new, allowMissingColumns=True)
     merged = deliveries.latest_deliveries(new.drop("bucket")).withColumn("bucket", bucket)
-    merged.write.mode("overwrite").parquet(staging_path)
-    (spark.read.parquet(staging_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path))
+    stored_tables.replace_partitions(merged, table_path, staging_path, "bucket")
 
 
 def late_posts_beyond_lateness(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,17 +2,15 @@
 
 Lines are statuses or notices ('delete', 'limit', 'scrub_geo', 'warning'),
 plus broken lines (empty, blank, a lone byte-order mark, truncated JSON, HTML
-error pages). Every line is parsed once with a declared schema; the result
-classifies the line and, for statuses, gives the post.
+error pages). Every line is parsed once; the result classifies the line and,
+for statuses, gives the post.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trendlines import schemas
 from trendlines.functions.timefmt import parse_feed_date
 
 # Top-level keys of notices, in the order they are tested.
@@ -21,43 +19,44 @@ STATUS = "status"
 INCOMPLETE = "incomplete"
 MALFORMED = "malformed"
 
-_CORRUPT = "_corrupt"
-# The status schema plus the notice keys (kept as raw JSON text) and a column
-# that receives lines that are not JSON.
-LINE_SCHEMA = T.StructType(
-    list(schemas.STATUS.fields)
-    + [T.StructField(k, T.StringType()) for k in NOTICE_KINDS]
-    + [T.StructField(_CORRUPT, T.StringType())])
-# A line holding one JSON object and nothing after it (JSON white space aside).
-_ONE_OBJECT = r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$"
-
-
-def parse_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``doc``: the line parsed with the declared schema."""
-    doc = F.from_json(F.col(line), LINE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT,
-                                                 "mode": "PERMISSIVE"})
-    return lines.withColumn("doc", doc)
-
-
-def line_kind(line: str = "line", doc: str = "doc") -> Column:
-    """'malformed', a notice kind, 'status' or 'incomplete' for a parsed line."""
-    d = F.col(doc)
-    complete = d.isNotNull() & d[_CORRUPT].isNull() & F.col(line).rlike(_ONE_OBJECT)
-    kind = F.when(~complete, F.lit(MALFORMED))
+
+def _member(document: Column, path: str, kind: str = "variant") -> Column:
+    return F.try_variant_get(document, path, kind)
+
+
+def _is_text(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
+def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``kind`` and ``doc`` to every line.
+
+    A line that is not one complete JSON object is 'malformed'. An object with a
+    notice key, whatever its value, is that notice. It is a 'status' if its text
+    and user name are strings, else 'incomplete'. ``doc`` holds the fields of a
+    post; a retweet count that is no whole number is null.
+    """
+    # Inside brackets, anything beside the object makes a second element or no JSON at all.
+    parsed = lines.withColumn("_all", F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]"))))
+    parsed = parsed.withColumn("_one", F.when(_member(F.col("_all"), "$[1]").isNull(), _member(F.col("_all"), "$[0]")))
+    one = F.col("_one")
+    whole = F.coalesce(F.schema_of_variant(one).startswith("OBJECT"), F.lit(False))
+    kind = F.when(~whole, F.lit(MALFORMED))
     for k in NOTICE_KINDS:
-        kind = kind.when(d[k].isNotNull(), F.lit(k))
-    usable = d["text"].isNotNull() & d["user"]["name"].isNotNull()
-    return kind.when(usable, F.lit(STATUS)).otherwise(F.lit(INCOMPLETE))
+        kind = kind.when(_member(one, f"$.{k}").isNotNull(), F.lit(k))
+    usable = _is_text(_member(one, "$.text")) & _is_text(_member(one, "$.user.name"))
+    kind = kind.when(usable, F.lit(STATUS)).otherwise(F.lit(INCOMPLETE))
+    count = F.when(F.schema_of_variant(_member(one, "$.retweet_count")) == "BIGINT", _member(one, "$.retweet_count", "bigint"))
+    doc = F.struct(_member(one, "$.created_at", "string").alias("created_at"), _member(one, "$.text", "string").alias("text"),
+                   count.alias("retweet_count"),
+                   F.struct(_member(one, "$.user.name", "string").alias("name"),
+                            _member(one, "$.user.screen_name", "string").alias("screen_name")).alias("user"))
+    return parsed.select(*lines.columns, kind.alias("kind"), doc.alias("doc"))
 
 
 def triage(lines: DataFrame) -> DataFrame:
     """Every line with its kind: line_id, received_at, kind."""
-    return parse_lines(lines).select("line_id", "received_at", line_kind().alias("kind"))
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed line) and ``kind`` to every line."""
-    return parse_lines(lines).withColumn("kind", line_kind())
+    return classify_lines(lines).select("line_id", "received_at", "kind")
 
 
 def split_classified(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,18 +99,20 @@ def as_counting_posts(posts: DataFrame) -> DataFrame:
 def read_statuses(spark, path: str, streaming: bool = False) -> DataFrame:
     """Landed JSON-lines files of the status feed as (line_id, received_at, line).
 
-    Each line is kept as text and parsed later with the declared schema, so
-    broken lines can be classified and quarantined instead of failing the read.
-    ``line_id`` is the file name and line position; ``received_at`` is when the
-    line was read. With ``streaming`` new files are picked up as they land.
+    Each line is kept as text and parsed later, so broken lines can be classified
+    and quarantined instead of failing the read. ``line_id`` is unique within
+    one read; ``received_at`` is when the line was read. With ``streaming`` new
+    files are picked up as they land, and the lines get their ids from
+    ``number_lines`` in each micro-batch.
     """
     reader = spark.readStream if streaming else spark.read
-    lines = reader.text(path)
-    position = F.monotonically_increasing_id()
-    return lines.select(
-        F.xxhash64(F.input_file_name(), position).alias("line_id"),
-        F.current_timestamp().alias("received_at"),
-        F.col("value").alias("line"))
+    lines = reader.text(path).select(F.current_timestamp().alias("received_at"), F.col("value").alias("line"))
+    return lines if streaming else number_lines(lines)
+
+
+def number_lines(lines: DataFrame, batch_id: int = 0) -> DataFrame:
+    """Add a ``line_id`` made of the micro-batch and the line's position in it."""
+    return lines.select(F.xxhash64(F.lit(batch_id), F.monotonically_increasing_id()).alias("line_id"), "received_at", "line")
 
 
 def keep_statuses(parsed: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ class IngestSink:
         self.out = out.rstrip("/")
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
+        if "line_id" not in lines.columns:  # lines straight from landed files
+            lines = feed.number_lines(lines, batch_id)
         parsed = feed.classify_lines(lines).persist()
         try:
             posts, quarantine = feed.split_classified(parsed)
