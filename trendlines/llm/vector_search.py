@@ -10,8 +10,6 @@ then merged for each query.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -22,9 +20,9 @@ from trendlines.session import write_table
 CHUNK_ROWS = 10_000
 BLOCK_QUERIES = 2_000
 # Vectors that a node without children holds at most, and children of a node.
-LEAF_ROWS = 128
-LEAF_QUERIES = 16
-CHILDREN = 12
+LEAF_ROWS = 1024
+LEAF_QUERIES = 8
+CHILDREN = 16
 
 
 class Node:
@@ -39,17 +37,18 @@ class Node:
         self.children = []
         if len(rows) <= leaf or self.radius == 0:
             return
-        # Each next centre is the row farthest from those before, so that centres lie at least as far
-        # apart as the rows lie from their nearest centre.
-        nearest, owner = distances, np.zeros(len(rows), np.int64)
-        centres = [centre]
-        while len(centres) < CHILDREN and nearest.max() > self.radius / 2:
-            centres.append(points[rows[nearest.argmax()]])
+        # Rows taken evenly become centres if they lie apart from those before; the others go to the
+        # nearest one. Farthest rows instead would be outliers, and the tree as deep as it has rows.
+        nearest, owner, centres = np.full(len(rows), np.inf), np.zeros(len(rows), np.int64), []
+        for at in np.linspace(0, len(rows) - 1, min(CHILDREN, 4 * len(rows) // leaf + 1)).astype(np.int64):
+            if nearest[at] <= self.radius / 2:
+                continue
+            centres.append(points[rows[at]])
             new = np.linalg.norm(points[rows] - centres[-1], axis=1)
             closer = new < nearest
-            nearest = np.where(closer, new, nearest)
+            nearest[closer] = new[closer]
             owner[closer] = len(centres) - 1
-        if len(centres) == 1:  # half the radius covers all: halve the rows instead
+        if len(centres) == 1:  # half the radius covers all of them: halve the rows instead
             owner = (np.argsort(np.argsort(distances)) * 2 // len(rows)).astype(np.int64)
             centres = [centre, centre]
         self.children = [Node(points, rows[owner == i], c, leaf) for i, c in enumerate(centres) if (owner == i).any()]
@@ -74,6 +73,7 @@ class Search:
         if not self.exact:
             self._compare(np.arange(len(queries)), np.arange(len(points)))
             return
+        self.lengths = np.linalg.norm(queries, axis=1)
         root = lambda x, leaf: Node(x, np.arange(len(x)), x.mean(axis=0), leaf)
         self._visit(root(queries, LEAF_QUERIES), root(points, LEAF_ROWS))
 
@@ -88,7 +88,8 @@ class Search:
             for child in q.children:
                 self._visit(child, p)
         else:
-            self._compare(q.rows, p.rows)
+            reach = self.queries[q.rows] @ p.centre + p.radius * self.lengths[q.rows]
+            self._compare(q.rows[reach >= self.score[q.rows, -1] - 0.5], p.rows)
 
     def _compare(self, q: np.ndarray, p: np.ndarray) -> None:
         if self.exact:
@@ -99,12 +100,20 @@ class Search:
             top = 2 ** 63 - 1024
             scores = np.array([[max(-top, min(top, sum(a * b for a, b in zip(x, y)))) for y in others] for x in whole], float)
         scores[self.query_rows[q][:, None] == self.point_rows[p]] = -np.inf  # a query is no answer to itself
-        score = np.concatenate([self.score[q], scores], axis=1)
-        row = np.concatenate([self.row[q], np.broadcast_to(p, scores.shape)], axis=1)
+        # Only scores that reach a query's worst one so far can change its answers.
+        at, column = np.nonzero((scores >= self.score[q, -1:]) & (scores > -np.inf))
+        if not len(at):
+            return
+        changed, at = np.unique(at, return_inverse=True)
+        held = q[changed]
+        query = np.concatenate([np.repeat(np.arange(len(held)), self.k), at])
+        score = np.concatenate([self.score[held].ravel(), scores[changed[at], column]])
+        row = np.concatenate([self.row[held].ravel(), p[column]])
         ids = np.where(row < 0, np.iinfo(np.int64).max, self.ids[row])
-        best = np.lexsort((ids, -score), axis=1)[:, :self.k]
-        self.score[q] = np.take_along_axis(score, best, 1)
-        self.row[q] = np.take_along_axis(row, best, 1)
+        order = np.lexsort((ids, -score, query))
+        # A query's entries stand together now, the k held before among them, so each has k at least.
+        best = order[np.searchsorted(query[order], np.arange(len(held)))[:, None] + np.arange(self.k)]
+        self.score[held], self.row[held] = score[best], row[best]
 
 
 def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
