@@ -33,8 +33,6 @@ NEIGHBOURHOOD = 60
 # Shares of an identifier's information from which a word is generalised, and removed.
 GENERALISE = 0.8
 REMOVE = 0.95
-# Fixed number of hash buckets that tell which words need counting at all.
-BUCKETS = 1 << 18
 
 
 def _digits(value: Column) -> Column:
@@ -110,17 +108,15 @@ def disclosures(docs: DataFrame, found: DataFrame, text_col: str = "text", thres
         return 1 + F.log(F.least(F.col("both") / F.col(with_term), F.lit(1.0))) / F.log((total + 1) / F.col("with_entity"))
 
     # A word is in at least as many documents as it stands beside identifiers in. Where this number
-    # alone keeps its share below the threshold, as for common words, it needs no counting.
+    # alone keeps its share below the threshold, as for common words, the pair is left out early.
     near_any = beside.groupBy("term").agg(F.count_distinct("key_a").alias("near_any"))
     pairs = (beside.groupBy("entity", "term")
              .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key_a").alias("both"))
              .where(F.col("contexts") > 1).join(near_any, "term").join(with_entity, "entity"))
     pairs = write_table(pairs.where(share("near_any") >= threshold).select("entity", "term", "both", "with_entity"), "term-pairs")
-    bucket = F.pmod("term", F.lit(BUCKETS)).alias("bucket")
+    # Every word is counted, each task's documents first, so that the work grows with the texts alone.
     words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0)))).alias("word"))
-    with_term = (words.select(F.xxhash64("word").alias("term")).withColumn("bucket", bucket)
-                 .join(F.broadcast(pairs.select(bucket).distinct()), "bucket", "left_semi")
-                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    with_term = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("with_term"))
     return (pairs.join(with_term, "term").select("entity", "term", share("with_term").alias("share"))
             .where(F.col("share") >= threshold))
 
