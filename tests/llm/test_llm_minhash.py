@@ -58,3 +58,42 @@ def test_estimate_is_close(spark):
     off = [minhash.likeness(minhash.signature(minhash.shingles(a)), minhash.signature(minhash.shingles(b))) - _jaccard(a, b)
            for a in texts for b in texts]
     assert abs(np.mean(off)) < 0.02 and np.abs(off).max() < 0.25
+
+
+def _groups(rows):
+    """The smallest id that links of 0.8 or more reach, by comparing all pairs."""
+    sets = [frozenset(minhash.shingles(t or "").tolist()) for _, t in rows]
+    group = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            both = len(sets[a] & sets[b])
+            if group[a] != group[b] and (sets[a] == sets[b] or both / len(sets[a] | sets[b]) >= 0.8):
+                group = [group[b] if g == group[a] else g for g in group]
+    return sorted((i, min(rows[k][0] for k, g in enumerate(group) if g == own)) for (i, _), own in zip(rows, group))
+
+
+@pytest.mark.parametrize("block_rows", [2_000, 8])
+def test_groups_near_copies_like_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(minhash, "BLOCK_ROWS", block_rows)
+    rng = random.Random(4)
+    rows = []
+    for family in range(12):  # texts made up for the test, each family with copies changed in a few places
+        first = [f"f{family}x{rng.randrange(500)}" for _ in range(rng.randrange(60, 400))]
+        for edits in (0, 0, 1, 1, 2, 3, 8, 20):
+            text = list(first)
+            for at in rng.sample(range(len(text)), edits):
+                text[at] = f"new{rng.random()}"
+            rows.append(" ".join(text))
+    rows += [None, "", " ", "one two", "one two", "three", "long " * 20_000, "long " * 30_000]
+    rng.shuffle(rows)
+    rows = list(enumerate(rows, 5))
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, same string")
+    got = sorted(tuple(r) for r in minhash.near_copy_groups(docs).collect())
+    assert got == _groups(rows)
+
+
+def test_groups_of_an_empty_table_and_null_ids(spark):
+    docs = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    assert minhash.near_copy_groups(docs([])).count() == 0
+    got = minhash.near_copy_groups(docs([(None, "a b"), (None, "a b"), (3, "c"), (None, "c")])).collect()
+    assert sorted(map(str, (r["component_id"] for r in got))) == ["3", "3", "None", "None"]

@@ -18,8 +18,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlines.llm.texts import map_texts
+from trendlines.operators.graph import connected_components
+from trendlines.session import write_table
+
 WORDS = 5
 FUNCTIONS = 128
+# Texts with 0.8 of their shingles in common agree on a whole band of the signature with a chance above 0.9999.
+BANDS, BAND_FUNCTIONS = 25, 5
+# Texts that share a band are compared in blocks of about so many.
+BLOCK_ROWS = 2_000
+# Likeness of signatures at which links are looked for, one after the other.
+LEVELS = (0.9, 0.8, 0.7)
 # Texts of neighbouring documents are exchanged in ranges of about so many rows, or more beyond so many ranges.
 RANGE_ROWS = 5_000
 RANGES = 5_000
@@ -150,3 +160,96 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     compared = dealt.mapInArrow(run, f"id {kind}, n_chars bigint, edited string, fingerprint string, "
                                      "edited_fingerprint string, near_edited double, near_next double")
     return compared.withColumnRenamed("id", id_col)
+
+
+def _sketch(texts: list[str]) -> list:
+    """For each text: a digest of its shingles, the shingles, the signature and the hash of each band."""
+    digests, sets, signatures, bands = [], [], [], []
+    for text in texts:
+        distinct = np.unique(shingles(text))
+        mark = signature(distinct)
+        digests.append(xxhash.xxh3_128_hexdigest(distinct.tobytes()))
+        sets.append(distinct.view(np.int64))
+        signatures.append(mark.tobytes())
+        parts = mark[:BANDS * BAND_FUNCTIONS].reshape(BANDS, BAND_FUNCTIONS)
+        bands.append(np.array([xxhash.xxh64_intdigest(x.tobytes(), seed) for seed, x in enumerate(parts)], np.uint64).view(np.int64))
+    return [digests, pa.array(sets, pa.list_(pa.int64())), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+
+
+def spanning_links(signatures: np.ndarray) -> list[tuple[int, int]]:
+    """Links between rows of signatures, fewer than rows, that join what pairs at each level of likeness join.
+
+    The likest pairs are linked first, so that few links fail when they are verified.
+    """
+    group, links = np.arange(len(signatures)), []
+    for level in LEVELS:
+        rest = np.ones(len(signatures), bool)
+        while rest.any():
+            reached = np.flatnonzero(group == group[rest.argmax()]).tolist()
+            rest[reached] = False
+            while reached and rest.any():
+                at = reached.pop()
+                others = np.flatnonzero(rest)
+                near = others[(signatures[others] == signatures[at]).mean(axis=1) >= level]
+                for other in near.tolist():
+                    if rest[other]:  # else it came with another member of its group
+                        links.append((at, other))
+                        joined = np.flatnonzero(group == group[other])
+                        group[joined] = group[at]
+                        rest[joined] = False
+                        reached.extend(joined.tolist())
+    return links
+
+
+def near_links(members: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Verified links among texts of different shingles: src, dst, jaccard.
+
+    ``members`` is a table of same (the digest), shingles, signature and bands.
+    Texts that share a band are compared by signature; a band that many share is
+    cut into blocks, and every two of them meet in a task of their own.
+    """
+    placed = members.select("same", F.explode("bands").alias("band"))
+    shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    dealt = (placed.join(shared, "band").select("same", "band", F.pmod(F.xxhash64("same"), blocks).cast("int").alias("own"),
+                                                F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+             .select("same", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def link(rows: pa.Table) -> pa.Table:
+        names = rows["same"].to_pylist()
+        marks = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, FUNCTIONS)
+        found = [sorted((names[a], names[b])) for a, b in spanning_links(marks)]
+        return pa.table({"src": pa.array([a for a, _ in found], pa.string()), "dst": pa.array([b for _, b in found], pa.string())})
+
+    found = (dealt.join(members.select("same", "signature"), "same").groupBy("band", "low", "high")
+             .applyInArrow(link, "src string, dst string").distinct())
+
+    def side(name: str) -> DataFrame:
+        return members.select(F.col("same").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+
+    both = F.size(F.array_intersect("src_shingles", "dst_shingles"))
+    jaccard = both / (F.size("src_shingles") + F.size("dst_shingles") - both)
+    return found.join(side("src"), "src").join(side("dst"), "dst").select("src", "dst", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+
+
+def near_copy_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row's group of texts that share most of their shingles: id_col, component_id.
+
+    Two texts link if the Jaccard similarity of their shingles reaches the
+    threshold, at least 0.8; ``component_id`` is the smallest id that links reach.
+    Texts with equal shingles, such as null and empty ones, are one member
+    whatever their number. A group whose ids are all null has a null id.
+    """
+    fields = "same string, shingles array<bigint>, signature binary, bands array<bigint>"
+    sketched = write_table(map_texts(docs, lambda: _sketch, fields, id_col, text_col).toDF("id", "same", "shingles", "signature", "bands"), "sketches")
+    # Copies are told apart by their digest alone; one of them brings the sketch.
+    members = write_table(sketched.groupBy("same").agg(F.min("id").alias("smallest"), F.first(F.struct("shingles", "signature", "bands")).alias("s"))
+                          .select("same", "smallest", "s.*"), "distinct-sketches")
+    links = write_table(near_links(members, threshold).select("src", "dst"), "sketch-links")
+    labelled = members.select("same", "smallest", F.col("same").alias("component"))
+    if not links.isEmpty():
+        joined = connected_components(links).select(F.col("id").alias("same"), F.col("component").alias("found"))
+        labelled = labelled.join(joined, "same", "left").select("same", "smallest", F.coalesce("found", "component").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.min("smallest").alias("component_id"))
+    groups = labelled.select("same", "component").join(smallest, "component").select("same", "component_id")
+    return sketched.select(F.col("id").alias(id_col), "same").join(groups, "same").select(id_col, "component_id")
