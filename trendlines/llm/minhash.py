@@ -163,17 +163,22 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def _sketch(texts: list[str]) -> list:
-    """For each text: a digest of its shingles, the shingles, the signature and the hash of each band."""
-    digests, sets, signatures, bands = [], [], [], []
+    """For each text: a digest of its shingles, the signature and the hash of each band."""
+    digests, signatures, bands = [], [], []
     for text in texts:
         distinct = np.unique(shingles(text))
         mark = signature(distinct)
         digests.append(xxhash.xxh3_128_hexdigest(distinct.tobytes()))
-        sets.append(distinct.view(np.int64))
         signatures.append(mark.tobytes())
         parts = mark[:BANDS * BAND_FUNCTIONS].reshape(BANDS, BAND_FUNCTIONS)
         bands.append(np.array([xxhash.xxh64_intdigest(x.tobytes(), seed) for seed, x in enumerate(parts)], np.uint64).view(np.int64))
-    return [digests, pa.array(sets, pa.list_(pa.int64())), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+    return [digests, pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
+
+
+def _distinct_shingles(texts: list[str]) -> list:
+    """For each text: the digest of its shingles and the shingles."""
+    sets = [np.unique(shingles(text)) for text in texts]
+    return [[xxhash.xxh3_128_hexdigest(x.tobytes()) for x in sets], pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
 
 
 def spanning_links(signatures: np.ndarray) -> list[tuple[int, int]]:
@@ -201,12 +206,12 @@ def spanning_links(signatures: np.ndarray) -> list[tuple[int, int]]:
     return links
 
 
-def near_links(members: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Verified links among texts of different shingles: src, dst, jaccard.
+def candidate_links(members: DataFrame) -> DataFrame:
+    """Links to verify among texts of different shingles: src, dst.
 
-    ``members`` is a table of same (the digest), shingles, signature and bands.
-    Texts that share a band are compared by signature; a band that many share is
-    cut into blocks, and every two of them meet in a task of their own.
+    ``members`` is a table of same (the digest), signature and bands. Texts that
+    share a band are compared by signature; a band that many share is cut into
+    blocks, and every two of them meet in a task of their own.
     """
     placed = members.select("same", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -221,15 +226,23 @@ def near_links(members: DataFrame, threshold: float = 0.8) -> DataFrame:
         found = [sorted((names[a], names[b])) for a, b in spanning_links(marks)]
         return pa.table({"src": pa.array([a for a, _ in found], pa.string()), "dst": pa.array([b for _, b in found], pa.string())})
 
-    found = (dealt.join(members.select("same", "signature"), "same").groupBy("band", "low", "high")
-             .applyInArrow(link, "src string, dst string").distinct())
+    return (dealt.join(members.select("same", "signature"), "same").groupBy("band", "low", "high")
+            .applyInArrow(link, "src string, dst string").distinct())
+
+
+def verified(links: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The links whose texts share enough shingles: src, dst, jaccard. ``texts`` holds text, some of them repeated."""
+    sets = (map_texts(texts.withColumn("id", F.lit(0)), lambda: _distinct_shingles, "same string, shingles array<bigint>", "id", "text")
+            .groupBy("same").agg(F.first("shingles").alias("shingles")))
+    sets = write_table(sets, "linked-shingles")
 
     def side(name: str) -> DataFrame:
-        return members.select(F.col("same").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+        return sets.select(F.col("same").alias(name), F.col("shingles").alias(f"{name}_shingles"))
 
     both = F.size(F.array_intersect("src_shingles", "dst_shingles"))
     jaccard = both / (F.size("src_shingles") + F.size("dst_shingles") - both)
-    return found.join(side("src"), "src").join(side("dst"), "dst").select("src", "dst", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    return (links.join(side("src"), "src").join(side("dst"), "dst").select("src", "dst", jaccard.alias("jaccard"))
+            .where(F.col("jaccard") >= threshold))
 
 
 def near_copy_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -240,16 +253,22 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
     Texts with equal shingles, such as null and empty ones, are one member
     whatever their number. A group whose ids are all null has a null id.
     """
-    fields = "same string, shingles array<bigint>, signature binary, bands array<bigint>"
-    sketched = write_table(map_texts(docs, lambda: _sketch, fields, id_col, text_col).toDF("id", "same", "shingles", "signature", "bands"), "sketches")
+    text_key = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), text_key.alias("text_key")).alias("row"), F.col(text_col).alias("text"))
+    sketched = write_table(map_texts(rows, lambda: _sketch, "same string, signature binary, bands array<bigint>", "row", "text"), "sketches")
     # Copies are told apart by their digest alone; one of them brings the sketch.
-    members = write_table(sketched.groupBy("same").agg(F.min("id").alias("smallest"), F.first(F.struct("shingles", "signature", "bands")).alias("s"))
-                          .select("same", "smallest", "s.*"), "distinct-sketches")
-    links = write_table(near_links(members, threshold).select("src", "dst"), "sketch-links")
+    members = write_table(sketched.groupBy("same").agg(F.min("row.id").alias("smallest"), F.min("row.text_key").alias("text_key"),
+                                                       F.first(F.struct("signature", "bands")).alias("s"))
+                          .select("same", "smallest", "text_key", "s.*"), "distinct-sketches")
+    found = write_table(candidate_links(members), "sketch-links")
+    # Only texts with a link are read again, one for each digest and its copies.
+    linked = members.join(found.select(F.explode(F.array("src", "dst")).alias("same")).distinct(), "same", "left_semi")
+    texts = docs.select(F.col(text_col).alias("text"), text_key.alias("text_key")).join(linked.select("text_key"), "text_key", "left_semi")
+    links = write_table(verified(found, texts, threshold).select("src", "dst"), "verified-links")
     labelled = members.select("same", "smallest", F.col("same").alias("component"))
     if not links.isEmpty():
         joined = connected_components(links).select(F.col("id").alias("same"), F.col("component").alias("found"))
         labelled = labelled.join(joined, "same", "left").select("same", "smallest", F.coalesce("found", "component").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("smallest").alias("component_id"))
     groups = labelled.select("same", "component").join(smallest, "component").select("same", "component_id")
-    return sketched.select(F.col("id").alias(id_col), "same").join(groups, "same").select(id_col, "component_id")
+    return sketched.select(F.col("row.id").alias(id_col), "same").join(groups, "same").select(id_col, "component_id")
