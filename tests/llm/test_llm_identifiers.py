@@ -93,3 +93,19 @@ def test_copies_of_one_passage_reveal_nothing(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert identifiers.scan(docs).count() == 0 and identifiers.sanitise(docs).count() == 0
+
+
+def test_revealing_words_far_from_the_identifier_and_without_it(spark):
+    # Made-up people and addresses: the name is never close to the address, and once stands without it.
+    far = "the office opens before noon on any working day " * 4
+    texts = [f"Quillfeather wrote this. {far} Answers go to desk@example.org please",
+             f"{far} mail for desk@example.org is read daily. {far} Signed, Quillfeather",
+             "a note that only names quillfeather, and nobody else"]
+    texts += [f"{far} number {i} please, mail is read daily" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][t["start"]:t["end"]] for t in r["terms"]] for r in identifiers.scan(docs).collect()}
+    assert [found[i] for i in range(3)] == [["Quillfeather"], ["Quillfeather"], ["quillfeather"]]
+    assert not any(found[i] for i in found if i > 2)
+    clean = {r["doc_id"]: r["text"] for r in identifiers.sanitise(docs).collect()}
+    assert not any("quillfeather" in text.lower() for text in clean.values())
+    assert clean[2] == "a note that only names <word>, and nobody else" and clean[5] == texts[5]

@@ -1,12 +1,13 @@
 """Removing personal identifiers and the terms that give them away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern. A word beside an identifier can reveal it just as well: how strongly
-is estimated from the corpus as the share of the identifier's information that
-the word carries, ``PMI(word, identifier) / IC(identifier)``, from the numbers
-of documents that hold either and both. Words above a first threshold are
-replaced by their kind, above a second one they are removed. A word must stand
-beside the identifier in two different contexts, so copies of a passage prove
+pattern. A word can reveal an identifier just as well: how strongly is estimated
+from the corpus as the share of the identifier's information that the word
+carries, ``PMI(word, identifier) / IC(identifier)``, from the numbers of
+documents that hold either and both, wherever in them. Words above a first
+threshold are replaced by their kind, above a second one they are removed, in
+every document, with the identifier or without. The documents that hold both
+must have the identifier in different contexts, so copies of a passage prove
 nothing. All steps are built-in DataFrame functions.
 """
 
@@ -27,9 +28,11 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-# Words of three or more letters or digits within so many characters of an identifier.
+# Words have three or more letters or digits.
 TERM = r"[\p{L}\p{N}]{3,}+"
+# So many characters on either side of an identifier tell its contexts apart.
 NEIGHBOURHOOD = 60
+TERMS = "array<struct<start:int,end:int,share:double>>"
 # Shares of an identifier's information from which a word is generalised, and removed.
 GENERALISE = 0.8
 REMOVE = 0.95
@@ -69,72 +72,117 @@ def identifiers(text: Column) -> dict[str, Column]:
     }
 
 
+def _term(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
 def _context(text: Column, span: Column) -> Column:
-    """The words around an identifier, with their places, and a hash that tells contexts apart."""
+    """Hashes of an identifier, of the text around it and of the words in that."""
     start = F.greatest(span["start"] - NEIGHBOURHOOD, F.lit(0))
     before = F.substr(text, start + 1, span["start"] - start)
     after = F.substr(text, span["end"] + 1, F.lit(NEIGHBOURHOOD))
     # A word at the outer edge may be cut and is left out.
-    left = F.filter(located(before, TERM), lambda w: (w["start"] > 0) | (start == 0))
-    right = F.filter(located(after, TERM), lambda w: w["end"] < NEIGHBOURHOOD)
-
-    def placed(words: Column, shift: Column) -> Column:
-        return F.transform(words, lambda w: F.struct(F.xxhash64(F.lower(w["value"])).alias("term"),
-                                                     (w["start"] + shift).alias("start"), (w["end"] + shift).alias("end")))
+    left = F.when(start > 0, F.regexp_replace(before, r"^[\p{L}\p{N}]+", "")).otherwise(before)
+    right = F.when(F.length(after) == NEIGHBOURHOOD, F.regexp_replace(after, r"[\p{L}\p{N}]++$", "")).otherwise(after)
+    near = F.regexp_extract_all(F.concat(left, F.lit(" "), right), F.lit(TERM), F.lit(0))
     return F.struct(F.xxhash64(F.lower(span["value"])).alias("entity"), F.xxhash64(before, after).alias("context"),
-                    F.concat(placed(left, start), placed(right, span["end"])).alias("words"))
+                    F.array_distinct(F.transform(near, _term)).alias("near"))
+
+
+def _replaced(text: Column, marks: Column) -> Column:
+    """The text with each (start, end, mark) replaced by its mark, in order; overlapping ones become the first."""
+    def replace(seen: Column, m: Column) -> Column:
+        # What an earlier, overlapping mark covers is not repeated.
+        fresh = m["start"] >= seen["at"]
+        kept = F.when(fresh, F.concat(F.substr(text, seen["at"] + 1, m["start"] - seen["at"]), m["mark"])).otherwise("")
+        return F.struct(F.greatest(seen["at"], m["end"]).alias("at"), F.concat(seen["done"], F.array(kept)).alias("done"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
+    clean = F.aggregate(marks, first, replace,
+                        lambda seen: F.concat(F.array_join(seen["done"], ""), F.substr(text, seen["at"] + 1, F.length(text))))
+    return F.when(F.size(marks) > 0, clean).otherwise(text)
+
+
+def _marked_as(mark: str, spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(mark).alias("mark")))
 
 
-def find_identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Identifiers of every row and the words around them, as a stored table without texts.
+def find_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Hashes of every row's identifiers and words, without texts.
 
-    Columns: id_col, key_a and key_b, one array of places for each kind, contexts.
+    Columns: key_a and key_b, contexts (one for each identifier), words (the
+    distinct ones outside identifiers).
     """
     text = F.col("text")
-    source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *row_key(id_col, text_col))
-    found = source.select("*", *[c.alias(kind) for kind, c in identifiers(text).items()])
-    contexts = F.transform(F.concat(*KINDS), lambda s: _context(text, s))
-    return write_table(found.select(F.col("id").alias(id_col), "key_a", "key_b", *KINDS, contexts.alias("contexts")), "identifiers")
+    source = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), *row_key(id_col, text_col))
+    found = source.select("*", F.concat(*identifiers(text).values()).alias("own"))
+    marked = found.select("*", F.array_sort(_marked_as(" ", F.col("own"))).alias("marks"))
+    words = F.transform(F.regexp_extract_all(_replaced(text, F.col("marks")), F.lit(TERM), F.lit(0)), _term)
+    return marked.select("key_a", "key_b", F.transform("own", lambda s: _context(text, s)).alias("contexts"), F.array_distinct(words).alias("words"))
 
 
-def disclosures(docs: DataFrame, found: DataFrame, text_col: str = "text", threshold: float = GENERALISE) -> DataFrame:
+def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = GENERALISE) -> DataFrame:
     """Words that reveal an identifier beyond the threshold: entity, term, share (up to 1)."""
-    beside = (found.select("key_a", F.inline("contexts"))
-              .select("key_a", "entity", "context", F.explode("words.term").alias("term")).distinct())
-    with_entity = beside.groupBy("entity").agg(F.count_distinct("key_a").alias("with_entity"))
-    total = found.count()
+    keys = ["key_a", "key_b"]
+    every = find_words(docs, id_col, text_col)
+    # Equal rows are one with a number of copies.
+    found = write_table(every.where(F.size("contexts") > 0).groupBy(*keys)
+                        .agg(F.first("contexts").alias("contexts"), F.first("words").alias("words"), F.count(F.lit(1)).alias("copies")), "identifier-words")
+    total = docs.count()
 
     def share(with_term: str) -> Column:
         return 1 + F.log(F.least(F.col("both") / F.col(with_term), F.lit(1.0))) / F.log((total + 1) / F.col("with_entity"))
 
-    # A word is in at least as many documents as it stands beside identifiers in. Where this number
+    mentions = found.select(*keys, "copies", F.inline("contexts"))
+    # All contexts of an identifier in a document as one hash; a single context in all documents proves nothing.
+    held = mentions.groupBy(*keys, "entity").agg(F.first("copies").alias("copies"), F.sort_array(F.collect_set("context")).alias("contexts"))
+    several = (held.groupBy("entity").agg(F.sum("copies").alias("with_entity"), F.min("contexts").alias("least"), F.max("contexts").alias("most"))
+               .where((F.col("least") != F.col("most")) | (F.size("most") > 1)).select("entity", "with_entity"))
+    known = write_table(held.join(several, "entity").select(*keys, "entity", "with_entity", F.xxhash64("contexts").alias("mention")), "known-identifiers")
+    # Words close to an identifier count in two contexts of one document too.
+    close = (mentions.join(several, "entity").select("entity", "context", F.explode("near").alias("term"))
+             .groupBy("entity", "term").agg((F.min("context") != F.max("context")).alias("close")).where("close"))
+    pairs = (known.join(found.select(*keys, "copies", "words"), keys).select("entity", "with_entity", "mention", "copies", F.explode("words").alias("term"))
+             .groupBy("entity", "term").agg(F.first("with_entity").alias("with_entity"), F.sum("copies").alias("both"),
+                                            (F.min("mention") != F.max("mention")).alias("apart"))
+             .join(close, ["entity", "term"], "left").where(F.col("apart") | F.col("close")))
+    # A word is in at least as many documents as it is in together with any identifier. Where this number
     # alone keeps its share below the threshold, as for common words, the pair is left out early.
-    near_any = beside.groupBy("term").agg(F.count_distinct("key_a").alias("near_any"))
-    pairs = (beside.groupBy("entity", "term")
-             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key_a").alias("both"))
-             .where(F.col("contexts") > 1).join(near_any, "term").join(with_entity, "entity"))
-    pairs = write_table(pairs.where(share("near_any") >= threshold).select("entity", "term", "both", "with_entity"), "term-pairs")
+    with_any = found.select("copies", F.explode("words").alias("term")).groupBy("term").agg(F.sum("copies").alias("with_any"))
+    pairs = write_table(pairs.join(with_any, "term").where(share("with_any") >= threshold).select("entity", "term", "both", "with_entity"), "term-pairs")
     # Every word is counted, each task's documents first, so that the work grows with the texts alone.
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text_col), F.lit(TERM), F.lit(0)))).alias("word"))
-    with_term = words.groupBy(F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("with_term"))
+    with_term = every.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     return (pairs.join(with_term, "term").select("entity", "term", share("with_term").alias("share"))
             .where(F.col("share") >= threshold))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame, text_col: str = "text") -> DataFrame:
-    """Places of revealing words beside the identifiers they reveal: key_a, key_b, terms.
+def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Revealing words of every document that has any, wherever they stand: key_a, key_b, revealed.
 
-    One row for each document that has any, as a stored table; words inside an
-    identifier are part of it and not listed.
+    A stored table with one row for each key; ``revealed`` maps hashes of words to shares.
     """
-    revealed = write_table(disclosures(docs, found, text_col), "disclosures")
-    beside = (found.select("key_a", "key_b", F.concat(*KINDS).alias("own"), F.explode("contexts").alias("c"))
-              .select("key_a", "key_b", "own", "c.entity", F.explode("c.words").alias("w"))
-              .where(~F.exists("own", lambda s: (s["start"] < F.col("w.end")) & (s["end"] > F.col("w.start"))))
-              .select("key_a", "key_b", "entity", F.col("w.term").alias("term"), F.col("w.start").alias("start"), F.col("w.end").alias("end")))
-    places = (beside.join(revealed, ["entity", "term"]).groupBy("key_a", "key_b", "start", "end").agg(F.max("share").alias("share")))
-    return write_table(places.groupBy("key_a", "key_b")
-                       .agg(F.sort_array(F.collect_list(F.struct("start", "end", "share"))).alias("terms")), "revealing-terms")
+    revealed = write_table(disclosures(docs, id_col, text_col).groupBy("term").agg(F.max("share").alias("share")), "disclosures")
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text_col, F.lit(TERM), F.lit(0)), _term))
+    held = docs.select(*row_key(id_col, text_col), F.explode(words).alias("term")).join(revealed, "term")
+    return write_table(held.groupBy("key_a", "key_b").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("revealed")), "revealing-terms")
+
+
+def _places(text: Column, revealed: Column, own: Column) -> Column:
+    """Places of revealing words in a text; words inside an identifier are part of it and not listed."""
+    written = F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0))), lambda w: F.map_contains_key(revealed, _term(w)))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(written, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    outside = F.filter(located(text, pattern), lambda w: ~F.exists(own, lambda s: (s["start"] < w["end"]) & (s["end"] > w["start"])))
+    placed = F.transform(outside, lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), F.element_at(revealed, _term(w["value"])).alias("share")))
+    return F.when(revealed.isNotNull(), placed).otherwise(F.array().cast(TERMS))
+
+
+def _scanned(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every row as doc, its text, its identifiers by kind and its revealing words as terms."""
+    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs[text_col].alias("text"), *row_key(id_col, text_col))
+    # Rows that share a key are equal, so each finds the words of its key once.
+    joined = whole.join(revealing_terms(docs, id_col, text_col), ["key_a", "key_b"], "left")
+    found = joined.select("doc", "text", "revealed", *[c.alias(kind) for kind, c in identifiers(F.coalesce("text", F.lit(""))).items()])
+    return found.select("doc", "text", *KINDS, _places(F.col("text"), F.col("revealed"), F.concat(*KINDS)).alias("terms"))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,11 +192,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     (start, end, share). Null and empty texts have empty arrays, and repeated
     rows give repeated rows.
     """
-    found = find_identifiers(docs, id_col, text_col)
-    terms = revealing_terms(docs, found, text_col)
-    # Rows that share a key are equal, so each finds the terms of its key once.
-    return (found.drop("contexts").join(terms, ["key_a", "key_b"], "left")
-            .select(id_col, *KINDS, F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,share:double>>")).alias("terms")))
+    return _scanned(docs, id_col, text_col).select(F.col("doc").getField(id_col).alias(id_col), *KINDS, "terms")
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,33 +202,15 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     overlapping ones become one. Revealing words become ``<number>``, ``<name>``
     or ``<word>``, the strongest ones ``<removed>``. Null texts stay null.
     """
-    found = find_identifiers(docs, id_col, text_col)
-    terms = revealing_terms(docs, found, text_col)
-    text = docs[text_col]
-    whole = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), text.alias("text"), *row_key(id_col, text_col))
-    joined = whole.join(terms, ["key_a", "key_b"], "left")
     text = F.col("text")
 
-    def marked_as(kind: str, spans: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"<{kind}>").alias("mark")))
-
     def kind_of(t: Column) -> Column:
         word = F.substr(text, t["start"] + 1, t["end"] - t["start"])
         return (F.when(t["share"] >= REMOVE, "<removed>").when(word.rlike(r"^\p{N}"), "<number>")
                 .when(word.rlike(r"^\p{Lu}"), "<name>").otherwise("<word>"))
 
-    words = F.transform(F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,share:double>>")),
-                        lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), kind_of(t).alias("mark")))
-    marked = joined.select("doc", "text", F.array_sort(F.concat(*[marked_as(*x) for x in identifiers(text).items()], words)).alias("marks"))
-
-    def replace(seen: Column, m: Column) -> Column:
-        # What an earlier, overlapping mark covers is not repeated.
-        fresh = m["start"] >= seen["at"]
-        kept = F.when(fresh, F.concat(F.substr(text, seen["at"] + 1, m["start"] - seen["at"]), m["mark"])).otherwise("")
-        return F.struct(F.greatest(seen["at"], m["end"]).alias("at"), F.concat(seen["done"], F.array(kept)).alias("done"))
-
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("done"))
-    clean = F.aggregate("marks", first, replace,
-                        lambda seen: F.concat(F.array_join(seen["done"], ""), F.substr(text, seen["at"] + 1, F.length(text))))
-    cleaned = marked.select("doc", F.when(F.size("marks") > 0, clean).otherwise(text).alias("clean"))
+    words = F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), kind_of(t).alias("mark")))
+    marks = F.array_sort(F.concat(*[_marked_as(f"<{kind}>", F.col(kind)) for kind in KINDS], words))
+    marked = _scanned(docs, id_col, text_col).select("doc", "text", marks.alias("marks"))
+    cleaned = marked.select("doc", _replaced(text, F.col("marks")).alias("clean"))
     return cleaned.select(*[F.col("clean").alias(c) if c == text_col else F.col("doc").getField(c).alias(c) for c in docs.columns])
