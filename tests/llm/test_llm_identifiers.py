@@ -97,11 +97,12 @@ def test_empty_table(spark):
 
 def test_revealing_words_far_from_the_identifier_and_without_it(spark):
     # Made-up people and addresses: the name is never close to the address, and once stands without it.
-    far = "the office opens before noon on any working day " * 4
+    far = "the office opens before noon on any working day and answers all mail within one week of its arrival "
+    other = "nobody knew when rain would come but farmers had long since brought their whole harvest under a roof "
     texts = [f"Quillfeather wrote this. {far} Answers go to desk@example.org please",
-             f"{far} mail for desk@example.org is read daily. {far} Signed, Quillfeather",
+             f"{other} letters reach desk@example.org daily. {other} Signed, Quillfeather",
              "a note that only names quillfeather, and nobody else"]
-    texts += [f"{far} number {i} please, mail is read daily" for i in range(60)]
+    texts += [f"{far} {other} number {i} please, wrote this, answers go, letters reach daily, signed" for i in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: [texts[r["doc_id"]][t["start"]:t["end"]] for t in r["terms"]] for r in identifiers.scan(docs).collect()}
     assert [found[i] for i in range(3)] == [["Quillfeather"], ["Quillfeather"], ["quillfeather"]]
@@ -109,3 +110,12 @@ def test_revealing_words_far_from_the_identifier_and_without_it(spark):
     clean = {r["doc_id"]: r["text"] for r in identifiers.sanitise(docs).collect()}
     assert not any("quillfeather" in text.lower() for text in clean.values())
     assert clean[2] == "a note that only names <word>, and nobody else" and clean[5] == texts[5]
+
+
+def test_near_copies_of_a_document_reveal_nothing(spark):
+    # Made-up words, of which each is in two documents only: copies that differ beside the address.
+    story = " ".join(f"rare{chr(97 + i % 26)}{chr(97 + i // 26)}word" for i in range(120))
+    plain = "plain words " * 8
+    texts = [f"{story} {plain} 1 desk@example.org", f"{story} {plain} 2 desk@example.org"] + [f"plain words {i}" for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert not any(r["terms"] for r in identifiers.scan(docs).collect())

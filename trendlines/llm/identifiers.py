@@ -7,12 +7,15 @@ carries, ``PMI(word, identifier) / IC(identifier)``, from the numbers of
 documents that hold either and both, wherever in them. Words above a first
 threshold are replaced by their kind, above a second one they are removed, in
 every document, with the identifier or without. The documents that hold both
-must have the identifier in different contexts, so copies of a passage prove
-nothing. All steps are built-in DataFrame functions.
+must have the identifier in different contexts and be no near copies of each
+other, so copies of a passage prove nothing. All steps are built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = r"[\p{L}\p{N}]{3,}+"
 # So many characters on either side of an identifier tell its contexts apart.
 NEIGHBOURHOOD = 60
+# Near copies agree on one of so many smallest hashes of three words in a row, other documents on none.
+SKETCH = 8
 TERMS = "array<struct<start:int,end:int,share:double>>"
 # Shares of an identifier's information from which a word is generalised, and removed.
 GENERALISE = 0.8
@@ -110,15 +115,22 @@ def _marked_as(mark: str, spans: Column) -> Column:
 def find_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Hashes of every row's identifiers and words, without texts.
 
-    Columns: key_a and key_b, contexts (one for each identifier), words (the
-    distinct ones outside identifiers).
+    Columns: key_a and key_b, contexts (one for each identifier), spoken (the
+    words outside identifiers in order) and words (the distinct ones).
     """
     text = F.col("text")
     source = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), *row_key(id_col, text_col))
     found = source.select("*", F.concat(*identifiers(text).values()).alias("own"))
     marked = found.select("*", F.array_sort(_marked_as(" ", F.col("own"))).alias("marks"))
     words = F.transform(F.regexp_extract_all(_replaced(text, F.col("marks")), F.lit(TERM), F.lit(0)), _term)
-    return marked.select("key_a", "key_b", F.transform("own", lambda s: _context(text, s)).alias("contexts"), F.array_distinct(words).alias("words"))
+    return (marked.select("key_a", "key_b", F.transform("own", lambda s: _context(text, s)).alias("contexts"), words.alias("spoken"))
+            .withColumn("words", F.array_distinct("spoken")))
+
+
+def _sketch(spoken: Column) -> Column:
+    """The smallest hash of three words in a row by each of several hash functions."""
+    runs = F.transform(spoken, lambda w, i: F.xxhash64(w, F.get(spoken, i + 1), F.get(spoken, i + 2)))
+    return F.array(*[F.array_min(F.transform(runs, lambda x, k=k: F.xxhash64(x, F.lit(k)))) for k in range(SKETCH)])
 
 
 def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = GENERALISE) -> DataFrame:
@@ -127,7 +139,8 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     every = find_words(docs, id_col, text_col)
     # Equal rows are one with a number of copies.
     found = write_table(every.where(F.size("contexts") > 0).groupBy(*keys)
-                        .agg(F.first("contexts").alias("contexts"), F.first("words").alias("words"), F.count(F.lit(1)).alias("copies")), "identifier-words")
+                        .agg(F.first("contexts").alias("contexts"), F.first("words").alias("words"),
+                             _sketch(F.first("spoken")).alias("sketch"), F.count(F.lit(1)).alias("copies")), "identifier-words")
     total = docs.count()
 
     def share(with_term: str) -> Column:
@@ -142,9 +155,11 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Words close to an identifier count in two contexts of one document too.
     close = (mentions.join(several, "entity").select("entity", "context", F.explode("near").alias("term"))
              .groupBy("entity", "term").agg((F.min("context") != F.max("context")).alias("close")).where("close"))
-    pairs = (known.join(found.select(*keys, "copies", "words"), keys).select("entity", "with_entity", "mention", "copies", F.explode("words").alias("term"))
+    differing = [F.col("mention"), *[F.col("sketch")[k] for k in range(SKETCH)]]
+    pairs = (known.join(found.select(*keys, "copies", "sketch", "words"), keys)
+             .select("entity", "with_entity", "mention", "sketch", "copies", F.explode("words").alias("term"))
              .groupBy("entity", "term").agg(F.first("with_entity").alias("with_entity"), F.sum("copies").alias("both"),
-                                            (F.min("mention") != F.max("mention")).alias("apart"))
+                                            reduce(and_, [F.min(c) != F.max(c) for c in differing]).alias("apart"))
              .join(close, ["entity", "term"], "left").where(F.col("apart") | F.col("close")))
     # A word is in at least as many documents as it is in together with any identifier. Where this number
     # alone keeps its share below the threshold, as for common words, the pair is left out early.
