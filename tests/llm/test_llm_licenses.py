@@ -48,6 +48,11 @@ def test_rules_and_suppression(spark):
     ) == ["apache-2.0", "agpl-3.0", "gpl,gpl-2.0", "cc-by,mit", "", "", "", "mit"]
 
 
+def test_rules_match_without_general_words(spark):
+    assert _labels(spark, "Distributed under the 3-clause BSD terms.", "see https://mozilla.org/MPL/2.0/", "creativecommons.org/publicdomain/zero/1.0/",
+                   "Altered source versions must be plainly marked") == ["bsd-3-clause", "mpl-2.0", "cc0-1.0", "zlib"]
+
+
 def test_every_rule_is_reached_by_its_keyword(spark):
     made = licenses.rules()
     assert len(made) > 200

@@ -8,6 +8,7 @@ suppresses those that lie inside it. All steps are built-in DataFrame functions.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -127,13 +128,19 @@ def rules() -> list[Rule]:
     for x in LICENSES:
         made += [
             Rule(x.label, 1, "spdx-license-identifier", rf"(?i)spdx-license-identifier:\s*\(?(?:[\w.+-]+\s+(?:or|and|with)\s+)*+{x.identifier}(?![\w.-])"),
-            Rule(x.label, 2, _literal(x.grant), f"(?i){_spaced(x.grant)}"),
+            Rule(x.label, 2, _longest_word(x.grant), f"(?i){_spaced(x.grant)}"),
             Rule(x.label, 3, _literal(x.address.replace("\\", "")), f"(?i){x.address}"),
             Rule(x.label, 4, x.keyword, rf"(?i)(?<![\w-])(?:{_spaced(x.name)})(?![\w-])"),
         ]
     return made
 
 
+def _longest_word(pattern: str) -> str:
+    """The longest word that every match of a sentence's pattern has, so that few other texts have it."""
+    always = re.sub(r"\([^()]*\)\??|\.\{[^}]*\}|\[[^]]*\]|\\.", " ", pattern).replace(" ?", " ")
+    return max(re.findall(r"[a-z]+", always), key=len)
+
+
 def _literal(pattern: str) -> str:
     """The first word of a pattern that starts with plain text."""
     head = pattern.split("(")[0].split(".{")[0].split("?")[0]
@@ -152,9 +159,7 @@ def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     keywords = sorted({r.keyword for r in table})
     lower = F.lower(text_col)
     present = F.filter(F.array(*[F.when(lower.contains(k), F.lit(k)) for k in keywords]), lambda k: k.isNotNull())
-    # Most texts have no license at all, and one scan tells.
-    hinted = docs.where(F.col(text_col).rlike(r"(?i)licen[cs]e|spdx|copyright|public domain|permission|redistribution|(?<![a-z])cc(?:0|[ -]by)"))
-    tried = (hinted.select(*row_key(id_col, text_col), F.col(text_col).alias("text"), F.explode(present).alias("keyword"))
+    tried = (docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"), F.explode(present).alias("keyword"))
              .join(F.broadcast(rule_table(docs.sparkSession)), "keyword"))
     found = (tried.select("key_a", "key_b", "label", "priority", F.explode(located(F.col("text"), F.col("pattern"))).alias("s"))
              .select("key_a", "key_b", "label", "priority", "s.start", "s.end").distinct())
