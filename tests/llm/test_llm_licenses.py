@@ -53,6 +53,10 @@ def test_rules_match_without_general_words(spark):
                    "Altered source versions must be plainly marked") == ["bsd-3-clause", "mpl-2.0", "cc0-1.0", "zlib"]
 
 
+def test_names_broken_over_lines(spark):
+    assert _labels(spark, "GNU General\nPublic License, version 3", "# Server Side\n# Public License") == ["gpl,gpl-3.0", "sspl-1.0"]
+
+
 def test_every_rule_is_reached_by_its_keyword(spark):
     made = licenses.rules()
     assert len(made) > 200

@@ -31,7 +31,7 @@ PHRASES = {
 
 class License(NamedTuple):
     label: str
-    keyword: str  # in lower case, part of every match of the name
+    keyword: str  # in lower case, words of every match of the name; the longest one is looked up, as lines may break between them
     name: str  # pattern of its name; a blank stands for any white space or sign between words
     identifier: str  # pattern of its short identifier
     address: str  # pattern of its place on the web, without the protocol
@@ -130,7 +130,7 @@ def rules() -> list[Rule]:
             Rule(x.label, 1, "spdx-license-identifier", rf"(?i)spdx-license-identifier:\s*\(?(?:[\w.+-]+\s+(?:or|and|with)\s+)*+{x.identifier}(?![\w.-])"),
             Rule(x.label, 2, _longest_word(x.grant), f"(?i){_spaced(x.grant)}"),
             Rule(x.label, 3, _literal(x.address.replace("\\", "")), f"(?i){x.address}"),
-            Rule(x.label, 4, x.keyword, rf"(?i)(?<![\w-])(?:{_spaced(x.name)})(?![\w-])"),
+            Rule(x.label, 4, max(x.keyword.split(), key=len), rf"(?i)(?<![\w-])(?:{_spaced(x.name)})(?![\w-])"),
         ]
     return made
 
