@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from trendlines.llm import jobs, toxicity
@@ -50,6 +51,11 @@ def test_held_out_labels(spark, data_root):
     assert scored.where("score is null or score < 0 or score > 1").isEmpty()
 
 
+def test_rare_words_of_toxic_texts_alone_score():
+    counts = pd.DataFrame({"word": ["rare", "mixed", "even", "everywhere"], "toxic": [8, 8, 8, 352], "clean": [0, 2, 67, 2948]})
+    assert list(toxicity.word_scores(counts, 352, 2948).index) == ["rare", "mixed"]
+
+
 def test_odd_rows(spark):
     # Made-up texts: the toxic ones repeat one insult.
     rows = [(i, "some calm words of no harm at all", 0) for i in range(30)] + [(i, f"you blockhead number {i} you blockhead", 1) for i in range(30, 60)]

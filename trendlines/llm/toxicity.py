@@ -29,7 +29,7 @@ SAMPLE_ROWS = 30_000
 MODEL_WORDS = 20_000
 # Prior weight, in texts, of a word's share in both classes together.
 PRIOR_TEXTS = 50.0
-# A word scores if its log-odds exceed this many standard deviations.
+# A word scores if its likelihood ratio against an equal share in both classes is as rare as this many standard deviations.
 SIGNIFICANCE = 4.0
 
 _word = re.compile(r"[^\W\d_]+")
@@ -103,8 +103,13 @@ def word_scores(counts: pd.DataFrame, toxic: int, clean: int) -> pd.Series:
     prior = PRIOR_TEXTS * (counts["toxic"] + counts["clean"]) / (toxic + clean)
     a, b = counts["toxic"] + prior, counts["clean"] + prior
     odds = np.log(a / (toxic + PRIOR_TEXTS - a).clip(lower=0.5)) - np.log(b / (clean + PRIOR_TEXTS - b).clip(lower=0.5))
-    z = odds / np.sqrt(1 / a + 1 / b)
-    return odds[z > SIGNIFICANCE].set_axis(counts["word"][z > SIGNIFICANCE])
+    # Unlike a variance of the log-odds, the likelihood ratio holds for words that no clean text has.
+    pooled = (counts["toxic"] + counts["clean"]) / (toxic + clean)
+    ratio = sum(n * np.log((n / (size * share)).where(n > 0, 1.0))
+                for size, held in ((toxic, counts["toxic"]), (clean, counts["clean"]))
+                for n, share in ((held, pooled), (size - held, 1 - pooled)))
+    kept = (odds > 0) & (2 * ratio > SIGNIFICANCE ** 2)
+    return odds[kept].set_axis(counts["word"][kept])
 
 
 def chance_decay(scores: np.ndarray, shares: np.ndarray, cost: float) -> float:
