@@ -52,6 +52,11 @@ def test_job_digests(spark, data_root, tables):
     ("export SIGNING_KEY=Zq81kk20pq\nrun", ["Zq81kk20pq"]),
     ("base=Zq81kk20pq\nSIGNING_KEY=${base}", ["Zq81kk20pq"]),
     ('token_count = "123456789"\nclient_pwd = "changeme"\ntitle = "Zq81kk20pq"', []),
+    ('api_key: str = "Zq81kk20pq"', ["Zq81kk20pq"]),
+    ('const password: string = "Zq81kk20pq";', ["Zq81kk20pq"]),
+    ('private val authToken: String? = "Zq81kk20pq"', ["Zq81kk20pq"]),
+    ("db_pwd: Optional[str] = 'Zq81kk20pq'\ntoken: str | None='hj3Kq9zzT'", ["Zq81kk20pq", "hj3Kq9zzT"]),
+    ("password: Zq81kk20pq=\nname = x", ["Zq81kk20pq="]),
     ("pwd == other", []),
     ("he said: hello", []),
 ])

@@ -28,8 +28,12 @@ FORMS = (
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
 )
 
-# One assignment: a name, perhaps quoted, and a sign. Names start where no longer name does.
-_target = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{0,2}+[ \t]*+(?::=|=>|[:=])(?!=)[ \t]*+""")
+# A declared type, such as str, Optional[str] or string | null, before an equals sign and a value.
+# Without a blank before the sign a quoted value must follow, as encoded values may end in that sign.
+_one_type = r"""[A-Za-z_][\w.]*+(?:[<\[][\w.,|?<>\[\] \t]*+)?+\??+"""
+_type = rf"""[ \t]*+{_one_type}(?:[ \t]*+[|&][ \t]*+{_one_type})*+(?=[ \t]++=[ \t]*+["'\w$]|=[ \t]*+["']\w)[ \t]*+"""
+# One assignment: a name, perhaps quoted, perhaps a type, and a sign. Names start where no longer name does.
+_target = re.compile(rf"""(?<![\w.-])([A-Za-z_][\w.-]*+)["'\]]{{0,2}}+[ \t]*+(?::{_type}=|:=|=>|[:=])(?!=)[ \t]*+""")
 # One part of a value: a quoted literal, a reference to a variable, or a bare word.
 _part = re.compile(r"""(?:[rbuf]?"([^"\n\\]*+(?:\\.[^"\n\\]*+)*+)"|[rbuf]?'([^'\n\\]*+(?:\\.[^'\n\\]*+)*+)'|\$\{?([A-Za-z_]\w*+)\}?|([^\s"'`,;(){}\[\]<>+]++))""")
 _plus = re.compile(r"[ \t]*+\+[ \t]*+")
