@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlines.llm import (byte_bpe, credentials, identifiers, licenses, minhash, packing, simhash,
-                            token_counts, toxicity, vector_search)
+from trendlines.llm import (byte_bpe, credentials, identifiers, importance, licenses, minhash, packing,
+                            posting_lists, simhash, token_counts, toxicity, vector_search)
 from trendlines.llm.texts import read, tokenizer_file
 
 
@@ -104,3 +104,13 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """MinHash fingerprint of every text and of its mix with the next document."""
     return (minhash.compare_with_next(read(spark, folder, "documents"))
             .withColumnRenamed("edited", "edited_sha256"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Twentieth of the documents drawn by their likeness to the texts of ``benchmark``."""
+    return importance.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=5, least_words=20, seed=42)
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to every hundredth one, nearly always the true ones."""
+    return posting_lists.nearest(read(spark, folder, "embeddings"), "vec_id % 100 = 0", k=10)
