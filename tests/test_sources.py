@@ -279,3 +279,13 @@ def test_backfill_of_an_emptied_range(spark, scratch):
     store(rows, 0)
     store(rows.limit(0), 1)
     assert [r["hashtag"] for r in spark.read.parquet(f"{scratch}/table").collect()] == ["B"]
+
+
+def test_only_one_complete_object_is_a_status(spark):
+    # Lines made up for the test.
+    whole = '{"text": "a", "user": {"name": "n"}}'
+    lines = {whole: "status", f" {whole} ": "status", '{"text": 1, "text": "a", "user": {"name": "n"}}': "status", f"{whole}],": "malformed",
+             f"{whole}],[{whole}": "malformed", f"{whole},{whole}": "malformed", f"{whole}]": "malformed", f"{whole}{whole}": "malformed", f"{whole},1": "malformed",
+             f"[{whole}]": "malformed", '{"delete": null}': "delete", "": "malformed", "1": "malformed", '{"text": null, "user": {"name": "n"}}': "incomplete"}
+    rows = spark.createDataFrame([(i, None, line) for i, line in enumerate(lines)], "line_id long, received_at timestamp, line string")
+    assert [r["kind"] for r in feed.triage(rows).orderBy("line_id").collect()] == list(lines.values())

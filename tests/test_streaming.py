@@ -16,18 +16,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from trendlines import schemas
-from trendlines.operators import graph
+from trendlines.operators import entities, graph
 from trendlines.plans import feed as feed_plans
 from trendlines.plans import hashtags, updates, users
+from trendlines.sources import feed as feed_source
 from trendlines.sources.tables import read_table, stream_table
 from trendlines.streaming import graph as sgraph
-from trendlines.streaming import ingest, ranker
+from trendlines.streaming import feed_boards, ingest, ranker
 from trendlines.streaming import jobs as stream_jobs
 from trendlines.streaming.jobs import AUTHORS, HASHTAGS
 from trendlines.streaming.leaderboards import (
-    csv_ledger, current_rankings, labelled, report_ledger, run_leaderboard)
+    LeaderboardSink, csv_ledger, current_rankings, labelled, report_ledger, run_leaderboard)
 
-from oracle import spark_rows
+from oracle import assert_same, duck, spark_rows
 
 PARTS = 4
 
@@ -291,3 +292,41 @@ def test_tables_of_part_files_and_missing_tables(spark, scratch, small, name, jo
     assert run(spark, scratch, f"{scratch}/out").count() == run(spark, small).count() > 0
     with pytest.raises(AnalysisException):
         run(spark, f"{scratch}/nothing")
+
+
+def test_feed_boards_go_on_after_a_stop_between_outputs(spark, scratch, small, monkeypatch):
+    folder, files = f"{scratch}/landing", land(spark, small, "feed_lines", "received_at", scratch)
+    out = f"{scratch}/out"
+    publish(files, 2)
+
+    def run():
+        lines = stream_table(spark, folder, "feed_lines", max_files_per_trigger=1, pattern="feed_lines-*.parquet")
+        return feed_boards.run_feed_boards(lines, out, f"{scratch}/checkpoint", stream_jobs.FEED_BOARDS)
+
+    sink = run()
+    seen = spark_rows(sink.rankings(spark))
+    publish(files, PARTS, start=2)
+    write = LeaderboardSink.__call__
+
+    def stop_at_hashtags(self, posts, batch_id):
+        if self.board.key == "hashtag":
+            raise RuntimeError("stopped for the test")
+        write(self, posts, batch_id)
+
+    with monkeypatch.context() as m, pytest.raises(Exception):
+        m.setattr(LeaderboardSink, "__call__", stop_at_hashtags)
+        run()
+    assert spark_rows(sink.rankings(spark)) == seen  # no board runs ahead of the others
+    sink = run()
+    assert_same(sink.rankings(spark), duck(small), stream_jobs.STREAM_FEED_BOARDS_SQL)
+    lines = read_table(spark, small, "feed_lines")
+    posts, rest = feed_source.split_feed(lines)
+    edges = graph.mention_edges(entities.extract_links(posts.withColumnRenamed("line_id", "post_id")))
+    assert spark_rows(spark.read.parquet(f"{out}/graph/edges")) == spark_rows(edges)
+    assert spark_rows(spark.read.parquet(f"{out}/graph/communities")) == spark_rows(graph.prune_isolated_pairs(edges))
+    assert spark_rows(ingest.quarantined_lines(spark, out)) == spark_rows(rest)
+    for chain in ("users", "mentions"):
+        blocks = report_ledger(spark, f"{out}/{chain}")
+        assert blocks.count() == blocks.select("window_end").distinct().count() == sink.rankings(spark).where(F.col("chain") == chain).select("window_end").distinct().count()
+    for minutes, name in HASHTAGS.csv_files.items():
+        assert csv_ledger(spark, f"{out}/hashtags", name).count() == sink.rankings(spark).where(f"chain = 'hashtags' and window_s = {minutes * 60}").count()

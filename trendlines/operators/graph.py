@@ -114,3 +114,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = e.select(F.col("u").alias("id"), F.col("v").alias("component")).join(sizes, "component")
     roots = sizes.select(F.col("component").alias("id"), "component", "size")
     return members.select("id", "component", "size").unionByName(roots)
+
+
+def influence(links: DataFrame, damping: float = 0.85, error: float = 1e-4,
+              author: str = "username", mention: str = "mention") -> DataFrame:
+    """PageRank of everyone in the mention graph: id, score. Scores sum to 1.
+
+    Each author passes ``damping`` of their score on to the people they mention,
+    in equal parts; repeated links count once and self-mentions not at all. People
+    who mention nobody pass theirs on to all alike, which scales all scores by
+    the same factor. So that share is left out here, each vertex starts with 1, and the
+    sums are divided by their total in the end.
+
+    A round carries what the last one added two links further. If it shrinks everywhere, at least
+    by a factor, it goes on shrinking so, which bounds all that is still to come; the
+    rounds end when this is within ``error`` of each score.
+    """
+    pairs = links.select(F.col(author).alias("src"), F.col(mention).alias("dst")).where(F.col("src") != F.col("dst")).distinct()
+    pairs = write_table(pairs, "mention-links")
+    shares = pairs.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    edges = write_table(pairs.join(shares, "src"), "weighted-links")
+
+    def carried(state: DataFrame, column: str) -> DataFrame:
+        return (edges.join(state.select(F.col("id").alias("src"), F.col(column).alias("passed")), "src")
+                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("passed") * F.col("share")).alias(column)))
+
+    one = F.lit(1.0)
+    state = incidences(pairs).select("id").distinct().select("id", one.alias("step"), F.lit(None).cast("double").alias("added"), one.alias("score"))
+    left = float("inf")
+    while left > error / 2:
+        first = carried(state, "step")
+        second = carried(first, "step").withColumnRenamed("step", "later")
+        none = F.lit(0.0)
+        new = (state.select("id", F.col("added").alias("before"), "score")
+               .join(first, "id", "left").join(second, "id", "left")
+               .select("id", "before", F.coalesce("later", none).alias("step"), (F.coalesce("step", none) + F.coalesce("later", none)).alias("added"), "score"))
+        state = write_table(new.withColumn("score", F.col("score") + F.col("added")), "influence-round")
+        seen = state.agg(F.sum("added").alias("all"), F.max(F.col("added") / F.col("score")).alias("most"),
+                         F.max(F.when(F.col("added") > 0, F.col("added") / F.col("before"))).alias("factor"),
+                         F.count_if(F.col("before").isNull()).alias("new")).first()
+        # In total, a round adds at most damping squared of the one before; no score is below 1.
+        left = (seen["all"] or 0.0) * damping ** 2 / (1 - damping ** 2)
+        if not seen["new"] and seen["factor"] is not None and seen["factor"] < 1:
+            left = min(left, seen["most"] * seen["factor"] / (1 - seen["factor"]))
+    total = state.agg(F.sum("score")).first()[0]
+    return state.select("id", (F.col("score") / F.lit(total)).alias("score"))

@@ -98,3 +98,10 @@ FEED_MOST_ACTIVE_USERS_SQL = (
     + """, posts AS (
   SELECT line_id AS post_id, username, ts AS created_at FROM feed_posts WHERE ts IS NOT NULL
 )""" + users.MOST_ACTIVE_USERS_SQL.replace("WITH authors AS", ", authors AS", 1))
+
+# A board of the live feed, checked with the others there.
+FEED_MOST_MENTIONED_USERS_SQL = (
+    _FEED_POSTS_SQL
+    + """, posts AS (
+  SELECT line_id AS post_id, username, screen_name, text, ts AS created_at, ts AS received_at FROM feed_posts WHERE ts IS NOT NULL
+)""" + users.MOST_MENTIONED_USERS_SQL.lstrip().replace("WITH ", ", ", 1))

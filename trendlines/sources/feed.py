@@ -36,9 +36,11 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     and user name are strings, else 'incomplete'. ``doc`` holds the fields of a
     post; a retweet count that is no whole number is null.
     """
-    # Inside brackets, anything beside the object makes a second element or no JSON at all.
-    parsed = lines.withColumn("_all", F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit("]"))))
-    parsed = parsed.withColumn("_one", F.when(_member(F.col("_all"), "$[1]").isNull(), _member(F.col("_all"), "$[0]")))
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated key the last one counts
+    # In a list before its own hash, a line with anything behind its object moves the hash or cuts it off.
+    mark = F.xxhash64(line)
+    parsed = lines.withColumn("_all", F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(","), mark.cast("string"), F.lit("]"))))
+    parsed = parsed.withColumn("_one", F.when(_member(F.col("_all"), "$[1]", "bigint") == mark, _member(F.col("_all"), "$[0]")))
     one = F.col("_one")
     whole = F.coalesce(F.schema_of_variant(one).startswith("OBJECT"), F.lit(False))
     kind = F.when(~whole, F.lit(MALFORMED))

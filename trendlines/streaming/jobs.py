@@ -10,6 +10,8 @@ come, except where a job bounds the lateness.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from trendlines.plans.hashtags import CSV_FILE_NAMES
 from trendlines.session import run_dir, use_utc
 from trendlines.sources.tables import stream_table
 from trendlines.streaming import graph as sgraph
-from trendlines.streaming import ingest, ranker
+from trendlines.streaming import feed_boards, ingest, ranker
 from trendlines.streaming.leaderboards import (
     Board, Horizon, csv_ledger, current_counts, current_rankings, labelled, report_ledger,
     run_leaderboard,
@@ -39,6 +41,8 @@ HASHTAGS = Board("hashtag", entities.extract_hashtags,
                  horizon_col="window_minutes", csv_files=dict(CSV_FILE_NAMES))
 HASHTAGS_5 = Board("hashtag", entities.extract_hashtags, (Horizon(5, 300, 60),), 5)
 
+FEED_BOARDS = {"users": AUTHORS, "mentions": replace(MENTIONS, report=True), "hashtags": HASHTAGS}
+
 
 def stream_of(spark: SparkSession, folder: str, name: str,
               max_files_per_trigger: int | None = None, pattern: str | None = None) -> DataFrame:
@@ -138,6 +142,14 @@ def stream_total_rankings(spark: SparkSession, folder: str, out: str | None = No
     return ranker.current_total_rankings(spark, f"{base}/tables")
 
 
+def stream_feed_boards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The boards of authors, mentions and hashtags and the mention graph, from one pass over the feed."""
+    use_utc(spark)
+    base = out or run_dir(spark, "stream-feed-boards")
+    boards = feed_boards.run_feed_boards(stream_of(spark, folder, "feed_lines"), f"{base}/tables", f"{base}/checkpoint", FEED_BOARDS)
+    return boards.rankings(spark)
+
+
 # The streaming jobs end with the same tables as their batch counterparts, so
 # the same DuckDB statements state their results.
 STREAM_MOST_ACTIVE_USERS_SQL = users_sql.MOST_ACTIVE_USERS_SQL
@@ -149,6 +161,11 @@ STREAM_HASHTAG_CSV_SINK_SQL = hashtags_sql.HASHTAG_RANKING_CSV_SQL
 STREAM_INGEST_FEED_SQL = feed_sql.INGEST_FEED_SQL
 STREAM_COMMUNITY_GRAPH_SQL = graphs_sql.COMMUNITY_GRAPH_SQL
 STREAM_TOTAL_RANKINGS_SQL = updates_sql.TOTAL_RANKINGS_SQL
+STREAM_FEED_BOARDS_SQL = f"""
+SELECT 'users' AS chain, 9 AS window_s, window_end, rank, username AS obj, count FROM ({feed_sql.FEED_MOST_ACTIVE_USERS_SQL})
+UNION ALL SELECT 'mentions', 9, * FROM ({feed_sql.FEED_MOST_MENTIONED_USERS_SQL})
+UNION ALL SELECT 'hashtags', window_minutes * 60, * EXCLUDE (window_minutes) FROM ({feed_sql.FEED_TRENDING_HASHTAGS_SQL})
+"""
 
 # Each edge with the earliest arrival time of a post that gives it.
 STREAM_MENTION_EDGES_SQL = r"""

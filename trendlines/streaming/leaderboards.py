@@ -259,9 +259,14 @@ def write_csv_hours(final: DataFrame, folder: str, key: str) -> None:
     csvfiles.write_partitioned_ranking_csv(rows, f"{folder}/files", ["hour"], only_touched=True)
 
 
-def current_rankings(spark: SparkSession, out: str, key: str) -> DataFrame:
-    """The newest ranking of every window: horizon, window_end, rank, key, count."""
+def current_rankings(spark: SparkSession, out: str, key: str, up_to: int | None = None) -> DataFrame:
+    """The newest ranking of every window: horizon, window_end, rank, key, count.
+
+    ``up_to`` leaves out what later micro-batches have stored.
+    """
     r = read_hours(spark, f"{out.rstrip('/')}/rankings", None, _ranking_schema(key))
+    if up_to is not None:
+        r = r.where(F.col(BATCH) <= up_to)
     newest = F.max(BATCH).over(Window.partitionBy("horizon", "window_end"))
     return (r.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest"))
             .select("horizon", "window_end", "rank", key, "count"))
