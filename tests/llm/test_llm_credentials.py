@@ -58,6 +58,9 @@ def test_job_digests(spark, data_root, tables):
     ("db_pwd: Optional[str] = 'Zq81kk20pq'\ntoken: str | None='hj3Kq9zzT'", ["Zq81kk20pq", "hj3Kq9zzT"]),
     ("password: Zq81kk20pq=\nname = x", ["Zq81kk20pq="]),
     ("pwd == other", []),
+    ('auth_token = get_token("abcdefg")', []),
+    ('key = "hj3Kq9_zzT"\nkey = key + key\nsecret_key = key + key', ["hj3Kq9_zzT"]),
+    ('a = "hj3Kq9"\na = a + "zzT81q"\npwd = a\na = "other words"', ["hj3Kq9", "zzT81q"]),
     ("he said: hello", []),
 ])
 def test_assignments(text, literals):
@@ -67,3 +70,10 @@ def test_assignments(text, literals):
 def test_long_runs_take_linear_time():
     for text in ("a" * 300_000, "password " * 40_000, "=" * 300_000, '"' * 300_000, "a." * 150_000, "password" + " " * 300_000, "a=" * 100_000):
         credentials.find_credentials(text)
+
+
+def test_sums_of_sums_take_linear_time():
+    for line in ("x = x + x\n", 'sql = sql + "a b"\n', 'token = token + "Zq8"\n', "x = y + x\ny = x + y\n"):
+        text = 'x = "Zq81kk"\ny = "20pq"\ntoken = "hj3"\n' + line * 10_000 + "api_secret = x + y"
+        literals = [f for f in credentials.find_credentials(text) if f.kind == "literal"]
+        assert len(literals) == (10_003 if line.startswith("token") else 2)

@@ -47,12 +47,38 @@ SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "sec
 HARMLESS = {"count", "length", "len", "size", "type", "name", "file", "path", "url", "uri", "field", "label", "public", "limit", "max", "min", "expiry", "ttl", "id", "index"}
 PLACEHOLDER = re.compile(r"(?i)^(?:x+|\*+|\.+|-+|changeme|change[_-]me|example|placeholder|your[_-].*|my[_-].*|null|none|true|false|test|todo|secret|password|token)$")
 THRESHOLD = 0.5
+# Characters of a value that are compared with placeholders; none of these is longer up to where anything may follow.
+HEAD = 40
 
 
-class Literal(NamedTuple):
-    value: str
-    start: int
-    end: int
+class Value:
+    """A literal of a text, or a sum of such and of earlier values, which it refers to and never copies."""
+
+    __slots__ = ("parts", "start", "end", "length", "head", "spaced", "score", "_text", "_shares")
+
+    def __init__(self, parts: list[Value], text: str = "", start: int = 0, end: int = 0) -> None:
+        self.parts, self._text, self.start, self.end = parts, text, start, end
+        self.score = 0.0  # of the most sensitive name that it ends up in
+        self.length = min(sum(p.length for p in parts), 1e300) if parts else len(text)
+        self.head = "".join(p.head for p in parts)[:HEAD] if parts else text[:HEAD]
+        self.spaced = any(p.spaced for p in parts) if parts else " " in text.strip()
+        # A sum's shares are made at once from those of its parts, so that no chain of sums is long.
+        self._shares = self._mixed() if parts else None
+
+    def _mixed(self) -> dict[str, float]:
+        mixed: dict[str, float] = {}
+        for part in self.parts if self.length else []:
+            for character, share in part.shares.items():
+                mixed[character] = mixed.get(character, 0.0) + share * (part.length / self.length)
+        total = sum(mixed.values())  # above 1 where lengths are cut to what a number holds
+        return {c: share / total for c, share in mixed.items()}
+
+    @property
+    def shares(self) -> dict[str, float]:
+        """How much of the value each character makes up."""
+        if self._shares is None:
+            self._shares = {c: n / self.length for c, n in Counter(self._text).items()}
+        return self._shares
 
 
 class Found(NamedTuple):
@@ -70,41 +96,43 @@ def name_weight(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(w, 0.0) for w in words))
 
 
-def value_weight(value: str) -> float:
+def value_weight(value: Value) -> float:
     """How much a value looks like a credential: long, varied and no placeholder."""
-    if len(value) < 6 or PLACEHOLDER.match(value) or " " in value.strip():
+    if value.length < 6 or value.spaced or PLACEHOLDER.match(value.head):
         return 0.0
-    bits = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
-    return min(1.0, 0.4 + bits / 5)
+    return min(1.0, 0.4 - sum(s * math.log2(s) for s in value.shares.values() if s) / 5)
 
 
-def assignments(text: str) -> list[tuple[str, list[Literal]]]:
-    """Names and the literals that their values were put together from, in order.
+def assignments(text: str) -> tuple[list[tuple[str, Value]], list[Value]]:
+    """Names with the values assigned to them, and all values, each after its parts.
 
-    A quoted value may be a sum over several literals and names; a name that
-    was assigned before stands for its literals.
+    A value may be a sum over several literals and names; a name that was
+    assigned before stands for its value then. A word before a bracket is a call and no value.
     """
-    constants: dict[str, list[Literal]] = {}
-    found = []
+    constants: dict[str, Value] = {}
+    found, values = [], []
     at = 0
     while target := _target.search(text, at):
         at = target.end()
-        literals: list[Literal] = []
+        parts: list[Value] = []
         while part := _part.match(text, at):
             at = part.end()
             group = part.lastindex or 0
             value = part[group]
             if group == 3 or (group == 4 and value in constants):
-                literals += constants.get(value, [])
-            else:
-                literals.append(Literal(value, *part.span(group)))
+                parts += [constants[value]] if value in constants else []
+            elif group < 4 or not text.startswith("(", at):
+                parts.append(Value([], value, *part.span(group)))
+                values.append(parts[-1])
             if not (plus := _plus.match(text, at)):
                 break
             at = plus.end()
-        if literals:
-            constants[target[1]] = literals
-            found.append((target[1], literals))
-    return found
+        if parts := list(dict.fromkeys(parts)):  # a value added to itself has nothing new
+            whole = parts[0] if len(parts) == 1 else Value(parts)
+            values += [whole] if whole.parts else []
+            constants[target[1]] = whole
+            found.append((target[1], whole))
+    return found, values
 
 
 def find_credentials(text: str) -> list[Found]:
@@ -112,14 +140,17 @@ def find_credentials(text: str) -> list[Found]:
     found = [Found(kind, *m.span(), 1.0) for kind, pattern, group, least in FORMS
              for m in pattern.finditer(text) if len(m[group]) >= least]
     order = {kind: i for i, (kind, *_) in enumerate(FORMS)}
-    best: dict[tuple[int, int], float] = {}
-    for name, literals in assignments(text):
+    named, values = assignments(text)
+    for name, value in named:
         if weight := name_weight(name):
-            score = weight * value_weight("".join(x.value for x in literals))
-            for x in literals if score >= THRESHOLD else []:
-                if x.end > x.start:
-                    best[x.start, x.end] = max(score, best.get((x.start, x.end), 0.0))
-    found += [Found("literal", start, end, score) for (start, end), score in best.items()]
+            value.score = max(value.score, weight * value_weight(value))
+    # From the last value to the first, each hands its score on to its parts.
+    for value in reversed(values):
+        if value.score >= THRESHOLD:
+            for part in value.parts:
+                part.score = max(part.score, value.score)
+            if value.end > value.start:
+                found.append(Found("literal", value.start, value.end, value.score))
     return sorted(found, key=lambda f: (f.start, order.get(f.kind, len(order)), f.end))
 
 
