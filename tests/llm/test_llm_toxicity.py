@@ -58,7 +58,7 @@ def test_rare_words_of_toxic_texts_alone_score():
 
 def test_odd_rows(spark):
     # Made-up texts: the toxic ones repeat one insult.
-    rows = [(i, "some calm words of no harm at all", 0) for i in range(30)] + [(i, f"you blockhead number {i} you blockhead", 1) for i in range(30, 60)]
+    rows = [(i, f"some calm words {i} of no harm at all", 0) for i in range(30)] + [(i, f"you blockhead number {i} you blockhead", 1) for i in range(30, 60)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(70, None), (71, ""), (None, "İ" * 9 + " blockhead blockhead")], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows] + [(None, 1), (70, None), (3, 0)], "doc_id long, toxic int")
     model = toxicity.fit(docs, labels)
@@ -68,6 +68,6 @@ def test_odd_rows(spark):
         assert all("blockhead" in r["text"][p["start"]:p["end"]] for p in r["t"]["passages"])
     kept = {r["doc_id"] for r in toxicity.keep_clean(docs, model).collect()}
     assert kept == {*range(30), 70, 71}
-    for some in (labels.limit(0), labels.where("toxic = 0")):
-        assert toxicity.keep_clean(docs, toxicity.fit(docs, some)).count() in (0, docs.count())
+    for some in (labels.limit(0), labels.where("toxic = 0"), labels.where("toxic = 1")):
+        assert toxicity.keep_clean(docs, toxicity.fit(docs, some)).count() == docs.count()
     assert toxicity.keep_clean(docs.limit(0), toxicity.fit(docs.limit(0), labels)).count() == 0

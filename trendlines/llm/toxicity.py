@@ -25,8 +25,6 @@ from trendlines.session import write_table
 
 # Labelled texts that a model is fitted on at most, picked by a hash of their id.
 SAMPLE_ROWS = 30_000
-# Words that a model keeps at most: the most significant ones.
-MODEL_WORDS = 20_000
 # Prior weight, in texts, of a word's share in both classes together.
 PRIOR_TEXTS = 50.0
 # A word scores if its likelihood ratio against an equal share in both classes is as rare as this many standard deviations.
@@ -165,14 +163,19 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
     counts = (once.select("label", "text").mapInArrow(count, "word string, toxic bigint, clean bigint")
               .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    top = (counts.where((F.col("toxic") > 2) | (F.col("word") == ""))
-           .orderBy(F.col("word") != "", F.desc("toxic"), "word").limit(MODEL_WORDS).toPandas())
-    size = top[top["word"] == ""]
-    toxic, clean = (int(size[c].sum()) for c in ("toxic", "clean"))
+    counts = write_table(counts, "word-counts")
+    size = counts.where("word = ''").first()
+    toxic, clean = (size["toxic"], size["clean"]) if size else (0, 0)
     if not toxic or not clean:
         odds = np.log((toxic + 0.5) / (clean + 0.5))
         return Model({}, 0.0, 1.0, 1.0, (float(odds), 0.0, 0.0))
-    top = top[top["word"] != ""]
+
+    def significant(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part[part["word"].isin(word_scores(part, toxic, clean).index)]
+
+    # All words are tested where they are; what a bounded sample makes significant is bounded too.
+    top = counts.where("word <> ''").mapInPandas(significant, counts.schema).orderBy("word").toPandas()
     scores = word_scores(top, toxic, clean)
     # Clean texts have about 300 words; a word's share of the words follows from its share of the texts.
     shares = ((top.set_index("word")["clean"].reindex(scores.index) + 0.5) / clean / 300).to_numpy()
@@ -217,5 +220,9 @@ def _in_text(text: str, found: list[tuple[int, int, float]]) -> list[dict]:
 
 
 def keep_clean(docs: DataFrame, model: Model, text_col: str = "text", limit: float = 0.5) -> DataFrame:
-    """The documents that score below ``limit``, with all columns as they were."""
-    return docs.where(toxicity(model, F.col(text_col)).getField("score") < limit)
+    """The documents that score below ``limit`` or have no toxic passage, with all columns as they were.
+
+    So a model without evidence, such as one fitted on no labels, keeps every document.
+    """
+    found = toxicity(model, F.col(text_col))
+    return docs.where((found["score"] < limit) | (F.size(found["passages"]) == 0))
