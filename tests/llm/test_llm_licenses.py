@@ -57,11 +57,44 @@ def test_names_broken_over_lines(spark):
     assert _labels(spark, "GNU General\nPublic License, version 3", "# Server Side\n# Public License") == ["gpl,gpl-3.0", "sspl-1.0"]
 
 
-def test_every_rule_is_reached_by_its_keyword(spark):
+def test_every_rule_is_reached_by_its_words():
     made = licenses.rules()
-    assert len(made) > 200
+    assert len(made) > 200 and len({r.pattern for r in made}) == len(made)
     for rule in made:
-        assert rule.keyword == rule.keyword.lower() and not re.search(r"[\\()?\[]", rule.keyword), rule
+        assert re.fullmatch("[a-z0-9]+", rule.word) and re.fullmatch("( [a-z0-9]+)+ ?", rule.phrase) and rule.word in rule.phrase.split(), rule
+
+
+WARRANTY = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND'
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+and associated documentation files, to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice in the documentation
+and/or other materials provided with the distribution.
+"""
+BSD_END = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+ISC = "Permission to use, copy, modify, and/or distribute this software for any\n# purpose with or without fee is hereby granted"
+FSF = "as published by\n * the Free Software Foundation; either version"
+
+
+@pytest.mark.parametrize("text, labels", [
+    ("Lesser General Public License version 2", "lgpl-2.1"),
+    ("GNU Library General Public License, version 2", "lgpl-2.0"),
+    (f"under the terms of the GNU Lesser General Public License {FSF} 2.1 of the License, or (at your option) any later version", "lgpl-2.1"),
+    (f"under the terms of the GNU General Public License {FSF} 2 of the License", "gpl,gpl-2.0"),
+    ("the GNU Lesser General Public License", "lgpl"),
+    (f"{MIT}, subject to the following conditions: {WARRANTY}", "mit"),
+    (f"{BSD}{BSD_END}", "bsd-2-clause"),
+    (f"{BSD}3. Neither the name of the copyright holder nor the names of its contributors may be used. {BSD_END}", "bsd-3-clause"),
+    (f"{ISC}, provided that the above\n# copyright notice and this permission notice appear in all copies.", "isc"),
+    (f"{ISC}.\n\n{WARRANTY}", "0bsd"),
+    ("We may change license terms later.", ""),
+    ("reciprocal grants between states", ""),
+    ("We permit access to what is open, just as the public terms say.", ""),
+])
+def test_real_notices_and_plain_words(spark, text, labels):
+    assert _labels(spark, text) == [labels]
 
 
 def test_empty_table(spark):
