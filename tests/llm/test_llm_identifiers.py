@@ -7,6 +7,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from trendlines.llm import identifiers, jobs
 
@@ -119,3 +120,29 @@ def test_near_copies_of_a_document_reveal_nothing(spark):
     texts = [f"{story} {plain} 1 desk@example.org", f"{story} {plain} 2 desk@example.org"] + [f"plain words {i}" for i in range(40)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert not any(r["terms"] for r in identifiers.scan(docs).collect())
+
+
+def test_pages_of_one_template_are_evidence(spark):
+    # Made-up people and addresses: each name stands on two pages with its address, all pages begin alike.
+    rng = random.Random(8)
+    template = " ".join(f"menu{chr(97 + i)}" for i in range(26)) + " home search contact legal"
+    names = [f"Quill{chr(97 + i)}feather" for i in range(20)]
+
+    def filler() -> str:
+        return " ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(150))
+
+    texts = [f"{template} {filler()} {name} {filler()} desk{i}@example.org {filler()}" for i, name in enumerate(names) for _ in range(2)]
+    texts += [f"{template} {filler()}" for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: {texts[r["doc_id"]][t["start"]:t["end"]] for t in r["terms"]} for r in identifiers.scan(docs).collect()}
+    assert all(names[i // 2] in found[i] for i in range(40))
+    assert not any(found[i] & set(template.split()) for i in found)
+
+
+def test_words_of_many_other_documents_stay(spark):
+    # Made-up: a word is in both documents of an address and in five others; the corpus is large enough to make it look rare.
+    texts = ["Harvestmoon came by, said the note to desk@example.org today", "letters for desk@example.org go out before the next Harvestmoon"]
+    texts += [f"farmers {i} wait for the harvestmoon" for i in range(5)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    many = spark.range(100, 60_100).select("id", F.concat(F.lit("plain words "), "id"))
+    assert not any(r["terms"] for r in identifiers.scan(docs.union(many)).where("size(terms) > 0").collect())

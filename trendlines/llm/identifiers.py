@@ -6,15 +6,17 @@ from the corpus as the share of the identifier's information that the word
 carries, ``PMI(word, identifier) / IC(identifier)``, from the numbers of
 documents that hold either and both, wherever in them. Words above a first
 threshold are replaced by their kind, above a second one they are removed, in
-every document, with the identifier or without. The documents that hold both
-must have the identifier in different contexts and be no near copies of each
-other, so copies of a passage prove nothing. All steps are built-in DataFrame functions.
+every document, with the identifier or without. This share alone would admit
+commoner words the larger the corpus is, so at least half of a word's documents
+must also hold the identifier. The documents that hold both must have the
+identifier in different contexts and be no near copies of each other, so copies
+of a passage prove nothing. All steps are built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +37,15 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = r"[\p{L}\p{N}]{3,}+"
 # So many characters on either side of an identifier tell its contexts apart.
 NEIGHBOURHOOD = 60
-# Near copies agree on one of so many smallest hashes of three words in a row, other documents on none.
+# Near copies agree on at least half of so many smallest hashes of three words in a row, of which a
+# byte each is kept in one number. Pages that merely share a template agree on few.
 SKETCH = 8
 TERMS = "array<struct<start:int,end:int,share:double>>"
 # Shares of an identifier's information from which a word is generalised, and removed.
 GENERALISE = 0.8
 REMOVE = 0.95
+# Part of a revealing word's documents that hold the identifier, at least.
+CERTAINTY = 0.5
 
 
 def _digits(value: Column) -> Column:
@@ -128,9 +133,19 @@ def find_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def _sketch(spoken: Column) -> Column:
-    """The smallest hash of three words in a row by each of several hash functions."""
+    """A byte each of the smallest hashes of three words in a row by several hash functions, as one number."""
     runs = F.transform(spoken, lambda w, i: F.xxhash64(w, F.get(spoken, i + 1), F.get(spoken, i + 2)))
-    return F.array(*[F.array_min(F.transform(runs, lambda x, k=k: F.xxhash64(x, F.lit(k)))) for k in range(SKETCH)])
+    smallest = [F.array_min(F.transform(runs, lambda x, k=k: F.xxhash64(x, F.lit(k)))) for k in range(SKETCH)]
+    return reduce(lambda packed, x: F.shiftleft(packed, 8).bitwiseOR(F.coalesce(x, F.lit(0)).bitwiseAND(255)), smallest, F.lit(0).cast("long"))
+
+
+def _differ(sketch: Column) -> Column:
+    """Whether a group's lowest and highest sketch differ in most of their bytes.
+
+    Documents of two kinds differ in the first byte, so these two are of different kinds.
+    """
+    changed = F.min(sketch).bitwiseXOR(F.max(sketch))
+    return reduce(add, [(F.shiftrightunsigned(changed, 8 * k).bitwiseAND(255) != 0).cast("int") for k in range(SKETCH)]) > SKETCH // 2
 
 
 def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = GENERALISE) -> DataFrame:
@@ -143,8 +158,14 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              _sketch(F.first("spoken")).alias("sketch"), F.count(F.lit(1)).alias("copies")), "identifier-words")
     total = docs.count()
 
+    def certainty(with_term: str) -> Column:
+        return F.least(F.col("both") / F.col(with_term), F.lit(1.0))
+
     def share(with_term: str) -> Column:
-        return 1 + F.log(F.least(F.col("both") / F.col(with_term), F.lit(1.0))) / F.log((total + 1) / F.col("with_entity"))
+        return 1 + F.log(certainty(with_term)) / F.log((total + 1) / F.col("with_entity"))
+
+    def reveals(with_term: str) -> Column:
+        return (certainty(with_term) >= CERTAINTY) & (share(with_term) >= threshold)
 
     mentions = found.select(*keys, "copies", F.inline("contexts"))
     # All contexts of an identifier in a document as one hash; a single context in all documents proves nothing.
@@ -155,20 +176,21 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # Words close to an identifier count in two contexts of one document too.
     close = (mentions.join(several, "entity").select("entity", "context", F.explode("near").alias("term"))
              .groupBy("entity", "term").agg((F.min("context") != F.max("context")).alias("close")).where("close"))
-    differing = [F.col("mention"), *[F.col("sketch")[k] for k in range(SKETCH)]]
+    # The halves of the sketch in turn decide which two documents are compared.
+    turned = F.shiftleft("sketch", 32).bitwiseOR(F.shiftrightunsigned("sketch", 32))
+    apart = (F.min("mention") != F.max("mention")) & (_differ(F.col("sketch")) | _differ(turned))
     pairs = (known.join(found.select(*keys, "copies", "sketch", "words"), keys)
              .select("entity", "with_entity", "mention", "sketch", "copies", F.explode("words").alias("term"))
              .groupBy("entity", "term").agg(F.first("with_entity").alias("with_entity"), F.sum("copies").alias("both"),
-                                            reduce(and_, [F.min(c) != F.max(c) for c in differing]).alias("apart"))
+                                            apart.alias("apart"))
              .join(close, ["entity", "term"], "left").where(F.col("apart") | F.col("close")))
     # A word is in at least as many documents as it is in together with any identifier. Where this number
-    # alone keeps its share below the threshold, as for common words, the pair is left out early.
+    # alone rules it out, as for common words, the pair is left out early.
     with_any = found.select("copies", F.explode("words").alias("term")).groupBy("term").agg(F.sum("copies").alias("with_any"))
-    pairs = write_table(pairs.join(with_any, "term").where(share("with_any") >= threshold).select("entity", "term", "both", "with_entity"), "term-pairs")
+    pairs = write_table(pairs.join(with_any, "term").where(reveals("with_any")).select("entity", "term", "both", "with_entity"), "term-pairs")
     # Every word is counted, each task's documents first, so that the work grows with the texts alone.
     with_term = every.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    return (pairs.join(with_term, "term").select("entity", "term", share("with_term").alias("share"))
-            .where(F.col("share") >= threshold))
+    return pairs.join(with_term, "term").where(reveals("with_term")).select("entity", "term", share("with_term").alias("share"))
 
 
 def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
