@@ -13,7 +13,7 @@ is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlines.session import write_table
@@ -159,3 +159,34 @@ def influence(links: DataFrame, damping: float = 0.85, error: float = 1e-4,
             left = min(left, seen["most"] * seen["factor"] / (1 - seen["factor"]))
     total = state.agg(F.sum("score")).first()[0]
     return state.select("id", (F.col("score") / F.lit(total)).alias("score"))
+
+
+def cores(edges: DataFrame) -> DataFrame:
+    """How deep inside the graph every vertex stands: id, core, neighbours.
+
+    ``core`` is the greatest k for which some set of vertices holds the vertex and gives
+    each of its members k neighbours within the set. It is found by lowering
+    estimates, the number of neighbours at first: a vertex can only be as deep as the greatest
+    k for which k of its neighbours are (Montresor et al., "Distributed k-Core
+    Decomposition", 2013). Vertices of depth 1 take no further part, so the many with a
+    single neighbour are left out after the first round. A round lowers a chain of
+    vertices by one link, and the rounds end when nothing changes.
+
+    Neighbours are counted by their estimate, of which a vertex sees at most about twice the square root of
+    the number of edges, so a hub never gathers its neighbours in one task.
+    """
+    ends = write_table(incidences(edges), "edge-ends")
+    count = F.count(F.lit(1))
+    state = write_table(ends.groupBy("id").agg(count.cast("int").alias("core"), count.alias("neighbours")), "core-round")
+    changed = True
+    while changed:
+        deeper = state.where(F.col("core") > 1).select(F.col("id").alias("nb"), "core")
+        counted = ends.join(deeper, "nb").groupBy("id", "core").agg(F.count(F.lit(1)).alias("n"))
+        as_deep = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("core")))
+        depth = (counted.select("id", F.least("core", as_deep).cast("int").alias("depth"))
+                 .groupBy("id").agg(F.max("depth").alias("depth")))
+        lowered = F.coalesce("depth", F.lit(1))
+        state = write_table(state.join(depth, "id", "left")
+                            .select("id", lowered.alias("core"), "neighbours", (lowered < F.col("core")).alias("lowered")), "core-round")
+        changed = not state.where("lowered").isEmpty()
+    return state.select("id", "core", "neighbours")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlines.functions.timefmt import clock_time
-from trendlines.operators import counts, coverage, entities, rankings
+from trendlines.operators import bursts, counts, coverage, entities, rankings
 from trendlines.plans.duck_sql import HASHTAG_KEY
 from trendlines.plans.posts import TOKENS_SQL
 from trendlines.session import materialize, use_utc, write_table
@@ -68,6 +68,11 @@ def trending_hashtags_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     return rank_trending_hashtags(read_posts(spark, folder), ts="received_at")
 
 
+def hashtag_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of minutes in which a hashtag was used far more than usual, and how strongly."""
+    return bursts.bursts(hashtag_slot_counts(spark, folder), "hashtag")
+
+
 def hashtag_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count of each hashtag per one-minute tumbling slot."""
     use_utc(spark)
