@@ -59,6 +59,19 @@ def test_counts_equal_the_library(docs):
         assert (r["n_tokens"], r["n_bytes"], r["over_limit"]) == (n, len(text.encode()), n > 20), text
 
 
+def test_counts_of_rare_characters_equal_the_library():
+    # Made-up words around code points from everywhere, and around a letter that combines anew when lower-cased.
+    path = tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        config = f.read()
+    counter = token_counts.Counter(config, token_counts.single_token_words(config))
+    points = [*range(0x80, 0xD800, 7), *range(0x0580, 0x0590), *range(0xE000, 0x110000, 211), 0x32808, 0x3285C, 0x32988]
+    made = [f"1{chr(x)}." for x in points] + [f"x\u0130{chr(x)}y z" for x in range(0x300, 0x370)]
+    want = [len(e.ids) for e in library.encode_batch(made, add_special_tokens=False)]
+    assert counter.count(made) == want
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode(docs, RANKS).count() == 0

@@ -25,6 +25,12 @@ from trendlines.llm.texts import map_texts
 REMEMBERED_WORDS = 500_000
 # str.split() also splits at these separators, which the vocabulary's pattern takes as signs.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Lower-cased, this letter becomes two, which may combine with a mark behind them in another way.
+DOTTED_I = "\u0130"
+# Libraries know different versions of Unicode, so they may disagree on the kind of a code point that
+# was long without one. Nearly all of these, and few other letters, lie beyond the first 65,536.
+UNSETTLED = regex.compile("[{}\U00010000-\U0010ffff]".format(
+    "".join(regex.escape(c) for c in map(chr, range(0x10000)) if unicodedata.category(c) == "Cn")))
 
 
 def split_pattern(config: dict) -> str:
@@ -70,7 +76,8 @@ class Counter:
 
     def _learn(self, chunks: list[str]) -> None:
         """Count the tokens of chunks without white space."""
-        words = [self.find(c) for c in chunks]
+        # A chunk with unsettled characters is split by the library itself.
+        words = [[c] if not c.isascii() and UNSETTLED.search(c) else self.find(c) for c in chunks]
         rest = list({w for ws in words for w in ws if w not in self.single})
         merged = dict(zip(rest, (len(e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
         for chunk, ws in zip(chunks, words):
@@ -88,7 +95,7 @@ class Counter:
 
     def _chunks(self, text: str) -> list[str] | None:
         """Lower-cased chunks between white space; None where only the library can tell."""
-        if any(s in text for s in self.special) or any(s in text for s in SEPARATORS):
+        if any(s in text for s in self.special) or any(s in text for s in SEPARATORS) or DOTTED_I in text:
             return None
         if not text.isascii():
             # Letters are lower-cased one by one, so a final sigma is no case of its own.
