@@ -25,14 +25,14 @@ from trendlines.plans.hashtags import CSV_FILE_NAMES
 from trendlines.session import run_dir, use_utc
 from trendlines.sources.tables import stream_table
 from trendlines.streaming import graph as sgraph
-from trendlines.streaming import feed_boards, ingest, ranker
+from trendlines.streaming import bounded, feed_boards, ingest, ranker
 from trendlines.streaming.leaderboards import (
     Board, Horizon, csv_ledger, current_counts, current_rankings, labelled, report_ledger,
     run_leaderboard,
 )
 
 # Allowed lateness of the bounded job: posts more than ten minutes late are dropped.
-BOUNDED_LATENESS_S = 600
+BOUNDED_LATENESS = "10 minutes"
 
 AUTHORS = Board("username", entities.extract_authors, (Horizon(9, 9, 3),), 10, report=True)
 MENTIONS = Board("mention", entities.extract_mentions, (Horizon(9, 9, 3),), 10)
@@ -50,12 +50,11 @@ def stream_of(spark: SparkSession, folder: str, name: str,
     return stream_table(spark, folder, name, max_files_per_trigger, pattern)
 
 
-def _board_run(spark: SparkSession, folder: str, board: Board, name: str, out: str | None,
-               lateness_s: int | None = None) -> str:
+def _board_run(spark: SparkSession, folder: str, board: Board, name: str, out: str | None) -> str:
     use_utc(spark)
     base = out or run_dir(spark, name)
     run_leaderboard(stream_of(spark, folder, "posts"), board, f"{base}/tables",
-                    f"{base}/checkpoint", lateness_s)
+                    f"{base}/checkpoint")
     return f"{base}/tables"
 
 
@@ -78,10 +77,15 @@ def stream_trending_hashtags(spark: SparkSession, folder: str, out: str | None =
 
 
 def stream_trending_hashtags_watermarked(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Trending hashtags where posts more than ten minutes late are not counted."""
-    out = _board_run(spark, folder, HASHTAGS, "stream-trending-hashtags-bounded", out,
-                     BOUNDED_LATENESS_S)
-    return labelled(current_rankings(spark, out, "hashtag"), HASHTAGS)
+    """Trending hashtags where posts more than ten minutes late are not counted.
+
+    A post is late if the minute it was created in ended ten minutes or more before the newest
+    post of all earlier micro-batches.
+    """
+    use_utc(spark)
+    base = out or run_dir(spark, "stream-trending-hashtags-bounded")
+    bounded.run_bounded_board(stream_of(spark, folder, "posts"), HASHTAGS, f"{base}/tables", f"{base}/checkpoint", BOUNDED_LATENESS)
+    return labelled(bounded.bounded_rankings(spark, f"{base}/tables", HASHTAGS), HASHTAGS)
 
 
 def stream_rolling_counts_with_expiry(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -91,7 +91,7 @@ class Board:
         return [(h.label, h.slots) for h in self.horizons]
 
 
-def _slot_schema(key: str) -> T.StructType:
+def slot_schema(key: str) -> T.StructType:
     return T.StructType([T.StructField("slot_us", T.LongType()),
                          T.StructField(key, T.StringType()),
                          T.StructField("count", T.LongType())])
@@ -190,7 +190,7 @@ class LeaderboardSink:
         reach = math.ceil(self.board.longest_s / 3600)
         needed = sorted({h + d for h in hours for d in range(-reach, reach + 1)})
         # Counts of later micro-batches are there when an earlier one is replayed.
-        history = read_hours(spark, f"{self.out}/slots", needed, _slot_schema(key)).where(F.col(BATCH) <= batch_id)
+        history = read_hours(spark, f"{self.out}/slots", needed, slot_schema(key)).where(F.col(BATCH) <= batch_id)
         touched = (windows_from_slots(touched_slots.select("slot_us", F.lit("").alias(key), F.lit(1).alias("count")),
                                       [key], self.board.offsets(), slide)
                    .select("horizon", "window_end"))
@@ -279,7 +279,7 @@ def current_counts(spark: SparkSession, out: str, board: Board,
     Columns: horizon, window_end, key, count; with ``with_expiry`` a zero row
     marks the first window a key has left.
     """
-    slots = read_hours(spark, f"{out.rstrip('/')}/slots", None, _slot_schema(board.key))
+    slots = read_hours(spark, f"{out.rstrip('/')}/slots", None, slot_schema(board.key))
     return windows_from_slots(slots, [board.key], board.offsets(), board.slide_s, with_expiry)
 
 
