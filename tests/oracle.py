@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLE_NAMES = ("posts", "feed_lines", "rank_updates", "rank_history", "emit_ticks")
+TABLE_NAMES = ("posts", "feed_lines", "rank_updates", "rank_history", "ranking_csv_lines", "emit_ticks")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 

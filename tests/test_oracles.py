@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from trendlines.plans import drivers, feed, graphs, hashtags, history, posts, updates, users
+from trendlines.plans import drivers, feed, graphs, hashtags, history, posts, reconcile, updates, users
 from trendlines.streaming import jobs as stream_jobs
 
 from oracle import assert_same, duck
 
-MODULES = (hashtags, posts, users, graphs, updates, history, feed, drivers)
+MODULES = (hashtags, posts, users, graphs, updates, history, feed, drivers, reconcile)
 
 CASES = [
     (module, name)

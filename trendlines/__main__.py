@@ -1,126 +1,26 @@
 """Command-line runner: ``python -m trendlines JOB --tables DIR --out DIR``.
 
 Runs one job over a folder of landed tables and writes its outputs under
-``--out``: the result table as parquet, plus the job's own files (ranking CSV
-folders, text reports, entity tables, edge and vertex tables, quarantine).
+``--out``: the files that the job itself leaves (ranking CSV folders, text reports,
+entity, edge and vertex tables, quarantines) or else its result as parquet.
 """
 
 from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import functions as F
-
-from trendlines.operators.rankings import ranking_report
-from trendlines.plans import feed, graphs, hashtags, history, posts, updates, users
-from trendlines.sources import feed as feed_source
+from trendlines.plans import drivers, feed, graphs, hashtags, history, posts, published, reconcile, updates, users
 from trendlines.session import get_session, use_utc
-from trendlines.sources.reports import write_reports
-from trendlines.sources.tables import read_feed_lines, read_posts
 from trendlines.streaming import jobs as stream_jobs
 
 
-def _trending(spark, tables, out):
-    ranked = hashtags.trending_hashtags(spark, tables)
-    ranked.write.mode("overwrite").parquet(f"{out}/rankings")
-    hashtags.write_trending_csv(spark.read.parquet(f"{out}/rankings"), f"{out}/csv")
-
-
-def _report(job, key):
-    def run(spark, tables, out):
-        ranked = job(spark, tables)
-        ranked.write.mode("overwrite").parquet(f"{out}/rankings")
-        write_reports(ranking_report(spark.read.parquet(f"{out}/rankings"), key=key),
-                      f"{out}/report")
-    return run
-
-
-def _total_report(spark, tables, out):
-    reports = updates.total_rankings_report(spark, tables)
-    for chain in ("hashtags", "users", "mentions"):
-        write_reports(reports.where(F.col("chain") == chain), f"{out}/{chain}",
-                      ("window_s", "window_end"))
-
-
-def _community(spark, tables, out):
-    graphs.write_community_graph(read_posts(spark, tables), f"{out}/edges", f"{out}/vertices")
-
-
-def _entities(spark, tables, out):
-    (posts.land_post_entities(spark, tables)
-     .write.mode("overwrite").partitionBy("kind").parquet(f"{out}/entities"))
-
-
-def _ingest(spark, tables, out):
-    feed.ingest_feed_to_tables(spark, read_feed_lines(spark, tables), f"{out}/posts",
-                               f"{out}/quarantine")
-
-
-def _upsert(spark, tables, out):
-    posts.merge_into_post_table(spark, f"{out}/posts", read_posts(spark, tables),
-                                f"{out}/staging")
-
-
-def _history_2s(spark, tables, out):
-    hist = hashtags.hashtag_history_every_2s(spark, tables)
-    hist.write.mode("overwrite").parquet(f"{out}/history")
-    hashtags.write_history_csv(spark.read.parquet(f"{out}/history"), f"{out}/hashtags-20.csv")
-
-
-def _backfill(spark, tables, out):
-    rows = hashtags.backfill_trending_hashtags(spark, tables)
-    hashtags.store_backfill(spark, rows, f"{out}/rankings", hashtags.BACKFILL_FROM,
-                            hashtags.BACKFILL_TO, f"{out}/staging")
-
-
-def _reports(job):
-    def run(spark, tables, out):
-        write_reports(job(spark, tables), f"{out}/report")
-    return run
-
-
-def _feed_board(board):
-    def run(spark, tables, out):
-        feed.ingest_feed_to_tables(spark, read_feed_lines(spark, tables), f"{out}/posts",
-                                   f"{out}/quarantine")
-        counted = feed_source.as_counting_posts(spark.read.parquet(f"{out}/posts"))
-        if board == "hashtags":
-            ranked = hashtags.rank_trending_hashtags(counted)
-            ranked.write.mode("overwrite").parquet(f"{out}/rankings")
-            hashtags.write_trending_csv(spark.read.parquet(f"{out}/rankings"), f"{out}/csv")
-        else:
-            ranked = users.rank_authors(counted)
-            ranked.write.mode("overwrite").parquet(f"{out}/rankings")
-            write_reports(ranking_report(spark.read.parquet(f"{out}/rankings"), key="username"),
-                          f"{out}/report")
-    return run
-
-
-WRITERS = {
-    "hashtag_ranking_csv": _trending,
-    "user_ranking_report": _reports(users.user_ranking_report),
-    "mention_ranking_report": _reports(users.mention_ranking_report),
-    "feed_trending_hashtags": _feed_board("hashtags"),
-    "feed_most_active_users": _feed_board("users"),
-    "trending_hashtags": _trending,
-    "most_active_users": _report(users.most_active_users, "username"),
-    "most_mentioned_users": _report(users.most_mentioned_users, "mention"),
-    "total_rankings_report": _total_report,
-    "community_graph": _community,
-    "land_post_entities": _entities,
-    "ingest_feed": _ingest,
-    "upsert_posts": _upsert,
-    "hashtag_history_every_2s": _history_2s,
-    "backfill_trending_hashtags": _backfill,
-}
-
-
 def all_jobs():
+    """Every job by name; one that writes its own files comes before the plain query of its name."""
     jobs = {}
-    for module in (feed, graphs, hashtags, history, posts, updates, users, stream_jobs):
+    for module in (drivers, feed, graphs, hashtags, history, posts, reconcile, updates, users, stream_jobs, published):
         for name, value in vars(module).items():
             code = getattr(value, "__code__", None)
-            if (code and code.co_varnames[:2] == ("spark", "folder") and code.co_argcount in (2, 3)
+            if (code and not name.startswith("_") and code.co_varnames[:2] == ("spark", "folder") and code.co_argcount in (2, 3)
                     and value.__module__ == module.__name__):
                 jobs[name] = value
     return jobs
@@ -135,14 +35,13 @@ def main() -> None:
     args = parser.parse_args()
     spark = get_session(f"trendlines-{args.job}")
     use_utc(spark)
-    writer = WRITERS.get(args.job)
-    if writer:
-        writer(spark, args.tables, args.out)
+    if jobs[args.job].__module__ == published.__name__:
+        jobs[args.job](spark, args.tables, args.out)
     elif args.job.startswith("stream_"):
         # The tables and the checkpoint stay in the output folder, so the next call continues.
         jobs[args.job](spark, args.tables, f"{args.out}/stream").write.mode("overwrite").parquet(f"{args.out}/result")
     else:
-        jobs[args.job](spark, args.tables).write.mode("overwrite").parquet(f"{args.out}/result")
+        jobs[args.job](spark, args.tables).write.parquet(f"{args.out}/result")
     spark.stop()
 
 

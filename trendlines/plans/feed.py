@@ -40,8 +40,8 @@ def ingest_feed_to_tables(spark: SparkSession, lines: DataFrame, posts_path: str
     """Parse the lines once, write the posts table and the quarantine of bad lines."""
     parsed = write_table(feed.classify_lines(lines), "feed-lines")
     posts, quarantine = feed.split_classified(parsed)
-    posts.write.mode("overwrite").parquet(posts_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    posts.write.parquet(posts_path)
+    quarantine.write.parquet(quarantine_path)
 
 
 # A line is one JSON object; its kind is the first notice key it has, else a
@@ -69,7 +69,7 @@ FEED_LINE_TRIAGE_SQL = _TRIAGE_SQL + """
 SELECT line_id, received_at, kind FROM kinds
 """
 
-_FEED_POSTS_SQL = _TRIAGE_SQL + r"""
+FEED_POSTS_SQL = _TRIAGE_SQL + r"""
 , feed_posts AS (
   SELECT line_id, line->>'$.user.name' AS username, line->>'$.user.screen_name' AS screen_name,
          line->>'$.text' AS text,
@@ -83,25 +83,25 @@ _FEED_POSTS_SQL = _TRIAGE_SQL + r"""
   FROM kinds WHERE kind = 'status'
 )"""
 
-INGEST_FEED_SQL = _FEED_POSTS_SQL + """
+INGEST_FEED_SQL = FEED_POSTS_SQL + """
 SELECT * FROM feed_posts
 """
 
 FEED_TRENDING_HASHTAGS_SQL = (
-    _FEED_POSTS_SQL + """, posts AS (
+    FEED_POSTS_SQL + """, posts AS (
   SELECT line_id AS post_id, username, screen_name, text, ts AS created_at, ts AS received_at
   FROM feed_posts WHERE ts IS NOT NULL
 )""" + hashtags.TRENDING_HASHTAGS_SQL.replace("WITH tokens AS", ", tokens AS", 1))
 
 FEED_MOST_ACTIVE_USERS_SQL = (
-    _FEED_POSTS_SQL
+    FEED_POSTS_SQL
     + """, posts AS (
   SELECT line_id AS post_id, username, ts AS created_at FROM feed_posts WHERE ts IS NOT NULL
 )""" + users.MOST_ACTIVE_USERS_SQL.replace("WITH authors AS", ", authors AS", 1))
 
 # A board of the live feed, checked with the others there.
 FEED_MOST_MENTIONED_USERS_SQL = (
-    _FEED_POSTS_SQL
+    FEED_POSTS_SQL
     + """, posts AS (
   SELECT line_id AS post_id, username, screen_name, text, ts AS created_at, ts AS received_at FROM feed_posts WHERE ts IS NOT NULL
 )""" + users.MOST_MENTIONED_USERS_SQL.lstrip().replace("WITH ", ", ", 1))

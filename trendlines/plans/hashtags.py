@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlines.functions.timefmt import clock_time
-from trendlines.operators import bursts, counts, coverage, entities, rankings
+from trendlines.operators import bursts, counts, coverage, entities, rankings, related
 from trendlines.plans.duck_sql import HASHTAG_KEY
 from trendlines.plans.posts import TOKENS_SQL
 from trendlines.session import materialize, use_utc, write_table
@@ -73,6 +73,11 @@ def hashtag_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return bursts.bursts(hashtag_slot_counts(spark, folder), "hashtag")
 
 
+def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The five hashtags that most belong with each one, by the posts that use both."""
+    return related.related_keys(entities.extract_hashtags(read_posts(spark, folder)), "post_id", "hashtag")
+
+
 def hashtag_slot_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count of each hashtag per one-minute tumbling slot."""
     use_utc(spark)
@@ -402,3 +407,18 @@ SELECT window_minutes, make_timestamptz(ending * 60000000) AS window_end, rank::
        hashtag, count, previous_count, growth
 FROM ranked WHERE rank <= 5
 """
+
+RELATED_HASHTAGS_SQL = TOKENS_SQL + f"""
+, used AS (SELECT DISTINCT post_id, {HASHTAG_KEY} AS hashtag FROM tokens WHERE starts_with(token, '#')),
+totals AS (SELECT hashtag, count(*) AS n FROM used GROUP BY hashtag),
+pairs AS (
+  SELECT a.hashtag, b.hashtag AS related, count(*) AS common
+  FROM used a JOIN used b ON a.post_id = b.post_id AND a.hashtag <> b.hashtag GROUP BY ALL
+), scored AS (
+  SELECT p.hashtag, p.related, p.common, p.common::DOUBLE / (a.n + b.n - p.common) AS score
+  FROM pairs p JOIN totals a ON a.hashtag = p.hashtag JOIN totals b ON b.hashtag = p.related
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hashtag ORDER BY score DESC, common DESC, related) AS rank FROM scored
+)
+SELECT hashtag, rank::INTEGER AS rank, related, common, score FROM ranked WHERE rank <= 5
+"""

@@ -59,6 +59,15 @@ RANK_HISTORY = T.StructType([
     T.StructField("window_minutes", T.IntegerType()),
 ])
 
+# Lines of ranking CSV files that were written without quotes and dates.
+RANKING_CSV_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("opened_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
 # Recorded emit times of the rolling counters.
 EMIT_TICKS = T.StructType([
     T.StructField("tick_id", T.LongType()),
@@ -83,5 +92,6 @@ TABLES = {
     "feed_lines": FEED_LINES,
     "rank_updates": RANK_UPDATES,
     "rank_history": RANK_HISTORY,
+    "ranking_csv_lines": RANKING_CSV_LINES,
     "emit_ticks": EMIT_TICKS,
 }

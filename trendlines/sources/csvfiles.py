@@ -66,7 +66,7 @@ def to_csv_rows(df: DataFrame, clock: str = "clock_time", obj: str = "obj",
 
 
 def write_ranking_csv(rows: DataFrame, path: str, window_minutes: int | None = None,
-                      key: str = "obj", mode: str = "overwrite") -> None:
+                      key: str = "obj", mode: str = "error") -> None:
     """Write a ranking CSV folder; each part file starts with the header.
 
     ``rows`` either already has the header's columns (written in the caller's

@@ -28,13 +28,19 @@ def _is_text(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
 
 
-def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+def _whole_number(document: Column, path: str) -> Column:
+    """The 64-bit integer at a path; null for anything else there."""
+    return F.when(F.schema_of_variant(_member(document, path)) == "BIGINT", _member(document, path, "bigint"))
+
+
+def classify_lines(lines: DataFrame, line: str = "line", ids: dict[str, str] | None = None) -> DataFrame:
     """Add ``kind`` and ``doc`` to every line.
 
     A line that is not one complete JSON object is 'malformed'. An object with a
     notice key, whatever its value, is that notice. It is a 'status' if its text
     and user name are strings, else 'incomplete'. ``doc`` holds the fields of a
-    post; a retweet count that is no whole number is null.
+    post; a retweet count that is no whole number is null. ``ids`` names further
+    columns of whole numbers and their paths in the document.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # of a repeated key the last one counts
     # In a list before its own hash, a line with anything behind its object moves the hash or cuts it off.
@@ -48,12 +54,12 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         kind = kind.when(_member(one, f"$.{k}").isNotNull(), F.lit(k))
     usable = _is_text(_member(one, "$.text")) & _is_text(_member(one, "$.user.name"))
     kind = kind.when(usable, F.lit(STATUS)).otherwise(F.lit(INCOMPLETE))
-    count = F.when(F.schema_of_variant(_member(one, "$.retweet_count")) == "BIGINT", _member(one, "$.retweet_count", "bigint"))
     doc = F.struct(_member(one, "$.created_at", "string").alias("created_at"), _member(one, "$.text", "string").alias("text"),
-                   count.alias("retweet_count"),
+                   _whole_number(one, "$.retweet_count").alias("retweet_count"),
                    F.struct(_member(one, "$.user.name", "string").alias("name"),
                             _member(one, "$.user.screen_name", "string").alias("screen_name")).alias("user"))
-    return parsed.select(*lines.columns, kind.alias("kind"), doc.alias("doc"))
+    found = [_whole_number(one, path).alias(name) for name, path in (ids or {}).items()]
+    return parsed.select(*lines.columns, kind.alias("kind"), doc.alias("doc"), *found)
 
 
 def triage(lines: DataFrame) -> DataFrame:
@@ -122,14 +128,14 @@ def keep_statuses(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == STATUS)
 
 
-def project_posts(statuses: DataFrame, author: str = "name") -> DataFrame:
+def project_posts(statuses: DataFrame, author: str = "name", keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten statuses to posts: line_id, username, screen_name, text, ts, retweet_count.
 
     ``author='screen_name'`` takes the handle as the author instead of the
-    display name, so one person is one key.
+    display name, so one person is one key. ``keep`` names columns to keep after the line id.
     """
     d = F.col("doc")
-    return statuses.select("line_id",
+    return statuses.select("line_id", *keep,
                            d["user"][author].alias("username"),
                            d["user"]["screen_name"].alias("screen_name"),
                            d["text"].alias("text"),

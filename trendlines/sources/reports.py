@@ -12,11 +12,12 @@ def write_reports(reports: DataFrame, path: str, order: tuple[str, ...] = ("wind
     """Write report blocks as UTF-8 text part files, blocks in ``order``.
 
     Each block already ends with a blank line; the text writer adds the final
-    newline, so the block is written without its last character.
+    newline, so the block is written without its last character. An existing
+    folder is left alone and gives an error.
     """
     body = F.expr("substring(report, 1, length(report) - 1)")
     (reports.orderBy(*order).select(body.alias("value"))
-     .write.mode("overwrite").option("encoding", "UTF-8").text(path))
+     .write.option("encoding", "UTF-8").text(path))
 
 
 def write_ranking_report(rankings: DataFrame, path: str, key: str = "obj",

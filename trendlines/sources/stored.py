@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 
 def read_table_if_any(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if there is none; any other error is raised."""
+    """The table at ``path``, or None if there is none or it has no file yet; any other error is raised."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 
