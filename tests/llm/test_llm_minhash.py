@@ -97,3 +97,22 @@ def test_groups_of_an_empty_table_and_null_ids(spark):
     assert minhash.near_copy_groups(docs([])).count() == 0
     got = minhash.near_copy_groups(docs([(None, "a b"), (None, "a b"), (3, "c"), (None, "c")])).collect()
     assert sorted(map(str, (r["component_id"] for r in got))) == ["3", "3", "None", "None"]
+
+
+def test_no_link_near_the_threshold_is_lost(spark):
+    # Made-up texts around 0.8: pages of one template that differ in some places, so that many pairs just fail.
+    rng = random.Random(11)
+    rows = []
+    for family in range(6):
+        template = [f"t{family}x{i}" for i in range(200)]
+        for _ in range(40):
+            text = list(template)
+            for at in rng.sample(range(len(text)), rng.randrange(1, 6)):
+                text[at] = f"new{rng.random()}"
+            rows.append(" ".join(text))
+    rows = list(enumerate(rows))
+    sets = [set(minhash.shingles(t).tolist()) for _, t in rows[:40]]
+    likeness = [len(a & b) / len(a | b) for i, a in enumerate(sets) for b in sets[:i]]
+    assert 0.2 < np.mean(np.array(likeness) >= 0.8) < 0.8
+    got = sorted(tuple(r) for r in minhash.near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == _groups(rows)

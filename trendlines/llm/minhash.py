@@ -10,7 +10,7 @@ shingles themselves.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +28,10 @@ FUNCTIONS = 128
 BANDS, BAND_FUNCTIONS = 25, 5
 # Texts that share a band are compared in blocks of about so many.
 BLOCK_ROWS = 2_000
-# Likeness of signatures at which links are looked for, one after the other.
-LEVELS = (0.9, 0.8, 0.7)
+# Their shingles are held in blocks of about so many, 8 bytes each.
+BLOCK_SHINGLES = 4_000_000
+# Signatures of texts with 0.8 of their shingles in common are at least so alike with a chance above 0.9999.
+ALIKE = 0.65
 # Texts of neighbouring documents are exchanged in ranges of about so many rows, or more beyond so many ranges.
 RANGE_ROWS = 5_000
 RANGES = 5_000
@@ -181,33 +183,40 @@ def _distinct_shingles(texts: list[str]) -> list:
     return [[xxhash.xxh3_128_hexdigest(x.tobytes()) for x in sets], pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))]
 
 
-def spanning_links(signatures: np.ndarray) -> list[tuple[int, int]]:
-    """Links between rows of signatures, fewer than rows, that join what pairs at each level of likeness join.
+def linked(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links between members, fewer than members, that join whatever all near pairs join.
 
-    The likest pairs are linked first, so that few links fail when they are verified.
+    ``near`` gives those of some members that are near one. Each member is held
+    against all that nothing has reached yet, so no pair that could join two
+    groups is left out.
     """
-    group, links = np.arange(len(signatures)), []
-    for level in LEVELS:
-        rest = np.ones(len(signatures), bool)
-        while rest.any():
-            reached = np.flatnonzero(group == group[rest.argmax()]).tolist()
-            rest[reached] = False
-            while reached and rest.any():
-                at = reached.pop()
-                others = np.flatnonzero(rest)
-                near = others[(signatures[others] == signatures[at]).mean(axis=1) >= level]
-                for other in near.tolist():
-                    if rest[other]:  # else it came with another member of its group
-                        links.append((at, other))
-                        joined = np.flatnonzero(group == group[other])
-                        group[joined] = group[at]
-                        rest[joined] = False
-                        reached.extend(joined.tolist())
+    rest, links = np.ones(count, bool), []
+    while rest.any():
+        reached = [int(rest.argmax())]
+        rest[reached] = False
+        while reached and rest.any():
+            at = reached.pop()
+            others = near(at, np.flatnonzero(rest))
+            rest[others] = False
+            links.extend((at, other) for other in others.tolist())
+            reached.extend(others.tolist())
     return links
 
 
+def _pairs_of_blocks(rows: DataFrame, blocks: Column, *by: str) -> DataFrame:
+    """Rows dealt to blocks within ``by``; every two blocks meet under low and high."""
+    return (rows.withColumn("blocks", blocks.cast("int")).withColumn("own", F.pmod(F.xxhash64("same"), "blocks").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("same", *by, *[c for c in rows.columns if c not in ("same", *by)], F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+
+def _as_links(names: list[str], found: list[tuple[int, int]]) -> pa.Table:
+    ends = [sorted((names[a], names[b])) for a, b in found]
+    return pa.table({"src": pa.array([a for a, _ in ends], pa.string()), "dst": pa.array([b for _, b in ends], pa.string())})
+
+
 def candidate_links(members: DataFrame) -> DataFrame:
-    """Links to verify among texts of different shingles: src, dst.
+    """Links between texts whose signatures are alike: src, dst.
 
     ``members`` is a table of same (the digest), signature and bands. Texts that
     share a band are compared by signature; a band that many share is cut into
@@ -215,34 +224,43 @@ def candidate_links(members: DataFrame) -> DataFrame:
     """
     placed = members.select("same", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    dealt = (placed.join(shared, "band").select("same", "band", F.pmod(F.xxhash64("same"), blocks).cast("int").alias("own"),
-                                                F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-             .select("same", "band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    dealt = _pairs_of_blocks(placed.join(shared, "band"), F.ceil(F.col("n") / BLOCK_ROWS), "band")
 
     def link(rows: pa.Table) -> pa.Table:
-        names = rows["same"].to_pylist()
         marks = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint16).reshape(-1, FUNCTIONS)
-        found = [sorted((names[a], names[b])) for a, b in spanning_links(marks)]
-        return pa.table({"src": pa.array([a for a, _ in found], pa.string()), "dst": pa.array([b for _, b in found], pa.string())})
+        return _as_links(rows["same"].to_pylist(), linked(len(marks), lambda at, rest: rest[(marks[rest] == marks[at]).mean(axis=1) >= ALIKE]))
 
-    return (dealt.join(members.select("same", "signature"), "same").groupBy("band", "low", "high")
+    return (dealt.select("same", "band", "low", "high").join(members.select("same", "signature"), "same").groupBy("band", "low", "high")
             .applyInArrow(link, "src string, dst string").distinct())
 
 
-def verified(links: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The links whose texts share enough shingles: src, dst, jaccard. ``texts`` holds text, some of them repeated."""
+def verified_links(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts that share enough shingles: src, dst.
+
+    ``candidates`` only tell which texts may belong together; within such a
+    cluster every pair that could join two groups is tested on its shingles. A
+    cluster of many or long texts is cut into blocks that meet two by two.
+    ``texts`` holds text, some of them repeated.
+    """
     sets = (map_texts(texts.withColumn("id", F.lit(0)), lambda: _distinct_shingles, "same string, shingles array<bigint>", "id", "text")
             .groupBy("same").agg(F.first("shingles").alias("shingles")))
-    sets = write_table(sets, "linked-shingles")
+    clusters = connected_components(candidates).select(F.col("id").alias("same"), "component")
+    sets = write_table(sets.join(clusters, "same"), "linked-shingles")
+    sizes = sets.groupBy("component").agg(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum(F.size("shingles")) / BLOCK_SHINGLES).alias("filled"))
+    dealt = _pairs_of_blocks(sets.join(sizes, "component"), F.ceil("filled"), "component")
+
+    def link(rows: pa.Table) -> pa.Table:
+        own = [np.asarray(x.values).view(np.uint64) for x in rows["shingles"]]
+        marks = np.array([signature(x) for x in own])
+
+        def near(at: int, rest: np.ndarray) -> np.ndarray:
+            alike = rest[(marks[rest] == marks[at]).mean(axis=1) >= ALIKE]
+            both = np.array([len(np.intersect1d(own[at], own[x], assume_unique=True)) for x in alike], float)
+            return alike[both >= threshold * (len(own[at]) + np.array([len(own[x]) for x in alike]) - both)]
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("same").alias(name), F.col("shingles").alias(f"{name}_shingles"))
+        return _as_links(rows["same"].to_pylist(), linked(len(own), near))
 
-    both = F.size(F.array_intersect("src_shingles", "dst_shingles"))
-    jaccard = both / (F.size("src_shingles") + F.size("dst_shingles") - both)
-    return (links.join(side("src"), "src").join(side("dst"), "dst").select("src", "dst", jaccard.alias("jaccard"))
-            .where(F.col("jaccard") >= threshold))
+    return dealt.select("same", "component", "shingles", "low", "high").groupBy("component", "low", "high").applyInArrow(link, "src string, dst string").distinct()
 
 
 def near_copy_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,10 +279,12 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc
                                                        F.first(F.struct("signature", "bands")).alias("s"))
                           .select("same", "smallest", "text_key", "s.*"), "distinct-sketches")
     found = write_table(candidate_links(members), "sketch-links")
+    if found.isEmpty():
+        return sketched.select(F.col("row.id").alias(id_col), "same").join(members, "same").select(id_col, F.col("smallest").alias("component_id"))
     # Only texts with a link are read again, one for each digest and its copies.
     linked = members.join(found.select(F.explode(F.array("src", "dst")).alias("same")).distinct(), "same", "left_semi")
     texts = docs.select(F.col(text_col).alias("text"), text_key.alias("text_key")).join(linked.select("text_key"), "text_key", "left_semi")
-    links = write_table(verified(found, texts, threshold).select("src", "dst"), "verified-links")
+    links = write_table(verified_links(found, texts, threshold), "verified-links")
     labelled = members.select("same", "smallest", F.col("same").alias("component"))
     if not links.isEmpty():
         joined = connected_components(links).select(F.col("id").alias("same"), F.col("component").alias("found"))
