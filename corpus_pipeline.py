@@ -35,7 +35,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in sequences of 2,048."""
+    """Every document's tokens and their place in sequences of 2,048."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=2048, end_id=0)
 
 
@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in a folder of tables and return the packed pieces."""
+    """Apply all stages to the documents in a folder of tables and return the packed pieces with their tokens."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = write_table(stage(spark, docs, sf_dir), f"corpus-{name}")

@@ -69,5 +69,17 @@ def test_packed_documents(spark, monkeypatch):
     assert len(sequences) <= sum(r["length"] for r in packed) / capacity * 1.1 + 1
 
 
+def test_sequences_hold_the_tokens(spark):
+    texts = ["the mot " * n for n in (1, 40, 90, 7)] + [None]
+    packed = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), FILE, 64, end_id=0).collect()
+    sequences, documents = defaultdict(list), defaultdict(list)
+    for r in sorted(packed, key=lambda r: r["offset"]):
+        sequences[r["sequence_id"]] += np.frombuffer(r["ids"], "<u4").tolist()
+    for r in sorted(packed, key=lambda r: r["start"]):
+        documents[r["doc_id"]] += sequences[r["sequence_id"]][r["offset"]:r["offset"] + r["length"]]
+    tokenizer = Tokenizer.from_file(FILE)
+    assert documents == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), FILE).count() == 0

@@ -44,5 +44,6 @@ def test_stages(spark, scratch):
     assert changed == set(range(248, 253)) and all("<email>" in kept["personal_data"][i] for i in changed)
     packed = corpus_pipeline.run(spark, scratch)
     assert {r["doc_id"] for r in packed.select("doc_id").distinct().collect()} == set(kept["personal_data"])
+    assert packed.where(F.length("ids") != 4 * F.col("length")).isEmpty()
     used = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
     assert used.where("n <> end or n > 2048").isEmpty()

@@ -40,9 +40,10 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Place of every document's pieces in sequences of 2,048 tokens."""
-    return packing.pack_documents(read(spark, folder, "documents"),
-                                  tokenizer_file("byte_bpe_50k.json", tokenizers), capacity=2048, end_id=0)
+    """Place of every document's pieces in sequences of 2,048 tokens, with the checksum of their ids."""
+    packed = packing.pack_documents(read(spark, folder, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json", tokenizers), capacity=2048, end_id=0)
+    return packed.drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -245,25 +246,23 @@ def place_pieces(pieces: DataFrame, capacity: int, order: list[str]) -> DataFram
                 .withColumn("_number", F.col("_start") + F.col("_row"))
                 .select(*pieces.columns, "_number"))
 
-    names = [*pieces.columns, "sequence_id", "offset"]
+    @F.pandas_udf("sequence_id bigint, offset bigint")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        sequence, offset = places.find(length.to_numpy(np.int64), number.to_numpy(np.int64))
+        return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, number = (batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("length", "_number"))
-            sequence, offset = places.find(length, number)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sequence), pa.array(offset)], names=names)
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return numbered.mapInArrow(run, f"{fields}, sequence_id bigint, offset bigint")
+    return (numbered.withColumn("_place", place("length", "_number"))
+            .select(*pieces.columns, "_place.sequence_id", "_place.offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Places of all documents' pieces: id_col, piece, start, length, ids_crc32, sequence_id, offset.
+    """All documents' tokens in sequences: id_col, piece, start, length, ids, ids_crc32, sequence_id, offset.
 
-    ``ids_crc32`` identifies the piece's ids; ``cut_documents`` gives the ids
-    themselves. Null ids and repeated rows are packed like any other.
+    ``ids`` holds the piece's tokens as little-endian 32-bit integers; a sequence is
+    the ids of its pieces, one behind the other in the order of their offsets.
+    ``ids_crc32`` is their checksum. Null ids and repeated rows are packed like any other.
     """
     pieces = cut_documents(docs, tokenizer_path, capacity, end_id, id_col, text_col)
-    small = write_table(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return place_pieces(small, capacity, [id_col, "piece", "start", "length", "ids_crc32"])
+    stored = write_table(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
+    return place_pieces(stored, capacity, [id_col, "piece", "start", "length", "ids_crc32"])
