@@ -32,7 +32,7 @@ from trendlines.streaming.leaderboards import (
 )
 
 # Allowed lateness of the bounded job: posts more than ten minutes late are dropped.
-BOUNDED_LATENESS = "10 minutes"
+BOUNDED_LATENESS_S = 600
 
 AUTHORS = Board("username", entities.extract_authors, (Horizon(9, 9, 3),), 10, report=True)
 MENTIONS = Board("mention", entities.extract_mentions, (Horizon(9, 9, 3),), 10)
@@ -84,7 +84,7 @@ def stream_trending_hashtags_watermarked(spark: SparkSession, folder: str, out:
     """
     use_utc(spark)
     base = out or run_dir(spark, "stream-trending-hashtags-bounded")
-    bounded.run_bounded_board(stream_of(spark, folder, "posts"), HASHTAGS, f"{base}/tables", f"{base}/checkpoint", BOUNDED_LATENESS)
+    bounded.run_bounded_board(stream_of(spark, folder, "posts"), HASHTAGS, f"{base}/tables", f"{base}/checkpoint", f"{BOUNDED_LATENESS_S} seconds")
     return labelled(bounded.bounded_rankings(spark, f"{base}/tables", HASHTAGS), HASHTAGS)
 
 
