@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from trendlines import schemas
 from trendlines.operators import entities, graph
+from trendlines.operators.counts import windows_from_slots
 from trendlines.plans import feed as feed_plans
 from trendlines.plans import hashtags, updates, users
 from trendlines.sources import feed as feed_source
 from trendlines.sources.tables import read_table, stream_table
 from trendlines.streaming import graph as sgraph
-from trendlines.streaming import feed_boards, ingest, ranker
+from trendlines.streaming import feed_boards, ingest, leaderboards, ranker
 from trendlines.streaming import jobs as stream_jobs
 from trendlines.streaming.jobs import AUTHORS, HASHTAGS
 from trendlines.streaming.leaderboards import (
@@ -163,6 +164,15 @@ def test_feed_ingest(spark, scratch, small):
         == lines.count()
 
 
+def test_more_slot_counts_are_summed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(leaderboards, "TASK_WINDOWS", 300)
+    slots = spark.range(2_000).selectExpr("(id % 50) * 3000000 AS slot_us", "concat('u', id % 70) AS username", "id AS count")
+    found = leaderboards.window_counts(slots, AUTHORS)
+    assert found.rdd.getNumPartitions() == 2_000 * 3 // 300 + 1
+    want = windows_from_slots(slots, ["username"], AUTHORS.offsets(), AUTHORS.slide_s)
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+
+
 def test_bounded_lateness_drops_posts_behind_the_watermark(spark, scratch):
     """Posts made up for the test: an on-time burst, a later post, then one very late post."""
     import datetime as dt

@@ -41,6 +41,9 @@ from trendlines.streaming.clock import EVENT, assign_time
 
 HOUR_US = 3600 * MICROS
 
+# Window counts that one task sums up at a time; more counts are spread over more tasks.
+TASK_WINDOWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -133,6 +136,17 @@ def stream_rolling_counts(events: DataFrame, key: str, window_s: int = 300, slid
             .select(F.col("window.end").alias("window_end"), key, "count"))
 
 
+def window_counts(slots: DataFrame, board: Board) -> DataFrame:
+    """Window totals from stored slot counts: horizon, window_end, key, count.
+
+    All counts of a key go to one task, which copies them to their windows and
+    sums them there. The number of tasks follows the number of copies.
+    """
+    copies = sum(n for _, n in board.offsets())
+    spread = slots.repartition(slots.count() * copies // TASK_WINDOWS + 1, board.key)
+    return windows_from_slots(spread, [board.key], board.offsets(), board.slide_s)
+
+
 class LeaderboardSink:
     """The ``foreachBatch`` ranker of a leaderboard stream writing under ``out``.
 
@@ -194,7 +208,7 @@ class LeaderboardSink:
         touched = (windows_from_slots(touched_slots.select("slot_us", F.lit("").alias(key), F.lit(1).alias("count")),
                                       [key], self.board.offsets(), slide)
                    .select("horizon", "window_end"))
-        windows = (windows_from_slots(history, [key], self.board.offsets(), slide)
+        windows = (window_counts(history, self.board)
                    .join(touched, ["horizon", "window_end"], "left_semi"))
         ranked = top_n(windows, self.board.n, ("horizon", "window_end"), key=key)
         rows = ranked.select("horizon", "window_end", F.col("rank").cast("int").alias("rank"), key, "count")
