@@ -173,6 +173,14 @@ def test_more_slot_counts_are_summed_by_more_tasks(spark, monkeypatch):
     assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
 
 
+def test_a_busy_hour_is_written_by_several_tasks(spark, monkeypatch, scratch):
+    monkeypatch.setattr(leaderboards, "TASK_SLOTS", 100)
+    posts = spark.range(1_000).selectExpr("id AS post_id", "concat('u', id) AS username", "timestamp_seconds(id % 60) AS created_at")
+    LeaderboardSink(scratch, AUTHORS)(posts, 0)
+    files = spark.read.parquet(f"{scratch}/slots").groupBy(F.input_file_name()).count()
+    assert files.agg(F.sum("count"), F.max("count") < 300).first() == (1_000, True)
+
+
 def test_bounded_lateness_drops_posts_behind_the_watermark(spark, scratch):
     """Posts made up for the test: an on-time burst, a later post, then one very late post."""
     import datetime as dt

@@ -33,17 +33,20 @@ def write_batch(df: DataFrame, table: str, batch_id: int | str,
     writer.parquet(batch_path(table, batch_id))
 
 
-def write_hours(df: DataFrame, hour: Column, table: str, batch_id: int | None = None) -> None:
+def write_hours(df: DataFrame, hour: Column, table: str, batch_id: int | None = None,
+                order: Sequence[str] = (), parts: int | None = None) -> None:
     """Write rows into the folders of their hours, replacing only those.
 
     With ``batch_id`` an hour holds one folder for each micro-batch, and only
-    this one's are replaced.
+    this one's are replaced. ``parts`` tasks write equal shares of the rows, cut
+    along the columns of ``order``, however many rows an hour has.
     """
     by = [HOUR]
     df = df.withColumn(HOUR, hour)
     if batch_id is not None:
         by, df = [HOUR, BATCH], df.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-    (df.hint("rebalance", HOUR).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dealt = df.repartitionByRange(parts, HOUR, *order) if parts else df.hint("rebalance", HOUR)
+    (dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(table))
 
 

@@ -44,6 +44,9 @@ HOUR_US = 3600 * MICROS
 # Window counts that one task sums up at a time; more counts are spread over more tasks.
 TASK_WINDOWS = 1_000_000
 
+# Slot counts that one task sorts and writes.
+TASK_SLOTS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Horizon:
@@ -177,10 +180,11 @@ class LeaderboardSink:
                    .select(F.unix_micros("slot_start").alias("slot_us"), key, "count")
                    .persist())
         try:
-            hours = sorted(r[0] for r in counted.select(hour_of(F.col("slot_us"))).distinct().collect())
-            if hours:
-                write_hours(counted, hour_of(F.col("slot_us")), f"{self.out}/slots", batch_id)
-                self._rerank(spark, counted.select("slot_us").distinct(), hours, batch_id)
+            hour = hour_of(F.col("slot_us"))
+            sizes = {r["hour"]: r["count"] for r in counted.groupBy(hour.alias("hour")).count().collect()}
+            if sizes:
+                write_hours(counted, hour, f"{self.out}/slots", batch_id, ["slot_us", key], sum(sizes.values()) // TASK_SLOTS + 1)
+                self._rerank(spark, counted.select("slot_us").distinct(), sorted(sizes), batch_id)
         finally:
             counted.unpersist()
         if self.publishes and after is not None and (before is None or after > before):
