@@ -43,3 +43,20 @@ GRAPHS = {
 def test_cores_equal_peeling(spark, name):
     rows = graph.cores(spark.createDataFrame(sorted(GRAPHS[name]), "src string, dst string")).collect()
     assert {r["id"]: (r["core"], r["neighbours"]) for r in rows} == peeled(GRAPHS[name]) and len(rows) == len({r["id"] for r in rows})
+
+
+def test_a_chain_is_lowered_without_looking_at_all_vertices_again(spark, monkeypatch):
+    looked_at, write = [], graph.write_table
+
+    def counting(df, name):
+        table = write(df, name)
+        if name == "core-weak":
+            looked_at.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "write_table", counting)
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(9)]
+    rows = graph.cores(spark.createDataFrame(chain, "src string, dst string")).collect()
+    assert {r["core"] for r in rows} == {1} and len(rows) == 10
+    # All ten at first, then each of the six innermost ones once, when a neighbour has been lowered.
+    assert looked_at == [10, 2, 2, 2, 0]
