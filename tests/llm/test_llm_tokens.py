@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -48,6 +50,38 @@ def test_words_that_merging_does_not_reach_are_still_one_token():
         byte_bpe.build_model({b"a": 0})
 
 
+def test_new_words_of_many_texts_are_encoded_by_one_call(monkeypatch):
+    codec = byte_bpe.Codec(byte_bpe.build_model(RANKS), np.array(sorted(RANKS.values()), np.int32), byte_bpe.SPLIT)
+    made = [f"text {i} has word{i}s of its own" for i in range(200)]
+    want = [codec.encode(t) for t in made]
+    calls = []
+
+    class Counted:
+        def encode(self, words, **options):
+            calls.append(len(words))
+            return pieces.encode(words, **options)
+
+    pieces, codec.pieces, codec.known = codec.pieces, Counted(), {}
+    assert codec.encode_all(made) == want
+    assert len(calls) == 1
+    # Neither the size of a portion nor forgetting words changes the ids.
+    monkeypatch.setattr(byte_bpe, "PORTION_CHARS", 100)
+    monkeypatch.setattr(byte_bpe, "REMEMBERED_WORDS", 10)
+    codec.known = {}
+    assert codec.encode_all(made) == want
+    assert len(calls) > 50
+
+
+def test_decoding_keeps_nulls_and_refuses_unknown_ids():
+    codec = byte_bpe._codec(*byte_bpe._model(RANKS, byte_bpe.SPLIT))
+    ids = [None, [], [RANKS[b"a"], RANKS[b"\xff"]], None, [RANKS[b"b"]]]
+    decoded = codec.decode(pa.array(ids, pa.list_(pa.int32())).slice(1))
+    assert decoded.to_pylist() == [b"", b"a\xff", None, b"b"]
+    for unknown in (len(RANKS), -1, None):
+        with pytest.raises(ValueError):
+            codec.decode(pa.array([[unknown]], pa.list_(pa.int32())))
+
+
 def test_counts_equal_the_library(docs):
     path = tokenizer_file("word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +29,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Encoded words that a Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 300_000
 
+# Characters of texts that are split together; bounds the memory for their words.
+PORTION_CHARS = 1_000_000
+
 
 def byte_characters() -> list[str]:
     """A printable character for each byte: itself where printable, else one from U+0100 on."""
@@ -75,28 +80,61 @@ class Codec:
         self.to_char = dict(enumerate(byte_characters()))
         byte_of = {c: b for b, c in self.to_char.items()}
         names = [self.pieces.id_to_piece(i) for i in range(len(ids))]
-        self.bytes_of = {int(ids[i]): bytes(byte_of[c] for c in name) for i, name in enumerate(names)}
+        bytes_of = [bytes(byte_of[c] for c in name) for name in names]
+        self.vocabulary = pa.array(ids), pa.array(bytes_of, pa.binary())
         # A match that is itself in the vocabulary is one token, also where merging would not reach it.
         alone = self.pieces.encode(names, num_threads=1)
-        self.whole = {self.bytes_of[int(ids[i])]: ids[i].tobytes() for i, got in enumerate(alone) if got != [i]}
+        self.whole = {bytes_of[i]: ids[i].tobytes() for i, got in enumerate(alone) if got != [i]}
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words = self.find(text)
-        known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > REMEMBERED_WORDS:
-                known = self.known = {}
-                new = list(set(words))
-            raw = [w.encode() for w in new]
-            found = self.pieces.encode([b.decode("latin-1").translate(self.to_char) for b in raw], num_threads=1)
-            for word, b, at in zip(new, raw, found):
-                known[word] = self.whole.get(b) or self.ids[at].tobytes()
-        return b"".join(map(known.__getitem__, words))
+        return self.encode_all([text])[0]
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        return [ids for portion in _portions(texts) for ids in self._encode_portion(portion)]
+
+    def _encode_portion(self, texts: list[str]) -> list[bytes]:
+        words = [self.find(t) for t in texts]
+        new = set().union(*words).difference(self.known)
+        if new and len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+            new = set().union(*words)
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+
+    def _learn(self, words: list[str]) -> None:
+        # One call for many words: starting the model's encoder costs more than encoding a text's new words.
+        raw = [w.encode() for w in words]
+        found = self.pieces.encode([b.decode("latin-1").translate(self.to_char) for b in raw], num_threads=1)
+        packed = self.ids[np.fromiter(itertools.chain.from_iterable(found), np.int32)].tobytes()
+        start = 0
+        for word, b, at in zip(words, raw, found):
+            end = start + 4 * len(at)
+            self.known[word] = self.whole.get(b) or packed[start:end]
+            start = end
+
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        numbers, bytes_of = self.vocabulary
+        at = pc.index_in(ids.flatten(), numbers)
+        if at.null_count:
+            raise ValueError("ids outside the vocabulary")
+        ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+        tokens = pa.ListArray.from_arrays(pa.array(ends), bytes_of.take(at), mask=ids.is_null())
+        return pc.binary_join(tokens, b"")
+
+
+def _portions(texts: list[str]) -> Iterator[list[str]]:
+    """Neighbouring texts of at most PORTION_CHARS together; a longer text is a portion of its own."""
+    portion, size = [], 0
+    for text in texts:
+        if portion and size + len(text) > PORTION_CHARS:
+            yield portion
+            portion, size = [], 0
+        portion.append(text)
+        size += len(text)
+    if portion:
+        yield portion
 
 
 @functools.lru_cache(maxsize=2)
@@ -120,7 +158,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT,
         codec = _codec(*model)
 
         def apply(texts: list[str]) -> list:
-            packed = [codec.encode(t) for t in texts]
+            packed = codec.encode_all(texts)
             ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int64)
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             return [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)]
@@ -142,8 +180,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT,
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                made = [None if ids is None else codec.decode(ids) for ids in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.binary())],
+                yield pa.RecordBatch.from_arrays([*part.columns, codec.decode(part.column(1))],
                                                  names=[id_col, ids_col, "decoded"])
 
     source = encoded.select(id_col, ids_col)
