@@ -63,6 +63,29 @@ def test_job_digests(spark, data_root, tables):
     assert got == want
 
 
+def test_short_and_long_runs_of_digits_equal_a_plain_scan(spark):
+    # Made-up numbers around the lengths from which a run of digits can be a card.
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(["", "", "-", " ", "  "]) * (i > 0) + rng.choice("0123456789") for i in range(n)) for n in range(1, 45) for _ in range(12)]
+    texts += [f"{a}{'0' * n}.{b}.1.1{c}" for a in ("", "5", "x", ".") for b in ("7", "256") for c in ("", ".9", ".9.9.9.9", "0") for n in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in identifiers.scan(docs).collect():
+        assert [f"{k}:{s['start']}:{s['end']}" for k in KINDS for s in r[k]] == plain_scan(texts[r["doc_id"]]), texts[r["doc_id"]]
+
+
+def test_texts_are_searched_and_hashed_once(spark):
+    def plan(df) -> str:
+        return df._jdf.queryExecution().optimizedPlan().toString()
+
+    docs = _made_up_corpus(spark)
+    assert plan(identifiers.disclosures(docs)).count(identifiers.TERM) == 1
+    # Keys stand below the generator, which repeats its rows for each word.
+    lines = plan(identifiers._held_terms(docs, "doc_id", "text")).splitlines()
+    generator = next(i for i, line in enumerate(lines) if "Generate" in line)
+    assert not any("xxhash64(doc_id" in line for line in lines[:generator])
+    assert any("xxhash64(doc_id" in line for line in lines[generator:])
+
+
 def _made_up_corpus(spark):
     # Made-up people and addresses: one surname stands only beside one address, in two contexts.
     texts = ["Write to Quillfeather at desk@example.org before noon on any working day",

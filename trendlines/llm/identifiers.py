Personal data: find and hash the words of a text once

Symptom: personal_data spent most of its time counting in how many documents each word occurs, far more than one scan of the texts costs.
Evidence: The plan had an added filter below explode(words) that searched every text for identifiers and words again, and the two row keys were hashed from the whole text for every single word. Patterns for IP addresses and cards read each text twice, though few texts hold any.
Fix: Use an outer explode, so no such filter is added; compute the row keys before the words are exploded; test a text for a pattern before locating its matches; match card numbers only from 16 digits on and IP addresses from their first digit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1144 -> 495 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7824 -> 3982 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 24.91 -> 24.91 GB, longest task 88 -> 37 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 523 -> 441 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 83 -> 83 MB.

@@ -26,10 +26,11 @@ from trendlines.session import write_table
 
 # Patterns by kind. A match starts where a run of its characters starts, or
 # where the match before it ended, and never gives characters back, so that
-# long runs cost one scan.
+# long runs cost one scan. Numbers are matched by a digit first and looked at
+# from behind it, as most characters are none.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[ -]?[0-9])++"
+IP = r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"
+CARD = r"[0-9](?:[ -]?[0-9]){15,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
@@ -72,11 +73,16 @@ def _valid_ip(value: Column) -> Column:
 def identifiers(text: Column) -> dict[str, Column]:
     """For each kind, the places and values of its identifiers in a text, in order."""
     none = F.array().cast(SPANS)
-    cards = F.filter(located(text, CARD), lambda s: F.length(s["value"]).between(16, 37))
+
+    def numbers(pattern: str) -> Column:
+        # Few texts have any, and the others are read once instead of twice.
+        return F.when(text.rlike(pattern), located(text, pattern)).otherwise(none)
+
+    cards = F.filter(numbers(CARD), lambda s: F.length(s["value"]).between(16, 37))
     phones = F.when(text.contains("+"), located(text, PHONE)).otherwise(none)
     return {
         "email": F.when(text.contains("@"), located(text, EMAIL)).otherwise(none),
-        "ip": F.filter(located(text, IP), lambda s: _valid_ip(s["value"])),
+        "ip": F.filter(numbers(IP), lambda s: _valid_ip(s["value"])),
         "card": F.filter(cards, lambda s: F.length(_digits(s["value"])).between(16, 19) & _passes_luhn(_digits(s["value"]))),
         "phone": F.filter(phones, lambda s: F.length(_digits(s["value"])).between(8, 15)),
     }
@@ -189,18 +195,26 @@ def disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     with_any = found.select("copies", F.explode("words").alias("term")).groupBy("term").agg(F.sum("copies").alias("with_any"))
     pairs = write_table(pairs.join(with_any, "term").where(reveals("with_any")).select("entity", "term", "both", "with_entity"), "term-pairs")
     # Every word is counted, each task's documents first, so that the work grows with the texts alone.
-    with_term = every.select(F.explode("words").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    # Before an inner explode Spark would look for rows without words, and so find the words of every text again.
+    with_term = every.select(F.explode_outer("words").alias("term")).where(F.col("term").isNotNull()).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     return pairs.join(with_term, "term").where(reveals("with_term")).select("entity", "term", share("with_term").alias("share"))
 
 
+def _held_terms(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The distinct words of every row, in identifiers too: key_a, key_b, term."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), _term))
+    # The keys come first, else every word would hash the whole text again.
+    keyed = docs.select(*row_key(id_col, text_col), F.col(text_col).alias("text"))
+    return keyed.select("key_a", "key_b", F.explode(words).alias("term"))
+
+
 def revealing_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Revealing words of every document that has any, wherever they stand: key_a, key_b, revealed.
 
     A stored table with one row for each key; ``revealed`` maps hashes of words to shares.
     """
     revealed = write_table(disclosures(docs, id_col, text_col).groupBy("term").agg(F.max("share").alias("share")), "disclosures")
-    words = F.array_distinct(F.transform(F.regexp_extract_all(text_col, F.lit(TERM), F.lit(0)), _term))
-    held = docs.select(*row_key(id_col, text_col), F.explode(words).alias("term")).join(revealed, "term")
+    held = _held_terms(docs, id_col, text_col).join(revealed, "term")
     return write_table(held.groupBy("key_a", "key_b").agg(F.map_from_entries(F.collect_set(F.struct("term", "share"))).alias("revealed")), "revealing-terms")
 
 
