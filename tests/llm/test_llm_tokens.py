@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import numpy as np
@@ -106,6 +107,32 @@ def test_counts_of_rare_characters_equal_the_library():
     assert counter.count(made) == want
 
 
+def test_words_are_counted_without_the_tokenizer_as_it_would():
+    # Made-up words from pieces of the vocabulary; the last one is in it, but no merge leads there.
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        config = json.load(f)
+    vocabulary = config["model"]["vocab"]
+    vocabulary |= {"xqj</w>": 60_000, "zxqj</w>": 60_001}
+    config["model"]["merges"].append(["z", "xqj</w>"])
+    rng = random.Random(4)
+    pieces = [p for p in (p.removesuffix("</w>") for p in vocabulary) if p.isascii() and p.isalpha()]
+    words = ["".join(rng.choices(pieces, k=rng.randrange(1, 5))).lower() for _ in range(5_000)] + ["zxqj"]
+    changed = json.dumps(config)
+    want = [len(e.ids) for e in Tokenizer.from_str(changed).encode_batch(words, add_special_tokens=False)]
+    assert want[-1] > 1
+    counter = token_counts.Counter(changed, token_counts.single_token_words(changed))
+    asked = []
+
+    class Noted:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    library, counter.tokenizer = counter.tokenizer, Noted()
+    assert counter.count(words) == want
+    assert set(asked) == {"zxqj"}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode(docs, RANKS).count() == 0

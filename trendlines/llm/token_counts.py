Token counts: merge single words with tiktoken

Symptom: document_token_counts spent nearly all of its CPU time in Python, most of it on words that a worker had not counted yet.
Evidence: In a profile over 20,000 documents a third of the time went into the tokenizer, which normalises, splits and wraps each word anew to merge a few letters. Another part went into a slow search for rare characters in every word that is not plain ASCII.
Fix: Merge words with tiktoken, built from the tokenizer's own merges; look for rare characters with re; collect new words by set operations. Texts and words that only the tokenizer can split still go to it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 562 -> 332 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4619 -> 2118 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 110 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 221 -> 137 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,8 +3,9 @@
 For a word vocabulary (lower-cased words that end in a mark, white space
 dropped) the library's tokenizer is asked once, on the driver, which vocabulary
 strings encode alone as one token. In the texts those words count as one; only
-the other words are merged, and a worker remembers their counts. Texts that
-hold a special token's string are left to the library as a whole.
+the other words are merged, by a library that does this faster for single words,
+and a worker remembers their counts. Texts that hold a special token's string are
+left to the tokenizer as a whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import unicodedata
+from collections.abc import Callable
 
 import regex
 from pyspark.sql import DataFrame
@@ -29,8 +32,8 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 DOTTED_I = "\u0130"
 # Libraries know different versions of Unicode, so they may disagree on the kind of a code point that
 # was long without one. Nearly all of these, and few other letters, lie beyond the first 65,536.
-UNSETTLED = regex.compile("[{}\U00010000-\U0010ffff]".format(
-    "".join(regex.escape(c) for c in map(chr, range(0x10000)) if unicodedata.category(c) == "Cn")))
+UNSETTLED = re.compile("[{}\U00010000-\U0010ffff]".format(
+    "".join(re.escape(c) for c in map(chr, range(0x10000)) if unicodedata.category(c) == "Cn")))
 
 
 def split_pattern(config: dict) -> str:
@@ -62,6 +65,24 @@ def single_token_words(tokenizer_json: str) -> frozenset[str]:
     return frozenset(w for w, e in zip(words, found) if len(e.ids) == 1)
 
 
+def word_merger(config: dict) -> Callable[[str], list[int]]:
+    """Merges a word with a space behind it as the tokenizer merges the word.
+
+    The space stands for the mark at the end of a word. It joins the last byte before
+    any other merge, and the merges follow in their order.
+    """
+    import tiktoken
+
+    end, characters = config["model"]["end_of_word_suffix"], byte_characters()
+    byte_of = {c: bytes([b]) for b, c in enumerate(characters)}
+    merged = ["".join(pair).replace(" ", "") for pair in config["model"]["merges"]]
+    ranks: dict[bytes, int] = {}
+    for piece in [*(c + end for c in characters), *characters, *merged]:
+        text = b"".join(map(byte_of.__getitem__, piece.removesuffix(end)))
+        ranks.setdefault(text + b" " if piece.endswith(end) else text, len(ranks))
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class Counter:
     def __init__(self, tokenizer_json: str, single: frozenset[str]) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -71,26 +92,36 @@ class Counter:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.special = [t["content"] for t in config["added_tokens"]]
         self.find = regex.compile(split_pattern(config)).findall
+        self.merge = word_merger(config)
         self.single = single
         self.known: dict[str, int] = {}
 
-    def _learn(self, chunks: list[str]) -> None:
+    def _library_counts(self, texts: list[str]) -> list[int]:
+        return [len(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _count_word(self, word: str) -> int:
+        if word in self.single:
+            return 1
+        # A word of the vocabulary that the tokenizer's merges don't reach looks like one token here.
+        n = len(self.merge(word + " "))
+        return n if n > 1 else self._library_counts([word])[0]
+
+    def _learn(self, chunks: set[str]) -> None:
         """Count the tokens of chunks without white space."""
         # A chunk with unsettled characters is split by the library itself.
-        words = [[c] if not c.isascii() and UNSETTLED.search(c) else self.find(c) for c in chunks]
-        rest = list({w for ws in words for w in ws if w not in self.single})
-        merged = dict(zip(rest, (len(e.ids) for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
-        for chunk, ws in zip(chunks, words):
-            self.known[chunk] = sum(merged.get(w, 1) for w in ws)
+        unsettled = [c for c in chunks if not c.isascii() and UNSETTLED.search(c)]
+        self.known.update(zip(unsettled, self._library_counts(unsettled)))
+        for chunk in chunks.difference(unsettled):
+            self.known[chunk] = sum(map(self._count_word, self.find(chunk)))
 
     def count(self, texts: list[str]) -> list[int]:
         split = [self._chunks(t) for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        if new := {c for chunks in split if chunks for c in chunks if c not in self.known}:
-            self._learn(list(new))
+        if new := set().union(*filter(None, split)).difference(self.known):
+            self._learn(new)
         get = self.known.__getitem__
-        return [len(self.tokenizer.encode(t, add_special_tokens=False).ids) if chunks is None
+        return [self._library_counts([t])[0] if chunks is None
                 else sum(map(get, chunks)) for t, chunks in zip(texts, split)]
 
     def _chunks(self, text: str) -> list[str] | None:
