@@ -300,6 +300,24 @@ def test_published_blocks_stay_across_close_and_resume(spark, scratch):
     assert text.count("----------- Rankings: ") == report_ledger(spark, out).count()
 
 
+def test_closing_finds_the_current_rankings_once(spark, scratch, monkeypatch):
+    out, kept = f"{scratch}/tables", []
+    posts = land_posts(spark, scratch, [[(1, "#a", 0, 0)], [(2, "#b", 60, 60)]])
+    run_leaderboard(posts, AUTHORS, out, f"{scratch}/checkpoint", close_at_end=False)
+    write = leaderboards.write_batch
+
+    def note(df, table, batch_id):
+        # The newest window is known by now, so what it was taken from must still be at hand.
+        kept.append(current_rankings(spark, out, "username").storageLevel.useMemory)
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(leaderboards, "write_batch", note)
+    LeaderboardSink(out, AUTHORS).close(spark)
+    assert kept == [True]
+    assert not current_rankings(spark, out, "username").storageLevel.useMemory
+    assert report_ledger(spark, out).count() == 6
+
+
 @pytest.mark.parametrize("name, job", [("posts", "stream_mention_edges"), ("feed_lines", "stream_ingest_feed"),
                                        ("rank_updates", "stream_total_rankings"), ("posts", "stream_trending_hashtags")])
 def test_tables_of_part_files_and_missing_tables(spark, scratch, small, name, job):

@@ -221,11 +221,14 @@ class LeaderboardSink:
     def close(self, spark: SparkSession) -> None:
         """At the end of input, publish every window; a later run may continue and close again."""
         if self.publishes:
-            rows = current_rankings(spark, self.out, self.board.key)
-            newest = rows.agg(F.max(F.unix_micros("window_end"))).first()[0]
-            if newest is not None:
-                write_batch(spark.createDataFrame([(newest,)], _TIME_SCHEMA), f"{self.out}/closed", 0)
-                self._write(rows)
+            rows = current_rankings(spark, self.out, self.board.key).persist()
+            try:
+                newest = rows.agg(F.max(F.unix_micros("window_end"))).first()[0]
+                if newest is not None:
+                    write_batch(spark.createDataFrame([(newest,)], _TIME_SCHEMA), f"{self.out}/closed", 0)
+                    self._write(rows)
+            finally:
+                rows.unpersist()
 
     def _publish(self, spark: SparkSession, before: int | None, after: int) -> None:
         # Windows that ended between the marks are final now. Their hours are written anew with all
@@ -235,18 +238,18 @@ class LeaderboardSink:
         rows = current_rankings(spark, self.out, self.board.key).where(end <= max(after, closed[0] if closed else after))
         if before is not None:
             rows = rows.where(hour_of(end) >= before // HOUR_US)
-        self._write(rows.where(hour_of(end) <= after // HOUR_US))
-
-    def _write(self, final: DataFrame) -> None:
-        final = final.persist()
+        final = rows.where(hour_of(end) <= after // HOUR_US).persist()
         try:
-            if self.board.report:
-                write_report_hours(final, f"{self.out}/report", self.board.key)
-            for label, name in self.board.csv_files.items():
-                write_csv_hours(final.where(F.col("horizon") == label), f"{self.out}/csv/{name}", self.board.key)
+            self._write(final)
         finally:
             final.unpersist()
 
+    def _write(self, final: DataFrame) -> None:
+        if self.board.report:
+            write_report_hours(final, f"{self.out}/report", self.board.key)
+        for label, name in self.board.csv_files.items():
+            write_csv_hours(final.where(F.col("horizon") == label), f"{self.out}/csv/{name}", self.board.key)
+
 
 def write_report_hours(final: DataFrame, folder: str, key: str) -> None:
     """Text blocks of final rankings by hour, and a table of (window_end, report) beside them."""
